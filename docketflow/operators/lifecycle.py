@@ -3,16 +3,13 @@
 A transition request is accepted when the video exists, its current status is in
 the request's allowed list (NULL means any, an empty list accepts nothing) and its
 retry count, before the change, is below the request's limit. Requests of one video
-apply in order, each against the row the earlier accepted ones left, so the fold
-runs per video; videos without requests never leave the JVM.
+apply in order, each against the row the earlier accepted ones left.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docketflow import schemas
 from docketflow.functions.errors import error_code, is_retryable
@@ -28,12 +25,6 @@ REQUEST_COLUMNS = [
     "increment_retry", "max_retries", "applied_at",
 ]
 
-_OUTCOME_FIELDS = [
-    ("seq", T.LongType()), ("ev_rank", T.IntegerType()), ("id", T.StringType()), ("accepted", T.BooleanType()),
-    ("status_before", T.StringType()), ("status_after", T.StringType()),
-    ("retry_before", T.IntegerType()), ("retry_after", T.IntegerType()),
-]
-
 
 def failure_classify(failures: DataFrame) -> DataFrame:
     """Adds the effective error `code` and the `retryable` label to each error row."""
@@ -79,70 +70,62 @@ def requests_from_failures(failures: DataFrame, as_of: str | None, timed: bool =
     )
 
 
-def _fold_schema() -> T.StructType:
-    video_fields = [T.StructField(f.name, f.dataType, True) for f in schemas.VIDEOS.fields]
-    outcome = [T.StructField(n, t, True) for n, t in _OUTCOME_FIELDS if n != "id"]
-    return T.StructType([T.StructField("row_kind", T.StringType(), True), *video_fields, *outcome])
-
-
-def _fold_group(key, videos: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
-    """Apply one video's requests in order; emit the final row and one outcome per request."""
-    out_rows = []
-    row = videos.iloc[0].to_dict() if len(videos) else None
-    reqs = reqs.sort_values(["ev_time", "ev_rank", "seq"], na_position="last", kind="mergesort")
-    for r in reqs.itertuples(index=False):
-        before_status = row["status"] if row is not None else None
-        before_retry = row["retry_count"] if row is not None else None
-        accepted = False
-        if row is not None:
-            limit = schemas.DEFAULT_MAX_RETRIES if pd.isna(r.max_retries) else int(r.max_retries)
-            retry = row["retry_count"]
-            allowed = r.allowed_statuses
-            status_ok = allowed is None or (row["status"] is not None and row["status"] in list(allowed))
-            accepted = retry is not None and not pd.isna(retry) and int(retry) < limit and status_ok
-            if accepted:
-                row["status"] = r.status
-                if r.s3_key is not None:
-                    row["s3_key"] = r.s3_key
-                row["last_error"] = r.last_error
-                if bool(r.increment_retry):
-                    row["retry_count"] = int(retry) + 1
-                row["updated_at"] = r.applied_at
-        out_rows.append({
-            "row_kind": "outcome", "id": key[0], "seq": r.seq, "ev_rank": r.ev_rank, "accepted": accepted,
-            "status_before": before_status, "status_after": row["status"] if row is not None else None,
-            "retry_before": before_retry, "retry_after": row["retry_count"] if row is not None else None,
-        })
-    if row is not None:
-        final = {k: row.get(k) for k in schemas.VIDEO_COLUMNS}
-        final["row_kind"] = "video"
-        out_rows.append(final)
-    cols = [f.name for f in _fold_schema().fields]
-    out = pd.DataFrame(out_rows, columns=cols)
-    for c in ("retry_count", "retry_before", "retry_after", "ev_rank", "seq"):
-        out[c] = out[c].astype("Int64")
-    return out
+_STATE = ["status", "retry_count", "s3_key", "last_error", "updated_at"]
+
+
+def _fold_step(acc: Column, r: Column) -> Column:
+    """One request against the row state: accept or refuse, and record the outcome."""
+    limit = F.coalesce(r["max_retries"], F.lit(schemas.DEFAULT_MAX_RETRIES))
+    allowed = r["allowed_statuses"]
+    status_ok = allowed.isNull() | F.coalesce(F.array_contains(allowed, acc["status"]), F.lit(False))
+    ok = F.coalesce(acc["retry_count"] < limit, F.lit(False)) & status_ok
+    retry = F.when(ok & F.coalesce(r["increment_retry"], F.lit(False)), acc["retry_count"] + 1).otherwise(acc["retry_count"])
+    status = F.when(ok, r["status"]).otherwise(acc["status"])
+    outcome = F.struct(
+        r["seq"].alias("seq"), r["ev_rank"].alias("ev_rank"), ok.alias("accepted"),
+        acc["status"].alias("status_before"), status.alias("status_after"),
+        acc["retry_count"].alias("retry_before"), retry.alias("retry_after"),
+    )
+    return F.struct(
+        status.alias("status"),
+        retry.alias("retry_count"),
+        F.when(ok & r["s3_key"].isNotNull(), r["s3_key"]).otherwise(acc["s3_key"]).alias("s3_key"),
+        F.when(ok, r["last_error"]).otherwise(acc["last_error"]).alias("last_error"),
+        F.when(ok, r["applied_at"]).otherwise(acc["updated_at"]).alias("updated_at"),
+        F.concat(acc["outcomes"], F.array(outcome)).alias("outcomes"),
+    )
 
 
 def apply_requests(videos: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fold normalised requests into the catalog; returns (next catalog, per-request outcomes).
 
-    Only videos named by some request go through the per-video fold; all others are
-    carried over with an anti-join. The fold output is returned unmaterialised, so
-    callers that use both outputs should write or checkpoint it once.
+    Each video's requests are sorted by (time, NULL times last; kind; seq) and folded
+    with `aggregate` against its row, all JVM-side. Requests are grouped before the
+    join, so the catalog meets one row per requested video; a video's requests are
+    its lifecycle steps, a short list.
     """
     catalog = distinct_videos(videos)
-    ids = requests.select("id").distinct()
-    touched = catalog.join(ids, "id", "left_semi")
-    untouched = catalog.join(ids, "id", "left_anti")
-    folded = touched.groupBy("id").cogroup(requests.select(*REQUEST_COLUMNS).groupBy("id")).applyInPandas(
-        _fold_group, schema=_fold_schema()
+    order = [F.col("ev_time").isNull().alias("k0"), F.col("ev_time").alias("k1"), F.col("ev_rank").alias("k2"),
+             F.col("seq").alias("k3")]
+    payload = [F.col(c) for c in REQUEST_COLUMNS if c != "id"]
+    grouped = requests.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(*order, *payload))).alias("_reqs"))
+    joined = catalog.join(grouped, "id", "left")
+    outcome_type = "array<struct<seq:bigint,ev_rank:int,accepted:boolean,status_before:string,status_after:string,retry_before:int,retry_after:int>>"
+    init = F.struct(*[F.col(c).alias(c) for c in _STATE], F.array().cast(outcome_type).alias("outcomes"))
+    folded = joined.withColumn("_fold", F.when(F.col("_reqs").isNotNull(), F.aggregate("_reqs", init, _fold_step)))
+    next_catalog = folded.select(
+        *[F.when(F.col("_fold").isNotNull(), F.col(f"_fold.{c}")).otherwise(F.col(c)).alias(c) if c in _STATE else F.col(c)
+          for c in schemas.VIDEO_COLUMNS]
+    )
+    known = folded.filter(F.col("_fold").isNotNull()).select("id", F.explode("_fold.outcomes").alias("o")).select(
+        "o.seq", "o.ev_rank", "id", "o.accepted", "o.status_before", "o.status_after", "o.retry_before", "o.retry_after"
     )
-    next_catalog = untouched.select(*schemas.VIDEO_COLUMNS).unionByName(
-        folded.filter(F.col("row_kind") == "video").select(*schemas.VIDEO_COLUMNS)
+    unknown = requests.join(catalog.select("id"), "id", "left_anti").select(
+        "seq", "ev_rank", "id", F.lit(False).alias("accepted"),
+        *[F.lit(None).cast(t).alias(n) for n, t in
+          [("status_before", "string"), ("status_after", "string"), ("retry_before", "int"), ("retry_after", "int")]],
     )
-    outcomes = folded.filter(F.col("row_kind") == "outcome").select(*[n for n, _ in _OUTCOME_FIELDS])
-    return next_catalog, outcomes
+    return next_catalog, known.unionByName(unknown)
 
 
 def status_transition(videos: DataFrame, requests: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
