@@ -311,3 +311,12 @@ def constraint_violations(videos: DataFrame, transcripts: DataFrame, runs: DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the lookups and the cascading delete.
+VIDEO_LOOKUP_SQL = "SELECT DISTINCT * FROM videos WHERE id IN (SELECT id FROM transition_requests)"
+TRANSCRIPT_LOOKUP_SQL = "SELECT * FROM transcripts WHERE video_id IN (SELECT video_id FROM provider_responses)"
+CASCADE_DELETE_SQL = """
+SELECT * FROM transcripts
+WHERE video_id IS NULL OR video_id NOT IN (SELECT id FROM videos WHERE status = 'permanent_failure')
+"""

@@ -255,3 +255,34 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
     if partitions:
         src = src.repartition(partitions, "id")
     return src.mapInArrow(copy_partition, LANDING_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests to check these operators.
+OBJECT_KEYS_SQL = """
+SELECT id, 'videos/' || state || '/' || source || '/' || strftime(hearing_date, '%Y') || '/'
+       || strftime(hearing_date, '%m') || '/' || slug || '.mp4' AS key
+FROM (SELECT DISTINCT * FROM videos) WHERE hearing_date IS NOT NULL AND slug IS NOT NULL
+"""
+
+TRANSFER_VALIDATE_SQL = """
+WITH v AS (
+  SELECT *, CASE WHEN coalesce(timed_out, false) OR bytes IS NULL OR bytes = 0 THEN 'no_data'
+                 WHEN exit_code IS NOT NULL AND exit_code <> 0 THEN 'bad_exit'
+                 WHEN bytes < 5242880 THEN 'too_small'
+                 WHEN status_code IS NOT NULL AND NOT (status_code BETWEEN 200 AND 299) THEN 'upload_failed'
+                 ELSE 'valid' END AS verdict
+  FROM transfer_outcomes)
+SELECT video_id, key, finished_at, verdict,
+       CASE verdict
+         WHEN 'no_data' THEN CASE WHEN coalesce(timed_out, false) THEN 'Stream timeout'
+                                  WHEN exit_code IS NOT NULL AND exit_code <> 0
+                                  THEN 'Process exited early (code ' || exit_code || ')'
+                                  ELSE 'Process exited without sending data' END
+         WHEN 'bad_exit' THEN 'downloader failed (code ' || exit_code || '): ' || coalesce(error, '')
+         WHEN 'too_small' THEN 'Stream finished but file too small ('
+                               || printf('%.2f', round(CAST(bytes AS DECIMAL(20, 0)) / 1048576, 2))
+                               || ' MB). Likely a 403 or error page.'
+         WHEN 'upload_failed' THEN '[Upload Failed] ' || coalesce(error, '')
+       END AS message
+FROM v
+"""

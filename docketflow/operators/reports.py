@@ -157,3 +157,58 @@ def approx_top_errors(failures: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.withColumn("n", n).filter(F.col("est_count") >= F.col("n") * F.lit(share)).select(
         "message", "est_count", "n"
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests to check these reports.
+WORK_QUEUE_SQL = """
+SELECT * FROM (
+  SELECT state, source,
+         CAST(row_number() OVER (PARTITION BY state, source ORDER BY hearing_date ASC NULLS LAST, id) AS INT) AS rank,
+         id, status, retry_count, hearing_date
+  FROM (SELECT DISTINCT * FROM videos)
+  WHERE NOT coalesce(status IN ('completed', 'permanent_failure'), false) AND retry_count < 5
+) WHERE rank <= 1000
+"""
+
+ABANDONED_VIDEOS_SQL = """
+SELECT state, source,
+       CAST(row_number() OVER (PARTITION BY state, source ORDER BY hearing_date DESC NULLS FIRST, id) AS INT) AS rank,
+       id, title, slug, retry_count, last_error, hearing_date
+FROM (SELECT DISTINCT * FROM videos) WHERE status = 'failed' AND retry_count >= 5
+"""
+
+LANE_BACKLOG_SQL = """
+WITH v AS (SELECT DISTINCT * FROM videos),
+e AS (SELECT *, NOT coalesce(status IN ('completed', 'permanent_failure'), false) AND coalesce(retry_count < 5, false)
+                AS ok FROM v)
+SELECT state, source,
+       count(*) FILTER (WHERE ok) AS eligible,
+       count(*) FILTER (WHERE status IN ('downloading', 'downloaded', 'transcribing')) AS in_flight,
+       count(*) FILTER (WHERE status = 'completed') AS completed,
+       count(*) FILTER (WHERE status = 'pending') AS pending,
+       count(*) FILTER (WHERE status = 'permanent_failure') AS permanent,
+       count(*) FILTER (WHERE status = 'failed' AND retry_count >= 5) AS abandoned,
+       count(*) FILTER (WHERE NOT coalesce(status IN ('pending', 'downloading', 'downloaded', 'transcribing',
+                                                      'completed', 'failed', 'permanent_failure'), false)) AS other_status,
+       min(hearing_date) FILTER (WHERE ok) AS oldest_eligible
+FROM e GROUP BY state, source
+"""
+
+LANE_STATUS_COUNTS_SQL = """
+SELECT state, source, status, count(*) AS videos,
+       count(*) FILTER (WHERE s3_key IS NOT NULL AND s3_key <> '') AS with_key,
+       max(retry_count) AS max_retry, max(updated_at) AS last_update
+FROM (SELECT DISTINCT * FROM videos) GROUP BY state, source, status
+"""
+
+RETRY_HISTOGRAM_SQL = """
+SELECT state, source, status, retry_count, count(*) AS videos FROM (SELECT DISTINCT * FROM videos) GROUP BY ALL
+"""
+
+HEARINGS_PER_MONTH_SQL = """
+SELECT state, source, CAST(date_trunc('month', CAST(hearing_date AS DATE)) AS DATE) AS month, count(*) AS hearings,
+       count(*) FILTER (WHERE status = 'completed') AS completed, count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'permanent_failure') AS permanent,
+       count(*) FILTER (WHERE NOT coalesce(status IN ('completed', 'failed', 'permanent_failure'), false)) AS open
+FROM (SELECT DISTINCT * FROM videos) WHERE hearing_date IS NOT NULL GROUP BY ALL
+"""

@@ -244,3 +244,100 @@ def run_error_logs(logs: DataFrame, k: int = 5) -> DataFrame:
     errs = logs.filter(F.col("run_id").isNotNull() & (F.col("level") == "ERROR"))
     ranked = top_per_group(errs, ["run_id"], [F.desc_nulls_last("created_at"), F.desc("id")], k)
     return ranked.select("run_id", "rank", "id", "created_at", first_line(F.col("message")).alias("first_line"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests to check these reports.
+DAILY_SUMMARY_SQL = """
+SELECT state, source, CAST(start_time AS DATE) AS run_date, CAST(count(*) AS INT) AS runs_count,
+       CAST(sum(items_discovered) AS BIGINT) AS total_found, CAST(sum(items_processed) AS BIGINT) AS total_success,
+       CAST(sum(items_failed) AS BIGINT) AS total_failures,
+       CAST(CASE WHEN coalesce(sum(CAST(items_processed AS BIGINT) + items_failed), 0) = 0 THEN NULL
+            ELSE round(CAST(sum(items_processed) AS DECIMAL(38, 10)) * 100
+                       / CAST(sum(CAST(items_processed AS BIGINT) + items_failed) AS DECIMAL(38, 10)), 1) END
+            AS DECIMAL(4, 1)) AS success_rate_pct
+FROM job_runs
+WHERE start_time > TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 7 DAY
+GROUP BY state, source, CAST(start_time AS DATE)
+"""
+
+HEALTH_REPORT_SQL = f"""
+WITH d AS ({DAILY_SUMMARY_SQL})
+SELECT state, source, run_date, runs_count, total_found,
+       CAST(coalesce(total_success, 0) + coalesce(total_failures, 0) AS BIGINT) AS to_do,
+       total_success, total_failures,
+       CASE WHEN coalesce(total_success, 0) + coalesce(total_failures, 0) = 0 THEN CAST(100.0 AS DECIMAL(4, 1))
+            ELSE success_rate_pct END AS success_pct,
+       CASE WHEN coalesce(total_failures, 0) = 0 THEN 'green'
+            WHEN 5 * coalesce(total_success, 0) >= 4 * (coalesce(total_success, 0) + coalesce(total_failures, 0))
+            THEN 'yellow' ELSE 'red' END AS band
+FROM d
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT id, state, source, status, items_discovered AS found, items_processed AS ok, items_failed AS fail,
+       items_processed + items_failed AS need_work,
+       CASE WHEN end_time IS NULL THEN NULL
+            ELSE CAST(trunc((epoch_us(end_time) - epoch_us(start_time)) / 1000000.0) AS BIGINT) END AS duration_seconds,
+       CASE WHEN end_time IS NULL OR end_time < start_time THEN '0s'
+            WHEN (epoch_us(end_time) - epoch_us(start_time)) // 60000000 > 0
+            THEN CAST((epoch_us(end_time) - epoch_us(start_time)) // 60000000 AS VARCHAR) || 'm '
+                 || CAST(((epoch_us(end_time) - epoch_us(start_time)) // 1000000) % 60 AS VARCHAR) || 's'
+            ELSE CAST((epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS VARCHAR) || 's' END AS duration_text,
+       error_summary
+FROM job_runs
+"""
+
+EVENT_TOTALS_SQL = """
+SELECT run_id,
+       sum(CASE WHEN kind = 'discovered' THEN coalesce(n, 0) ELSE 0 END) AS d,
+       sum(CASE WHEN kind = 'processed' THEN coalesce(n, 0) ELSE 0 END) AS p,
+       sum(CASE WHEN kind = 'failed' THEN coalesce(n, 0) ELSE 0 END) AS f
+FROM (SELECT DISTINCT ON (seq) * FROM run_events) GROUP BY run_id
+"""
+
+RUN_COUNTERS_SQL = f"""
+SELECT r.id, r.state, r.source, r.executor, r.start_time, r.end_time, r.status,
+       CAST(coalesce(e.d, 0) AS INT) AS items_discovered, CAST(coalesce(e.p, 0) AS INT) AS items_processed,
+       CAST(coalesce(e.f, 0) AS INT) AS items_failed, r.error_summary
+FROM job_runs r LEFT JOIN ({EVENT_TOTALS_SQL}) e ON e.run_id = r.id
+"""
+
+COUNTER_RECONCILE_SQL = f"""
+SELECT r.id, r.state, r.source,
+       r.items_discovered AS stored_discovered, CAST(coalesce(e.d, 0) AS BIGINT) AS event_discovered,
+       r.items_processed AS stored_processed, CAST(coalesce(e.p, 0) AS BIGINT) AS event_processed,
+       r.items_failed AS stored_failed, CAST(coalesce(e.f, 0) AS BIGINT) AS event_failed
+FROM job_runs r LEFT JOIN ({EVENT_TOTALS_SQL}) e ON e.run_id = r.id
+WHERE r.items_discovered IS DISTINCT FROM coalesce(e.d, 0) OR r.items_processed IS DISTINCT FROM coalesce(e.p, 0)
+   OR r.items_failed IS DISTINCT FROM coalesce(e.f, 0)
+"""
+
+STALE_RUNS_SQL = """
+SELECT r.id, r.state, r.source, r.executor, r.start_time,
+       CAST((epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(r.start_time)) // 3600000000 AS BIGINT) AS age_hours,
+       l.last_log_at, CAST(coalesce(l.log_rows, 0) AS BIGINT) AS log_rows
+FROM job_runs r
+LEFT JOIN (SELECT run_id, max(created_at) AS last_log_at, count(*) AS log_rows FROM job_logs
+           WHERE run_id IS NOT NULL GROUP BY run_id) l ON l.run_id = r.id
+WHERE (r.status = 'running' OR r.status IS NULL) AND r.end_time IS NULL
+  AND r.start_time < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 10 HOUR
+"""
+
+RUN_LOG_SQL = """
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY created_at ASC NULLS LAST, id) AS seq,
+       id, level, message, created_at
+FROM job_logs WHERE run_id IN (SELECT id FROM job_runs)
+"""
+
+LOG_LEVEL_DAILY_SQL = """
+SELECT CAST(created_at AS DATE) AS day, level, count(*) AS messages, count(DISTINCT run_id) AS runs,
+       CAST(count(*) FILTER (WHERE run_id IS NULL) AS BIGINT) AS orphan_messages
+FROM job_logs WHERE created_at IS NOT NULL GROUP BY ALL
+"""
+
+RUN_ERROR_LOGS_SQL = """
+SELECT run_id, CAST(rank AS INT) AS rank, id, created_at, first_line FROM (
+  SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY created_at DESC NULLS LAST, id DESC) AS rank,
+         id, created_at, regexp_extract(message, '^([^\\r\\n]*)', 1) AS first_line
+  FROM job_logs WHERE run_id IS NOT NULL AND level = 'ERROR') WHERE rank <= 5
+"""

@@ -136,8 +136,9 @@ def approx_distinct_hearings_job(spark: SparkSession, base: str) -> DataFrame:
 # ---- catalog merges ----------------------------------------------------------------------------------
 
 def _merge(spark: SparkSession, base: str, days: int, as_of: str) -> tuple[Tables, DataFrame, C.MergeResult]:
+    """Discover once, write the batch, and merge the written batch (the merge reads it several times)."""
     t = _tables(spark, base)
-    batch = D.discovered_batch(t.archive_pages, t.listing_pages, days)
+    batch = _write_parquet(D.discovered_batch(t.archive_pages, t.listing_pages, days), fresh_dir(spark, "discovered"))
     return t, batch, C.merge_discovered(t.videos, batch, as_of)
 
 

@@ -46,11 +46,12 @@ def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def write_stored(df: DataFrame, path: str, name: str, mode: str = "overwrite", salt_buckets: int = 32) -> None:
+def write_stored(df: DataFrame, path: str, name: str, mode: str = "overwrite") -> None:
     """Write a stored table with its declared columns; lane-partitioned tables by state and source.
 
-    Rows are spread over lane folders by (lane, hash of id) so that a lane holding a
-    large share of the rows is written by many tasks, while each task writes few folders.
+    Rows are range-partitioned on (lane, id) before the write: a small lane lands in
+    one task and one file, while a lane holding a large share of the rows is split
+    over many tasks by sampled id bounds. Files stay close to tasks + lanes.
     """
     schema = schemas.TABLES[name]
     out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -60,8 +61,7 @@ def write_stored(df: DataFrame, path: str, name: str, mode: str = "overwrite", s
         return
     for c in parts:
         out = out.withColumn(f"{c}{EXACT_SUFFIX}", F.col(c))
-    salt = F.pmod(F.xxhash64("id"), F.lit(salt_buckets))
-    out = out.repartition(*[F.col(c) for c in parts], salt)
+    out = out.repartitionByRange(*[F.col(c) for c in parts], F.col("id"))
     out.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
