@@ -28,16 +28,29 @@ def batch_keys(batch: DataFrame) -> DataFrame:
     """One row per natural key: the last arrival's slug, title and URLs, the first arrival's date.
 
     A plain aggregation with map-side partial merging, so a key seen many times
-    never gathers its rows in one place.
+    never gathers its rows in one place. The result carries both arrival orders, so
+    key summaries of separate batches combine with `combine_keys`.
     """
     order = _arrival(batch)
     last = F.max_by(F.struct(*UPDATABLE), order)
     return batch.groupBy(*NATURAL_KEY).agg(
         last.alias("last"),
+        F.max(order).alias("last_arrival"),
         F.min_by("hearing_date", order).alias("hearing_date"),
         F.min(order).alias("first_arrival"),
-        F.count(F.lit(1)).alias("arrivals"),
-    ).select(*NATURAL_KEY, *[F.col(f"last.{c}").alias(c) for c in UPDATABLE], "hearing_date", "first_arrival", "arrivals")
+    ).select(*NATURAL_KEY, *[F.col(f"last.{c}").alias(c) for c in UPDATABLE], "last_arrival", "hearing_date",
+             "first_arrival")
+
+
+def combine_keys(keys: DataFrame) -> DataFrame:
+    """Combine key summaries (as `batch_keys` gives them) of several batches into one per key."""
+    return keys.groupBy(*NATURAL_KEY).agg(
+        F.max_by(F.struct(*UPDATABLE), "last_arrival").alias("last"),
+        F.max("last_arrival").alias("last_arrival"),
+        F.min_by("hearing_date", "first_arrival").alias("hearing_date"),
+        F.min("first_arrival").alias("first_arrival"),
+    ).select(*NATURAL_KEY, *[F.col(f"last.{c}").alias(c) for c in UPDATABLE], "last_arrival", "hearing_date",
+             "first_arrival")
 
 
 def _slug_holders(catalog: DataFrame) -> DataFrame:
@@ -70,9 +83,13 @@ def merge_discovered(videos: DataFrame, batch: DataFrame, as_of: str) -> MergeRe
     belongs to another video, or was claimed by an earlier-arriving accepted key, is
     rejected whole.
     """
+    return merge_keys(videos, batch_keys(batch), as_of)
+
+
+def merge_keys(videos: DataFrame, keys: DataFrame, as_of: str) -> MergeResult:
+    """The merge of `merge_discovered`, from key summaries rather than discovered rows."""
     as_of_ts = F.lit(as_of).cast("timestamp")
     catalog = distinct_videos(videos)
-    keys = batch_keys(batch)
 
     own = catalog.groupBy(*NATURAL_KEY).agg(
         F.min("id").alias("own_id"),
