@@ -116,8 +116,8 @@ def latest_transfer(outcomes: DataFrame) -> DataFrame:
     v = transfer_validate(outcomes)
     order = F.struct(F.col("finished_at"), (F.col("verdict") != "valid").alias("bad"), F.col("message"))
     return v.groupBy("video_id").agg(
-        F.max_by(F.struct("key", "verdict", "message", "finished_at"), order).alias("t")
-    ).select("video_id", "t.key", "t.verdict", "t.message", "t.finished_at")
+        F.max_by(F.struct("key", "verdict", "message", "finished_at", "status_code"), order).alias("t")
+    ).select("video_id", "t.key", "t.verdict", "t.message", "t.finished_at", "t.status_code")
 
 
 def missing_media(videos: DataFrame, outcomes: DataFrame) -> DataFrame:

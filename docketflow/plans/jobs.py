@@ -7,7 +7,7 @@ and keeps side effects from repeating when Spark recomputes a plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow import schemas
@@ -488,3 +488,112 @@ def log_level_daily_job(spark: SparkSession, base: str) -> DataFrame:
 
 def run_error_logs_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     return U.run_error_logs(_tables(spark, base).job_logs, k)
+
+
+# ---- queue steps -------------------------------------------------------------------------------------
+
+def _persist_videos(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    write_stored(df, path, "videos")
+    return read_stored(spark, path, "videos")
+
+
+def _error_logs(rows: DataFrame, failed: Column) -> DataFrame:
+    return rows.filter(failed).select(
+        F.lit("ERROR").alias("level"), F.concat(F.col("id"), F.lit(": "), F.col("last_error_after")).alias("message")
+    )
+
+
+def download_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from docketflow.plans import steps as S
+
+    t = _tables(spark, base)
+    out = fresh_dir(spark, "download-step")
+    queue = R.work_queue(t.videos)
+    routes, claimed = S.download_claims(queue, t.videos, as_of)
+    routes = _write_parquet(routes, f"{out}/routes")
+    claimed = _persist_videos(spark, claimed, f"{out}/claimed")
+    rows, nxt = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of)
+    _persist_videos(spark, nxt, f"{out}/videos")
+    rows = _write_parquet(rows, f"{out}/outcomes")
+    _error_logs(rows, F.col("outcome").isin("failed", "permanent_failure")).write.mode("overwrite").parquet(
+        f"{out}/logs"
+    )
+    return rows.select("id", "route", "outcome", "status_after", "retry_after", "s3_key_after", "last_error_after")
+
+
+def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
+                           providers: tuple[str, ...] = ("voxline",)) -> DataFrame:
+    from docketflow.plans import steps as S
+
+    t = _tables(spark, base)
+    out = fresh_dir(spark, "transcription-step")
+    queue = R.work_queue(t.videos).join(
+        t.videos.dropDuplicates(["id"]).select("id", F.col("s3_key").alias("media_location")), "id"
+    )
+    routes, claimed = S.transcription_claims(queue, t.videos, t.transcripts, as_of)
+    routes = _write_parquet(routes, f"{out}/routes")
+    claimed = _persist_videos(spark, claimed, f"{out}/claimed")
+    rows, nxt, transcripts = S.transcription_results(routes, claimed, t.transcripts, t.provider_responses, as_of,
+                                                     list(providers))
+    _persist_videos(spark, nxt, f"{out}/videos")
+    write_stored(transcripts, f"{out}/transcripts", "transcripts")
+    rows = _write_parquet(rows, f"{out}/outcomes")
+    _error_logs(rows, F.col("decision") == "reply_failed").write.mode("overwrite").parquet(f"{out}/logs")
+    return rows.select("id", "route", "outcome", "status_after", "retry_after", "last_error_after")
+
+
+def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, providers: list[str],
+                  videos: DataFrame | None = None, transcripts: DataFrame | None = None,
+                  queue: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Download then transcription for every queued video; returns (rows, next videos, next transcripts)."""
+    from docketflow.plans import steps as S
+
+    videos = videos if videos is not None else t.videos
+    transcripts = transcripts if transcripts is not None else t.transcripts
+    queue = queue if queue is not None else R.work_queue(videos)
+    routes, claimed = S.download_claims(queue, videos, as_of)
+    routes = _write_parquet(routes, f"{out}/download_routes")
+    claimed = _persist_videos(spark, claimed, f"{out}/download_claimed")
+    down, after_down = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of)
+    down = _write_parquet(down, f"{out}/download_outcomes")
+    after_down = _persist_videos(spark, after_down, f"{out}/downloaded")
+    ready = down.filter(F.col("outcome").isin("downloaded", "reused")).select(
+        "id", F.col("s3_key_after").alias("media_location")
+    )
+    t_routes, t_claimed = S.transcription_claims(ready, after_down, transcripts, as_of)
+    t_routes = _write_parquet(t_routes, f"{out}/transcribe_routes")
+    t_claimed = _persist_videos(spark, t_claimed, f"{out}/transcribe_claimed")
+    trans, final, next_transcripts = S.transcription_results(
+        t_routes, t_claimed, transcripts, t.provider_responses, as_of, providers
+    )
+    final = _persist_videos(spark, final, f"{out}/videos")
+    write_stored(next_transcripts, f"{out}/transcripts", "transcripts")
+    next_transcripts = read_stored(spark, f"{out}/transcripts", "transcripts")
+    trans = _write_parquet(trans, f"{out}/transcribe_outcomes")
+    after = final.select("id", F.col("status").alias("status_after"), F.col("retry_count").alias("retry_after"))
+    failed = F.col("outcome").isin("failed", "permanent_failure") | F.coalesce(
+        F.col("t_decision") == "reply_failed", F.lit(False)
+    )
+    rows = (
+        down.select("id", "state", "source", F.col("outcome").alias("download_outcome"))
+        .join(trans.select("id", F.col("outcome").alias("transcribe_outcome"), F.col("decision").alias("t_decision")),
+              "id", "left")
+        .join(down.select("id", "outcome"), "id")
+        .join(after, "id", "left")
+        .select("id", "state", "source", "download_outcome", "transcribe_outcome", "status_after", "retry_after",
+                F.when(failed, F.lit("failed")).otherwise(F.lit("processed")).alias("counted"))
+    )
+    return rows, final, next_transcripts
+
+
+def process_queue_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
+                      providers: tuple[str, ...] = ("voxline",)) -> DataFrame:
+    t = _tables(spark, base)
+    out = fresh_dir(spark, "process-queue")
+    rows, _, _ = process_queue(spark, t, out, as_of, list(providers))
+    rows = _write_parquet(rows, f"{out}/results")
+    rows.select(
+        F.lit(None).cast("string").alias("run_id"), F.col("counted").alias("kind"), F.lit(1).alias("n"),
+        F.lit(as_of).cast("timestamp_ntz").alias("ts"), "id",
+    ).write.mode("overwrite").parquet(f"{out}/run_events")
+    return rows
