@@ -183,20 +183,28 @@ def transfer_failure_rate(outcomes: DataFrame, videos: DataFrame) -> DataFrame:
     return agg.withColumn("failure_pct", pct.cast("decimal(5,1)"))
 
 
-def object_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Non-empty files under `root` at any depth as (key, length); file contents are never read."""
+def object_inventory(spark: SparkSession, root: str,
+                     key_of_path: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Non-empty files under `root` at any depth as (key, length); file contents are never read.
+
+    The binaryFile source lists files in parallel and, with only path and length
+    selected, never opens them. `key_of_path` maps a relative path to its key for
+    stores whose layout differs from their keys (identity by default).
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "length")
-    prefix = F.regexp_replace(F.lit(root.rstrip("/") + "/"), r"^file:", "")
-    rel = F.regexp_replace(F.col("path"), r"^file:", "")
+    prefix = F.regexp_replace(F.lit(root.rstrip("/") + "/"), r"^file:(//)?", "")
+    rel = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
     key = F.substring(rel, F.length(prefix) + 1, 1 << 30)
+    if key_of_path is not None:
+        key = key_of_path(key)
     return files.filter(F.col("length") > 0).select(key.alias("key"), F.col("length").cast("long").alias("length"))
 
 
 # ---- copying media ---------------------------------------------------------------------------------
 
-# An opener maps a source URL to an iterator of byte chunks, raising on failure. A failure may
-# carry `status_code` and `exit_code` attributes.
-Opener = Callable[[str], Iterator[bytes]]
+# An opener maps a claim row (id, url, key and any extra columns) to an iterator of byte chunks,
+# raising on failure. A failure may carry `status_code`, `exit_code` and `timed_out` attributes.
+Opener = Callable[[dict], Iterator[bytes]]
 
 LANDING_SCHEMA = (
     "video_id string, key string, bytes bigint, exit_code int, timed_out boolean, status_code int, "
@@ -206,7 +214,7 @@ LANDING_SCHEMA = (
 
 def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener], partitions: int | None = None,
                min_bytes: int = MIN_MEDIA_BYTES) -> DataFrame:
-    """Copy each claimed source (id, url, key) into `root/key` and emit one outcome row per transfer.
+    """Copy each claimed source (id, url, key, ...) into `root/key` and emit one outcome row per transfer.
 
     Runs in Python workers, one opener per partition; the partition count caps the
     load on remote sources. Bytes go to a temporary name and are renamed on success,
@@ -222,11 +230,11 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
             for r in rows:
                 target = os.path.join(root, r["key"])
                 tmp = f"{target}.part-{uuid.uuid4().hex}"
-                got, code, exit_code, err = 0, None, 0, None
+                got, code, exit_code, err, timed_out = 0, None, 0, None, False
                 try:
                     os.makedirs(os.path.dirname(target), exist_ok=True)
                     with open(tmp, "wb") as fh:
-                        for chunk in opener(r["url"]):
+                        for chunk in opener(r):
                             fh.write(chunk)
                             got += len(chunk)
                     if got >= min_bytes:
@@ -236,12 +244,13 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
                 except Exception as exc:
                     code = getattr(exc, "status_code", None)
                     exit_code = getattr(exc, "exit_code", 1)
+                    timed_out = bool(getattr(exc, "timed_out", False))
                     err = f"[Upload Failed] {exc}"
                     if os.path.exists(tmp):
                         os.remove(tmp)
                 out.append({
                     "video_id": r["id"], "key": r["key"], "bytes": got if got or err is None else None,
-                    "exit_code": exit_code, "timed_out": False, "status_code": code, "error": err,
+                    "exit_code": exit_code, "timed_out": timed_out, "status_code": code, "error": err,
                     "finished_at": int(time.time() * 1_000_000),
                 })
             table = pa.Table.from_pylist(out, schema=pa.schema([
@@ -251,7 +260,7 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
             ]))
             yield from table.to_batches()
 
-    src = claims.select("id", "url", "key")
+    src = claims
     if partitions:
         src = src.repartition(partitions, "id")
     return src.mapInArrow(copy_partition, LANDING_SCHEMA)
