@@ -73,6 +73,7 @@ class MergeResult:
     catalog: DataFrame
     rejects: DataFrame
     outcomes: DataFrame
+    full: DataFrame | None = None
 
 
 def merge_discovered(videos: DataFrame, batch: DataFrame, as_of: str) -> MergeResult:
@@ -151,7 +152,12 @@ def merge_keys(videos: DataFrame, keys: DataFrame, as_of: str) -> MergeResult:
     full = merged.select(*[cols[c].alias(c) for c in schemas.VIDEO_COLUMNS], *[v.alias(n) for n, v in outcome_cols.items()])
     next_catalog = full.select(*schemas.VIDEO_COLUMNS)
     outcomes = full.filter(F.col("merge").isNotNull())
-    return MergeResult(next_catalog, rejects, outcomes)
+    return MergeResult(next_catalog, rejects, outcomes, full)
+
+
+def merge_from(full: DataFrame, rejects: DataFrame) -> MergeResult:
+    """A merge result from a written copy of its full output (catalog rows with merge flags)."""
+    return MergeResult(full.select(*schemas.VIDEO_COLUMNS), rejects, full.filter(F.col("merge").isNotNull()), full)
 
 
 def rediscovery_changes(outcomes: DataFrame) -> DataFrame:

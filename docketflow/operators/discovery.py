@@ -99,11 +99,14 @@ def listing_page_limits(classified: DataFrame, max_pages: int = MAX_LISTING_PAGE
     """Pages the listing scan keeps: pages 1..max_pages, lone failures skipped, stop at two failures in a row.
 
     Returns every page of 1..max_pages with `kept` and `stop_here` flags, so callers can
-    report on dropped pages as well as keep the rest.
+    report on dropped pages as well as keep the rest. Also adds `snapshot_at`, the
+    snapshot's fetch time over all its pages, from the same window partitioning.
     """
-    w = Window.partitionBy("snapshot_id").orderBy("page")
+    snap = Window.partitionBy("snapshot_id")
+    w = snap.orderBy("page")
     failed = F.col("outcome") == "failed"
-    in_range = classified.filter(F.col("page").between(1, max_pages))
+    with_time = classified.withColumn("snapshot_at", F.min("fetched_at").over(snap))
+    in_range = with_time.filter(F.col("page").between(1, max_pages))
     flagged = in_range.withColumn("failed", failed).withColumn(
         "stop_here", F.col("failed") & F.coalesce(F.lag("failed").over(w), F.lit(False))
     )
@@ -126,17 +129,27 @@ def listing_cutoff(records: DataFrame) -> DataFrame:
     return marked.filter(~F.col("passed_old") & (F.col("hearing_date") > F.col("cutoff"))).drop("passed_old")
 
 
-def senate_discovery(listing_pages: DataFrame, days: int = 1) -> DataFrame:
-    """Listing videos the scan would keep: page loop, stop rule, non-empty ids."""
+def listing_scan(listing_pages: DataFrame, days: int = 1) -> DataFrame:
+    """Records the listing scan keeps: page loop, then the date stop rule, per snapshot.
+
+    One parse of each body and one shuffle by snapshot: the page-loop windows, the
+    snapshot fetch time and the stop-rule window all share that partitioning.
+    """
     classified = P.listing_pages_classified(listing_pages)
-    kept_pages = listing_page_limits(classified).filter("kept").select("snapshot_id", "page")
-    records = P.listing_records(classified).join(kept_pages, ["snapshot_id", "page"], "left_semi")
-    dated = with_listing_dates(records, classified, days)
-    surviving = listing_cutoff(dated).select(
-        "state", "source", "snapshot_id", "page", "position", "record_id", "filename", "date", "original_date",
-        "fetched_at", "snapshot_at",
-    )
-    vids = senate_videos(surviving.drop("fetched_at").withColumnRenamed("snapshot_at", "fetched_at"))
+    kept = listing_page_limits(classified).filter("kept")
+    records = P.listing_records(kept.drop("fetched_at").withColumnRenamed("snapshot_at", "fetched_at"))
+    dated = records.withColumn(
+        "hearing_date", effective_listing_date(F.col("date"), F.col("original_date"))
+    ).withColumn("cutoff", F.col("fetched_at") - F.make_dt_interval(days=F.lit(days)))
+    return listing_cutoff(dated)
+
+
+def senate_discovery(listing_pages: DataFrame, days: int = 1) -> DataFrame:
+    """Listing videos the scan would keep: page loop, stop rule, non-empty ids.
+
+    `fetched_at` of the result is the snapshot's fetch time, its arrival time.
+    """
+    vids = senate_videos(listing_scan(listing_pages, days))
     return vids.select(
         "state", "source", "snapshot_id", "page", "position", "external_id",
         slug(F.col("state"), F.col("source"), F.col("title"), F.col("hearing_date")).alias("slug"),

@@ -92,12 +92,7 @@ def listing_page_limits_job(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_cutoff_job(spark: SparkSession, base: str, days: int = 1) -> DataFrame:
     t = _tables(spark, base)
-    classified = P.listing_pages_classified(t.listing_pages)
-    kept = D.listing_page_limits(classified).filter("kept").select("snapshot_id", "page")
-    recs = P.listing_records(classified).join(kept, ["snapshot_id", "page"], "left_semi")
-    return D.listing_cutoff(D.with_listing_dates(recs, classified, days)).select(
-        "snapshot_id", "page", "position", "hearing_date"
-    )
+    return D.listing_scan(t.listing_pages, days).select("snapshot_id", "page", "position", "hearing_date")
 
 
 def listing_page_failures_job(spark: SparkSession, base: str) -> DataFrame:
@@ -136,17 +131,24 @@ def approx_distinct_hearings_job(spark: SparkSession, base: str) -> DataFrame:
 # ---- catalog merges ----------------------------------------------------------------------------------
 
 def _merge(spark: SparkSession, base: str, days: int, as_of: str) -> tuple[Tables, DataFrame, C.MergeResult]:
-    """Discover once, write the batch, and merge the written batch (the merge reads it several times)."""
+    """Discover once and write the batch; merge it once and write the merge output with its flags.
+
+    Catalog, rejects and per-key outcomes are then read from what was written, so the
+    pages are parsed once and the merge runs once however many outputs use it.
+    """
     t = _tables(spark, base)
-    batch = _write_parquet(D.discovered_batch(t.archive_pages, t.listing_pages, days), fresh_dir(spark, "discovered"))
-    return t, batch, C.merge_discovered(t.videos, batch, as_of)
+    out = fresh_dir(spark, "merge")
+    batch = _write_parquet(D.discovered_batch(t.archive_pages, t.listing_pages, days), f"{out}/discovered")
+    merge = C.merge_discovered(t.videos, batch, as_of)
+    full = _write_parquet(merge.full, f"{out}/merged")
+    rejects = _write_parquet(merge.rejects, f"{out}/slug_rejects")
+    return t, batch, C.merge_from(full, rejects)
 
 
 def video_upsert_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     _, _, merge = _merge(spark, base, days, as_of)
     out = fresh_dir(spark, "video-upsert")
     write_stored(merge.catalog, f"{out}/videos", "videos")
-    merge.rejects.write.mode("overwrite").parquet(f"{out}/slug_rejects")
     return read_stored(spark, f"{out}/videos", "videos")
 
 
@@ -164,14 +166,9 @@ def discover_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEF
     t, batch, merge = _merge(spark, base, days, as_of)
     out = fresh_dir(spark, "discover")
     write_stored(merge.catalog, f"{out}/videos", "videos")
-    merge.rejects.write.mode("overwrite").parquet(f"{out}/slug_rejects")
-    failed = D.failed_pages(t.archive_pages, t.listing_pages)
-    failed.write.mode("overwrite").parquet(f"{out}/page_errors")
+    failed = _write_parquet(D.failed_pages(t.archive_pages, t.listing_pages), f"{out}/page_errors")
     lanes = t.archive_pages.select("state", "source").unionByName(t.listing_pages.select("state", "source")).distinct()
-    written_rejects = spark.read.parquet(f"{out}/slug_rejects")
-    written_failed = spark.read.parquet(f"{out}/page_errors")
-    merge_written = C.MergeResult(merge.catalog, written_rejects, merge.outcomes)
-    return C.discover_counts(lanes, batch, merge_written, written_failed)
+    return C.discover_counts(lanes, batch, merge, failed)
 
 
 def transcript_upsert_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -73,24 +73,28 @@ def archive_links(pages: DataFrame, keep_blank: bool = False) -> DataFrame:
 
 
 def listing_pages_classified(pages: DataFrame) -> DataFrame:
-    """Listing pages with their outcome: 'failed', 'empty' or 'ok', and record count.
+    """Listing pages with their outcome: 'failed', 'empty' or 'ok', record count and record array.
 
     A page fails on a status outside 200-299, a NULL body or a body that is not a
-    JSON object. An object without a record array is an empty page.
+    JSON object. An object without a record array is an empty page. Each body is
+    parsed once, into a variant; records stay variants until their fields are read.
     """
     pages = pages.dropDuplicates(["snapshot_id", "page"])
-    v = F.try_parse_json(F.col("body"))
-    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    parsed = pages.withColumn("doc", F.try_parse_json(F.col("body")))
+    is_object = F.try_variant_get(F.col("doc"), "$", "map<string,variant>").isNotNull()
     failed = ~is_2xx(F.col("http_status")) | F.col("body").isNull() | ~F.coalesce(is_object, F.lit(False))
-    parsed = pages.withColumn("doc", F.from_json(F.col("body"), schemas.LISTING_BODY))
-    records = F.when(~failed, F.col("doc.allFiles"))
-    n = F.coalesce(F.size(records), F.lit(0))
+    records = F.when(~failed, F.try_variant_get(F.col("doc"), "$.allFiles", "array<variant>"))
+    flagged = parsed.select(
+        "state", "source", "snapshot_id", "page", "fetched_at", "http_status",
+        failed.alias("_failed"), records.alias("records"),
+    )
+    n = F.coalesce(F.size("records"), F.lit(0))
     n = F.when(n < 0, F.lit(0)).otherwise(n)
-    return parsed.select(
+    return flagged.select(
         "state", "source", "snapshot_id", "page", "fetched_at", "http_status",
-        F.when(failed, "failed").when(n == 0, "empty").otherwise("ok").alias("outcome"),
-        F.when(failed, F.lit(0)).otherwise(n).cast("int").alias("n_records"),
-        records.alias("records"),
+        F.when(F.col("_failed"), "failed").when(n == 0, "empty").otherwise("ok").alias("outcome"),
+        F.when(F.col("_failed"), F.lit(0)).otherwise(n).cast("int").alias("n_records"),
+        "records",
     )
 
 

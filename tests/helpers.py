@@ -44,9 +44,4 @@ def normalise(rows) -> list[tuple]:
 
 
 def spark_rows(df) -> list[tuple]:
-    import pandas as pd  # noqa: F401
-
-    out = []
-    for r in df.collect():
-        out.append(tuple(r))
-    return out
+    return [tuple(r) for r in df.collect()]
