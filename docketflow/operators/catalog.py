@@ -258,78 +258,76 @@ def validated_load(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _violations_of_key(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:
-    keyed = df
-    for c in cols:
-        keyed = keyed.filter(F.col(c).isNotNull())
-    return (
-        keyed.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(",".join(cols)).alias("columns"),
-            F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("value"), "n",
-        )
+def _table_violations(df: DataFrame, table: str, key_rules: list[tuple[str, list[str]]],
+                      row_rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """All key and row rules of one table in one scan and one shuffle.
+
+    Each row emits one entry per key rule (its key value, when all parts are non-NULL)
+    and one per row rule it breaks (its id); entries are counted per (rule, columns,
+    value). Key entries count as violations when more than one row holds the value.
+    """
+    entries = []
+    for rule, cols in key_rules:
+        complete = F.lit(True)
+        for c in cols:
+            complete = complete & F.col(c).isNotNull()
+        value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+        entries.append(F.when(complete, F.struct(F.lit(rule).alias("rule"), F.lit(",".join(cols)).alias("columns"),
+                                                value.alias("value"), F.lit(True).alias("is_key"))))
+    for rule, column, cond in row_rules:
+        entries.append(F.when(F.coalesce(cond, F.lit(False)),
+                              F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("columns"),
+                                       F.col("id").cast("string").alias("value"), F.lit(False).alias("is_key"))))
+    exploded = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select("e.*")
+    counted = exploded.groupBy("rule", "columns", "value", "is_key").agg(F.count(F.lit(1)).alias("n"))
+    return counted.filter(~F.col("is_key") | (F.col("n") > 1)).select(
+        F.lit(table).alias("table_name"), "rule", "columns", "value", "n"
     )
 
 
-def _row_rule(df: DataFrame, table: str, rule: str, column: str, cond: Column) -> DataFrame:
-    return (
-        df.filter(cond)
-        .groupBy(F.col("id").cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("columns"), "value", "n")
+def _not_null(cols: list[str]) -> list[tuple[str, str, Column]]:
+    return [("not_null", c, F.col(c).isNull()) for c in cols]
+
+
+def _longer(column: str, limit: int) -> tuple[str, str, Column]:
+    return ("length", column, F.length(column) > limit)
+
+
+def _orphans(child: DataFrame, column: str, parent_ids: DataFrame, table: str) -> DataFrame:
+    missing = child.select(column).filter(F.col(column).isNotNull()).join(
+        parent_ids.select(F.col("id").alias(column)).distinct(), column, "left_anti"
+    )
+    return missing.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(column).alias("columns"),
+        "value", "n",
     )
 
 
 def constraint_violations(videos: DataFrame, transcripts: DataFrame, runs: DataFrame, logs: DataFrame) -> DataFrame:
     """Every breach of the stored tables' key, not-null, length, domain and foreign-key rules."""
     parts = [
-        _violations_of_key(videos, "videos", "primary_key", ["id"]),
-        _violations_of_key(transcripts, "transcripts", "primary_key", ["id"]),
-        _violations_of_key(runs, "job_runs", "primary_key", ["id"]),
-        _violations_of_key(logs, "job_logs", "primary_key", ["id"]),
-        _violations_of_key(videos, "videos", "unique", NATURAL_KEY),
-        _violations_of_key(videos, "videos", "unique", ["slug"]),
-        _violations_of_key(transcripts, "transcripts", "unique", ["video_id"]),
+        _table_violations(
+            videos, "videos",
+            [("primary_key", ["id"]), ("unique", NATURAL_KEY), ("unique", ["slug"])],
+            _not_null(["id", "state", "source", "external_id", "slug", "status"])
+            + [_longer("state", 2),
+               ("domain", "status", F.col("status").isNotNull() & ~F.col("status").isin(schemas.VIDEO_STATUSES))],
+        ),
+        _table_violations(
+            transcripts, "transcripts", [("primary_key", ["id"]), ("unique", ["video_id"])],
+            _not_null(["id", "video_id"]),
+        ),
+        _table_violations(
+            runs, "job_runs", [("primary_key", ["id"])],
+            _not_null(["id", "state", "source", "executor", "start_time"])
+            + [_longer("state", 15), _longer("source", 15), _longer("executor", 100),
+               ("domain", "status", F.col("status").isNotNull() & ~F.col("status").isin(schemas.RUN_STATUSES))],
+        ),
+        _table_violations(logs, "job_logs", [("primary_key", ["id"])],
+                          _not_null(["id", "level", "message"]) + [_longer("level", 10)]),
+        _orphans(transcripts, "video_id", videos, "transcripts"),
+        _orphans(logs, "run_id", runs, "job_logs"),
     ]
-    not_null = {
-        ("videos", videos): ["id", "state", "source", "external_id", "slug", "status"],
-        ("transcripts", transcripts): ["id", "video_id"],
-        ("job_runs", runs): ["id", "state", "source", "executor", "start_time"],
-        ("job_logs", logs): ["id", "level", "message"],
-    }
-    for (table, df), cols in not_null.items():
-        for c in cols:
-            parts.append(_row_rule(df, table, "not_null", c, F.col(c).isNull()))
-    lengths = [
-        ("videos", videos, "state", 2), ("job_runs", runs, "state", 15), ("job_runs", runs, "source", 15),
-        ("job_runs", runs, "executor", 100), ("job_logs", logs, "level", 10),
-    ]
-    for table, df, c, limit in lengths:
-        parts.append(_row_rule(df, table, "length", c, F.length(c) > limit))
-    parts.append(_row_rule(videos, "videos", "domain", "status",
-                           F.col("status").isNotNull() & ~F.col("status").isin(schemas.VIDEO_STATUSES)))
-    parts.append(_row_rule(runs, "job_runs", "domain", "status",
-                           F.col("status").isNotNull() & ~F.col("status").isin(schemas.RUN_STATUSES)))
-    orphans_t = transcripts.filter(F.col("video_id").isNotNull()).join(
-        videos.select(F.col("id").alias("video_id")).distinct(), "video_id", "left_anti"
-    )
-    parts.append(
-        orphans_t.groupBy(F.col("video_id").alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("transcripts").alias("table_name"), F.lit("foreign_key").alias("rule"),
-            F.lit("video_id").alias("columns"), "value", "n",
-        )
-    )
-    orphans_l = logs.filter(F.col("run_id").isNotNull()).join(
-        runs.select(F.col("id").alias("run_id")).distinct(), "run_id", "left_anti"
-    )
-    parts.append(
-        orphans_l.groupBy(F.col("run_id").alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("job_logs").alias("table_name"), F.lit("foreign_key").alias("rule"),
-            F.lit("run_id").alias("columns"), "value", "n",
-        )
-    )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -343,3 +341,50 @@ CASCADE_DELETE_SQL = """
 SELECT * FROM transcripts
 WHERE video_id IS NULL OR video_id NOT IN (SELECT id FROM videos WHERE status = 'permanent_failure')
 """
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH e AS (
+  SELECT 'videos' AS table_name, 'primary_key' AS rule, 'id' AS columns, id AS value, true AS is_key FROM videos WHERE id IS NOT NULL
+  UNION ALL SELECT 'videos', 'unique', 'state,source,external_id', state || '|' || source || '|' || external_id, true FROM videos
+    WHERE state IS NOT NULL AND source IS NOT NULL AND external_id IS NOT NULL
+  UNION ALL SELECT 'videos', 'unique', 'slug', slug, true FROM videos WHERE slug IS NOT NULL
+  UNION ALL SELECT 'videos', 'not_null', c, id, false FROM (
+      SELECT id, unnest(list_filter([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN state IS NULL THEN 'state' END,
+                                     CASE WHEN source IS NULL THEN 'source' END,
+                                     CASE WHEN external_id IS NULL THEN 'external_id' END,
+                                     CASE WHEN slug IS NULL THEN 'slug' END, CASE WHEN status IS NULL THEN 'status' END],
+                                    lambda x: x IS NOT NULL)) AS c FROM videos)
+  UNION ALL SELECT 'videos', 'length', 'state', id, false FROM videos WHERE length(state) > 2
+  UNION ALL SELECT 'videos', 'domain', 'status', id, false FROM videos WHERE status IS NOT NULL
+    AND status NOT IN ('pending', 'downloading', 'downloaded', 'transcribing', 'completed', 'failed', 'permanent_failure')
+  UNION ALL SELECT 'transcripts', 'primary_key', 'id', id, true FROM transcripts WHERE id IS NOT NULL
+  UNION ALL SELECT 'transcripts', 'unique', 'video_id', video_id, true FROM transcripts WHERE video_id IS NOT NULL
+  UNION ALL SELECT 'transcripts', 'not_null', 'id', id, false FROM transcripts WHERE id IS NULL
+  UNION ALL SELECT 'transcripts', 'not_null', 'video_id', id, false FROM transcripts WHERE video_id IS NULL
+  UNION ALL SELECT 'job_runs', 'primary_key', 'id', id, true FROM job_runs WHERE id IS NOT NULL
+  UNION ALL SELECT 'job_runs', 'not_null', c, id, false FROM (
+      SELECT id, unnest(list_filter([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN state IS NULL THEN 'state' END,
+                                     CASE WHEN source IS NULL THEN 'source' END,
+                                     CASE WHEN executor IS NULL THEN 'executor' END,
+                                     CASE WHEN start_time IS NULL THEN 'start_time' END], lambda x: x IS NOT NULL)) AS c
+      FROM job_runs)
+  UNION ALL SELECT 'job_runs', 'length', 'state', id, false FROM job_runs WHERE length(state) > 15
+  UNION ALL SELECT 'job_runs', 'length', 'source', id, false FROM job_runs WHERE length(source) > 15
+  UNION ALL SELECT 'job_runs', 'length', 'executor', id, false FROM job_runs WHERE length(executor) > 100
+  UNION ALL SELECT 'job_runs', 'domain', 'status', id, false FROM job_runs WHERE status IS NOT NULL
+    AND status NOT IN ('running', 'completed', 'failed', 'completed_with_errors')
+  UNION ALL SELECT 'job_logs', 'primary_key', 'id', CAST(id AS VARCHAR), true FROM job_logs WHERE id IS NOT NULL
+  UNION ALL SELECT 'job_logs', 'not_null', c, CAST(id AS VARCHAR), false FROM (
+      SELECT id, unnest(list_filter([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN level IS NULL THEN 'level' END,
+                                     CASE WHEN message IS NULL THEN 'message' END], lambda x: x IS NOT NULL)) AS c
+      FROM job_logs)
+  UNION ALL SELECT 'job_logs', 'length', 'level', CAST(id AS VARCHAR), false FROM job_logs WHERE length(level) > 10
+)
+SELECT table_name, rule, columns, value, count(*) AS n FROM e GROUP BY ALL HAVING NOT bool_or(is_key) OR count(*) > 1
+UNION ALL
+SELECT 'transcripts', 'foreign_key', 'video_id', video_id, count(*) FROM transcripts
+WHERE video_id IS NOT NULL AND video_id NOT IN (SELECT id FROM videos WHERE id IS NOT NULL) GROUP BY video_id
+UNION ALL
+SELECT 'job_logs', 'foreign_key', 'run_id', run_id, count(*) FROM job_logs
+WHERE run_id IS NOT NULL AND run_id NOT IN (SELECT id FROM job_runs WHERE id IS NOT NULL) GROUP BY run_id
+"""
