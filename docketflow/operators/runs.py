@@ -80,7 +80,8 @@ def run_counters(runs: DataFrame, events: DataFrame) -> DataFrame:
 def fatal_errors(logs: DataFrame) -> DataFrame:
     """Per run, the earliest crash message (created_at, then id), without its prefix."""
     crashes = logs.filter(F.col("message").startswith(CRASH_PREFIX) & F.col("run_id").isNotNull())
-    first = crashes.groupBy("run_id").agg(F.min_by("message", F.struct("created_at", "id")).alias("message"))
+    order = F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("id"))
+    first = crashes.groupBy("run_id").agg(F.min_by("message", order).alias("message"))
     return first.select(
         F.col("run_id").alias("id"), F.substring(F.col("message"), len(CRASH_PREFIX) + 1, 1 << 30).alias("fatal")
     )
