@@ -199,6 +199,18 @@ def discover_counts(
     )
 
 
+def apply_changes(base: DataFrame, changed: DataFrame) -> DataFrame:
+    """The catalog with `changed` rows (matched on id) replacing their base rows.
+
+    Phases that touch few rows carry only those rows; the full catalog is rebuilt once,
+    with an anti-join whose small side adaptive execution broadcasts after measuring it.
+    """
+    cols = schemas.VIDEO_COLUMNS
+    return distinct_videos(base).join(changed.select("id"), "id", "left_anti").select(*cols).unionByName(
+        changed.select(*cols)
+    )
+
+
 def video_lookup(videos: DataFrame, ids: DataFrame) -> DataFrame:
     """Catalog rows whose id is requested; unknown ids give no row."""
     return distinct_videos(videos).join(ids.select("id").distinct(), "id", "left_semi")

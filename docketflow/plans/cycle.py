@@ -25,8 +25,9 @@ from docketflow.session import DEFAULT_AS_OF, prepare
 from docketflow.sources.tables import Tables, read_stored, write_stored
 
 PHASES = [
-    "runs_opened", "recovered", "discovered", "merged", "queue", "download_claimed", "download_rows", "downloaded",
-    "transcribe_claimed", "transcribe_rows", "transcribed", "transcripts", "job_runs", "job_logs",
+    "runs_opened", "recovered", "discovered", "merged", "queue", "download_routes", "download_claimed",
+    "download_rows", "downloaded", "transcribe_routes", "transcribe_claimed", "transcribe_rows", "transcribed",
+    "videos", "transcripts", "job_runs", "job_logs",
 ]
 
 
@@ -83,14 +84,24 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     opened = ph.table("runs_opened", lambda: U.run_open(lanes, as_of, executor))
     lane_runs = opened.select(F.col("id").alias("run_id"), "state", "source")
 
-    recovered = ph.table("recovered", lambda: L.stuck_recovery(t.videos, as_of, hours))
-    catalog0 = recovered.select(*schemas.VIDEO_COLUMNS)
+    # Each phase stores only the rows it changed; the full catalog is rebuilt once at the end.
+    reset = ph.table(
+        "recovered",
+        lambda: L.stuck_recovery(t.videos, as_of, hours).filter("was_reset").select(*schemas.VIDEO_COLUMNS),
+        stored="videos",
+    )
+    catalog0 = C.apply_changes(t.videos, reset)
 
     batch = ph.table("discovered", lambda: D.discovered_batch(t.archive_pages, t.listing_pages, days))
-    merged = ph.table("merged", lambda: C.merge_discovered(catalog0, batch, as_of).catalog, stored="videos")
+    merged_rows = ph.table(
+        "merged", lambda: C.merge_discovered(catalog0, batch, as_of).outcomes.select(*schemas.VIDEO_COLUMNS),
+        stored="videos",
+    )
+    catalog1 = C.apply_changes(catalog0, merged_rows)
 
-    queue = ph.table("queue", lambda: R.work_queue(merged))
-    routes, claimed = S.download_claims(queue, merged, as_of)
+    queue = ph.table("queue", lambda: R.work_queue(catalog1))
+    routes, claimed = S.download_claims(queue, catalog1, as_of)
+    routes = ph.table("download_routes", lambda: routes)
     claimed = ph.table("download_claimed", lambda: claimed, stored="videos")
     down_rows, after_down = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of)
     down_rows = ph.table("download_rows", lambda: down_rows)
@@ -99,12 +110,16 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
         "id", F.col("s3_key_after").alias("media_location")
     )
     t_routes, t_claimed = S.transcription_claims(ready, after_down, t.transcripts, as_of)
+    t_routes = ph.table("transcribe_routes", lambda: t_routes)
     t_claimed = ph.table("transcribe_claimed", lambda: t_claimed, stored="videos")
-    t_rows, final, next_transcripts = S.transcription_results(
+    t_rows, t_done, next_transcripts = S.transcription_results(
         t_routes, t_claimed, t.transcripts, t.provider_responses, as_of, list(providers)
     )
     t_rows = ph.table("transcribe_rows", lambda: t_rows)
-    final = ph.table("transcribed", lambda: final, stored="videos")
+    t_done = ph.table("transcribed", lambda: t_done, stored="videos")
+    final = ph.table(
+        "videos", lambda: C.apply_changes(catalog1, C.apply_changes(after_down, t_done)), stored="videos"
+    )
     transcripts_out = ph.table("transcripts", lambda: next_transcripts, stored="transcripts")
 
     # Counters: discovered rows per lane, processed or failed per queued video.
@@ -145,7 +160,7 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
         _log_rows(lane_runs, "run_id", "INFO",
                   F.concat(F.lit("Job started for: "), F.col("state"), F.lit("-"), F.col("source"))),
         _log_rows(
-            L.stuck_counts(recovered).filter(F.col("reset") > 0).join(lane_runs, ["state", "source"]),
+            L.stuck_counts(reset.withColumn("was_reset", F.lit(True))).join(lane_runs, ["state", "source"]),
             "run_id", "WARN", F.col("warning"),
         ),
         _log_rows(events, "run_id", "INFO",

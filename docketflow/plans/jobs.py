@@ -505,12 +505,13 @@ def download_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
 
     t = _tables(spark, base)
     out = fresh_dir(spark, "download-step")
-    queue = R.work_queue(t.videos)
+    queue = _write_parquet(R.work_queue(t.videos), f"{out}/queue")
     routes, claimed = S.download_claims(queue, t.videos, as_of)
     routes = _write_parquet(routes, f"{out}/routes")
     claimed = _persist_videos(spark, claimed, f"{out}/claimed")
-    rows, nxt = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of)
-    _persist_videos(spark, nxt, f"{out}/videos")
+    rows, changed = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of)
+    changed = _persist_videos(spark, changed, f"{out}/changed")
+    write_stored(C.apply_changes(t.videos, changed), f"{out}/videos", "videos")
     rows = _write_parquet(rows, f"{out}/outcomes")
     _error_logs(rows, F.col("outcome").isin("failed", "permanent_failure")).write.mode("overwrite").parquet(
         f"{out}/logs"
@@ -524,15 +525,16 @@ def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_
 
     t = _tables(spark, base)
     out = fresh_dir(spark, "transcription-step")
-    queue = R.work_queue(t.videos).join(
+    queue = _write_parquet(R.work_queue(t.videos).join(
         t.videos.dropDuplicates(["id"]).select("id", F.col("s3_key").alias("media_location")), "id"
-    )
+    ), f"{out}/queue")
     routes, claimed = S.transcription_claims(queue, t.videos, t.transcripts, as_of)
     routes = _write_parquet(routes, f"{out}/routes")
     claimed = _persist_videos(spark, claimed, f"{out}/claimed")
-    rows, nxt, transcripts = S.transcription_results(routes, claimed, t.transcripts, t.provider_responses, as_of,
-                                                     list(providers))
-    _persist_videos(spark, nxt, f"{out}/videos")
+    rows, changed, transcripts = S.transcription_results(routes, claimed, t.transcripts, t.provider_responses, as_of,
+                                                         list(providers))
+    changed = _persist_videos(spark, changed, f"{out}/changed")
+    write_stored(C.apply_changes(t.videos, changed), f"{out}/videos", "videos")
     write_stored(transcripts, f"{out}/transcripts", "transcripts")
     rows = _write_parquet(rows, f"{out}/outcomes")
     _error_logs(rows, F.col("decision") == "reply_failed").write.mode("overwrite").parquet(f"{out}/logs")
@@ -547,7 +549,7 @@ def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, provider
 
     videos = videos if videos is not None else t.videos
     transcripts = transcripts if transcripts is not None else t.transcripts
-    queue = queue if queue is not None else R.work_queue(videos)
+    queue = queue if queue is not None else _write_parquet(R.work_queue(videos), f"{out}/queue")
     routes, claimed = S.download_claims(queue, videos, as_of)
     routes = _write_parquet(routes, f"{out}/download_routes")
     claimed = _persist_videos(spark, claimed, f"{out}/download_claimed")
@@ -560,10 +562,13 @@ def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, provider
     t_routes, t_claimed = S.transcription_claims(ready, after_down, transcripts, as_of)
     t_routes = _write_parquet(t_routes, f"{out}/transcribe_routes")
     t_claimed = _persist_videos(spark, t_claimed, f"{out}/transcribe_claimed")
-    trans, final, next_transcripts = S.transcription_results(
+    trans, t_changed, next_transcripts = S.transcription_results(
         t_routes, t_claimed, transcripts, t.provider_responses, as_of, providers
     )
-    final = _persist_videos(spark, final, f"{out}/videos")
+    t_changed = _persist_videos(spark, t_changed, f"{out}/transcribed")
+    changed = C.apply_changes(after_down, t_changed)
+    write_stored(C.apply_changes(videos, changed), f"{out}/videos", "videos")
+    final = read_stored(spark, f"{out}/videos", "videos")
     write_stored(next_transcripts, f"{out}/transcripts", "transcripts")
     next_transcripts = read_stored(spark, f"{out}/transcripts", "transcripts")
     trans = _write_parquet(trans, f"{out}/transcribe_outcomes")

@@ -1,16 +1,15 @@
 """The download and transcription steps over a work queue, and the queue processing that chains them.
 
 Each step turns its decisions into status-change requests and folds them into the
-catalog with the lifecycle operator, so every change obeys the same guards. Claims
-are applied and written first; results (copies, provider replies) are folded onto
-the written claims, so a stop between the two leaves rows that stuck-row recovery
+queued catalog rows with the lifecycle operator, so every change obeys the same
+guards. Steps carry only the queued rows, never the whole catalog. Claims are
+applied and written first; results (copies, provider replies) are folded onto the
+written claims, so a stop between the two leaves rows that stuck-row recovery
 releases.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from docketflow.functions.errors import is_retryable
 from docketflow.operators import lifecycle as L
 from docketflow.operators import media as M
 from docketflow.operators import transcripts as X
+from docketflow.sources.tables import distinct_videos
 
 UPLOAD_CONTEXT = "Upload failed"
 TRANSCRIBE_CONTEXT = "Transcription Step"
@@ -62,21 +62,21 @@ def _after(catalog: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class StepResult:
-    """Per queued video outcome rows, the claimed catalog and the catalog after the step."""
-
-    outcomes: DataFrame
-    claimed: DataFrame
-    catalog: DataFrame
+def queued_rows(queue: DataFrame, videos: DataFrame) -> DataFrame:
+    """The catalog rows of the queued videos: the only rows a step can change."""
+    return distinct_videos(videos).join(queue.select("id").distinct(), "id", "left_semi")
 
 
 def download_claims(queue: DataFrame, videos: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
-    """Routes of the queue and the catalog with every 'claim' route set to downloading."""
-    routes = M.download_routing(queue, videos)
+    """Routes of the queue and its catalog rows with every 'claim' route set to downloading.
+
+    Only queued rows are returned; `catalog.apply_changes` puts them back into the catalog.
+    """
+    rows = queued_rows(queue, videos)
+    routes = M.download_routing(queue, rows)
     claims = routes.filter(F.col("route") == "claim")
     claim_reqs = _request(claims, 1, F.lit("downloading"), ["pending", "failed"], as_of)
-    claimed, _ = L.apply_requests(videos, claim_reqs)
+    claimed, _ = L.apply_requests(rows, claim_reqs)
     return routes, claimed
 
 
@@ -134,11 +134,12 @@ def download_results(routes: DataFrame, claimed: DataFrame, probes: DataFrame, o
 
 def transcription_claims(queue: DataFrame, videos: DataFrame, transcripts: DataFrame,
                          as_of: str) -> tuple[DataFrame, DataFrame]:
-    """Routes of the queue (id, media_location) and the catalog with 'transcribe' routes claimed."""
-    routes = X.transcribe_routing(queue, videos, transcripts)
+    """Routes of the queue (id, media_location) and its catalog rows with 'transcribe' routes claimed."""
+    rows = queued_rows(queue, videos)
+    routes = X.transcribe_routing(queue, rows, transcripts)
     to_claim = routes.filter(F.col("route") == "transcribe")
     claimed, _ = L.apply_requests(
-        videos, _request(to_claim, 1, F.lit("transcribing"), ["downloaded", "failed"], as_of)
+        rows, _request(to_claim, 1, F.lit("transcribing"), ["downloaded", "failed"], as_of)
     )
     return routes, claimed
 
