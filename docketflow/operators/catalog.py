@@ -213,7 +213,7 @@ def apply_changes(base: DataFrame, changed: DataFrame) -> DataFrame:
 
 def video_lookup(videos: DataFrame, ids: DataFrame) -> DataFrame:
     """Catalog rows whose id is requested; unknown ids give no row."""
-    return distinct_videos(videos).join(ids.select("id").distinct(), "id", "left_semi")
+    return distinct_videos(videos.join(ids.select("id").distinct(), "id", "left_semi"))
 
 
 def transcript_lookup(transcripts: DataFrame, video_ids: DataFrame) -> DataFrame:

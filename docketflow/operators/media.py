@@ -25,8 +25,7 @@ MEDIA_STATUSES = ["downloaded", "transcribing", "completed"]
 
 def download_routing(queue: DataFrame, videos: DataFrame, max_retries: int = 5) -> DataFrame:
     """Route queued ids: missing, claim (pending or failed with retries left), reuse (stored media), else skip."""
-    cat = distinct_videos(videos).select("id", F.col("state").alias("_state"), F.col("source").alias("_source"),
-                                         "status", "retry_count", "s3_key")
+    cat = distinct_videos(videos, "state", "status", "retry_count", "s3_key").withColumnRenamed("state", "_state")
     j = queue.select("id", "state", "source").join(cat, "id", "left")
     has_key = F.coalesce(F.col("s3_key") != "", F.lit(False))
     route = (
@@ -59,7 +58,7 @@ def source_url() -> Column:
 
 def source_preflight(claims: DataFrame, videos: DataFrame, probes: DataFrame) -> DataFrame:
     """Reachability of each claimed video's source from its latest probe; unreachable gives an error text."""
-    cat = distinct_videos(videos).select("id", "slug", "original_video_url", "video_page_url")
+    cat = distinct_videos(videos, "slug", "original_video_url", "video_page_url")
     rows = claims.select("id").join(cat, "id").withColumn("url", source_url())
     j = rows.join(latest_probes(probes).withColumn("_probed", F.lit(True)), "url", "left")
     reachable = F.when(F.col("_probed").isNotNull(), is_2xx(F.col("status_code")))
@@ -83,7 +82,10 @@ def object_key(state: Column, source: Column, slug: Column, hearing_date: Column
 
 
 def object_keys(videos: DataFrame) -> DataFrame:
-    cat = distinct_videos(videos).filter(F.col("hearing_date").isNotNull() & F.col("slug").isNotNull())
+    cat = distinct_videos(
+        videos.filter(F.col("hearing_date").isNotNull() & F.col("slug").isNotNull()),
+        "state", "source", "slug", "hearing_date",
+    )
     return cat.select("id", object_key(F.col("state"), F.col("source"), F.col("slug"), F.col("hearing_date")).alias("key"))
 
 
@@ -122,7 +124,7 @@ def latest_transfer(outcomes: DataFrame) -> DataFrame:
 
 def missing_media(videos: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Videos that claim stored media whose object is missing: no_key, signed_url or not_stored."""
-    cat = distinct_videos(videos).filter(F.col("status").isin(MEDIA_STATUSES))
+    cat = distinct_videos(videos.filter(F.col("status").isin(MEDIA_STATUSES)), "state", "source", "status", "s3_key")
     stored = stored_keys(outcomes).withColumnRenamed("key", "s3_key").withColumn("_stored", F.lit(True))
     j = cat.join(stored, "s3_key", "left")
     reason = (
@@ -136,7 +138,10 @@ def missing_media(videos: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def object_key_audit(videos: DataFrame) -> DataFrame:
-    cat = distinct_videos(videos).filter(F.col("s3_key").isNotNull() & (F.col("s3_key") != ""))
+    cat = distinct_videos(
+        videos.filter(F.col("s3_key").isNotNull() & (F.col("s3_key") != "")),
+        "state", "source", "slug", "hearing_date", "s3_key",
+    )
     expected = F.when(
         F.col("hearing_date").isNotNull() & F.col("slug").isNotNull(),
         object_key(F.col("state"), F.col("source"), F.col("slug"), F.col("hearing_date")),
@@ -172,7 +177,7 @@ def storage_usage(outcomes: DataFrame) -> DataFrame:
 
 
 def transfer_failure_rate(outcomes: DataFrame, videos: DataFrame) -> DataFrame:
-    lanes = distinct_videos(videos).select(F.col("id").alias("video_id"), "state", "source")
+    lanes = distinct_videos(videos, "state", "source").withColumnRenamed("id", "video_id")
     v = transfer_validate(outcomes).join(lanes, "video_id")
     counts = [F.count_if(F.col("verdict") == k).cast("long").alias(k)
               for k in ["valid", "no_data", "bad_exit", "too_small", "upload_failed"]]

@@ -29,14 +29,15 @@ def eligible(max_retries: int = schemas.DEFAULT_MAX_RETRIES):
 def work_queue(videos: DataFrame, limit: int = schemas.DEFAULT_QUEUE_LIMIT,
                max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> DataFrame:
     """Per lane, the `limit` oldest eligible hearings (NULL dates last, then id)."""
-    rows = distinct_videos(videos).filter(eligible(max_retries))
+    rows = distinct_videos(videos.filter(eligible(max_retries)), "state", "source", "status", "retry_count",
+                           "hearing_date")
     ranked = top_per_group(rows, LANE, [F.asc_nulls_last("hearing_date"), F.asc("id")], limit)
     return ranked.select("state", "source", "rank", "id", "status", "retry_count", "hearing_date")
 
 
 def lane_backlog(videos: DataFrame, max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> DataFrame:
     """Per lane: eligible, in-flight, completed, pending, permanent, abandoned and unknown-status counts."""
-    v = distinct_videos(videos)
+    v = distinct_videos(videos, "state", "source", "status", "retry_count", "hearing_date")
     st = F.col("status")
     return v.groupBy(*LANE).agg(
         F.count_if(eligible(max_retries)).alias("eligible"),
@@ -54,8 +55,9 @@ def lane_backlog(videos: DataFrame, max_retries: int = schemas.DEFAULT_MAX_RETRI
 
 def abandoned_videos(videos: DataFrame, max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> DataFrame:
     """Failed videos with retries used up, per lane newest hearing first (NULL dates first), ranked."""
-    rows = distinct_videos(videos).filter(
-        (F.col("status") == "failed") & F.coalesce(F.col("retry_count") >= max_retries, F.lit(False))
+    rows = distinct_videos(
+        videos.filter((F.col("status") == "failed") & F.coalesce(F.col("retry_count") >= max_retries, F.lit(False))),
+        "state", "source", "title", "slug", "retry_count", "last_error", "hearing_date",
     )
     ranked = ordered_position(rows, LANE, [F.desc_nulls_first("hearing_date"), F.asc("id")])
     return ranked.select("state", "source", "rank", "id", "title", "slug", "retry_count", "last_error", "hearing_date")
@@ -78,7 +80,7 @@ def abandoned_report(abandoned: DataFrame) -> DataFrame:
 
 
 def lane_status_counts(videos: DataFrame) -> DataFrame:
-    v = distinct_videos(videos)
+    v = distinct_videos(videos, "state", "source", "status", "s3_key", "retry_count", "updated_at")
     has_key = F.coalesce(F.col("s3_key") != "", F.lit(False))
     return v.groupBy("state", "source", "status").agg(
         F.count(F.lit(1)).alias("videos"),
@@ -89,15 +91,17 @@ def lane_status_counts(videos: DataFrame) -> DataFrame:
 
 
 def retry_histogram(videos: DataFrame) -> DataFrame:
-    return distinct_videos(videos).groupBy("state", "source", "status", "retry_count").agg(
+    return distinct_videos(videos, "state", "source", "status", "retry_count").groupBy(
+        "state", "source", "status", "retry_count").agg(
         F.count(F.lit(1)).alias("videos")
     )
 
 
 def top_error_messages(videos: DataFrame, k: int = 10) -> DataFrame:
     """Per lane, the k most common first lines of last errors of failed videos."""
-    rows = distinct_videos(videos).filter(
-        F.col("status").isin("failed", "permanent_failure") & F.col("last_error").isNotNull()
+    rows = distinct_videos(
+        videos.filter(F.col("status").isin("failed", "permanent_failure") & F.col("last_error").isNotNull()),
+        "state", "source", "last_error",
     )
     counted = rows.groupBy(*LANE, js_trim(first_line(F.col("last_error"))).alias("message")).agg(
         F.count(F.lit(1)).alias("videos")
@@ -108,7 +112,8 @@ def top_error_messages(videos: DataFrame, k: int = 10) -> DataFrame:
 
 def daily_ingest_volume(videos: DataFrame) -> DataFrame:
     """Per lane and UTC creation day: rows added, completed, and the lower median lag in whole days."""
-    v = distinct_videos(videos).filter(F.col("created_at").isNotNull())
+    v = distinct_videos(videos.filter(F.col("created_at").isNotNull()), "state", "source", "created_at",
+                        "hearing_date", "status")
     lag_days = F.floor(
         (F.unix_micros(F.col("created_at")) - F.unix_micros(F.col("hearing_date"))) / F.lit(86_400_000_000)
     )
@@ -121,7 +126,7 @@ def daily_ingest_volume(videos: DataFrame) -> DataFrame:
 
 
 def hearings_per_month(videos: DataFrame) -> DataFrame:
-    v = distinct_videos(videos).filter(F.col("hearing_date").isNotNull())
+    v = distinct_videos(videos.filter(F.col("hearing_date").isNotNull()), "state", "source", "hearing_date", "status")
     st = F.col("status")
     return v.groupBy("state", "source", F.trunc(F.to_date("hearing_date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("hearings"),
@@ -135,7 +140,7 @@ def hearings_per_month(videos: DataFrame) -> DataFrame:
 
 def failure_breakdown(failures: DataFrame, videos: DataFrame) -> DataFrame:
     """Per lane, context and retry class: error rows, distinct videos hit, first and last time."""
-    lanes = distinct_videos(videos).select(F.col("id").alias("video_id"), "state", "source")
+    lanes = distinct_videos(videos, "state", "source").withColumnRenamed("id", "video_id")
     f = failure_classify(failures).join(lanes, "video_id", "left")
     return f.groupBy("state", "source", "context", "retryable").agg(
         F.count(F.lit(1)).alias("events"),

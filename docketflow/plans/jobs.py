@@ -20,7 +20,7 @@ from docketflow.operators import runs as U
 from docketflow.operators import transcripts as X
 from docketflow.session import DEFAULT_AS_OF, fresh_dir, prepare
 from docketflow.sources import pages as P
-from docketflow.sources.tables import Tables, read_stored, write_stored
+from docketflow.sources.tables import Tables, distinct_videos, read_stored, write_stored
 
 
 def _tables(spark: SparkSession, base: str) -> Tables:
@@ -399,7 +399,7 @@ def transcript_extract_job(spark: SparkSession, base: str) -> DataFrame:
 def transcribe_routing_job(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     queue = R.work_queue(t.videos).join(
-        t.videos.dropDuplicates(["id"]).select("id", F.col("s3_key").alias("media_location")), "id"
+        distinct_videos(t.videos, "s3_key").withColumnRenamed("s3_key", "media_location"), "id"
     )
     return X.transcribe_routing(queue, t.videos, t.transcripts)
 
@@ -526,7 +526,7 @@ def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_
     t = _tables(spark, base)
     out = fresh_dir(spark, "transcription-step")
     queue = _write_parquet(R.work_queue(t.videos).join(
-        t.videos.dropDuplicates(["id"]).select("id", F.col("s3_key").alias("media_location")), "id"
+        distinct_videos(t.videos, "s3_key").withColumnRenamed("s3_key", "media_location"), "id"
     ), f"{out}/queue")
     routes, claimed = S.transcription_claims(queue, t.videos, t.transcripts, as_of)
     routes = _write_parquet(routes, f"{out}/routes")

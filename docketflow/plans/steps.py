@@ -64,7 +64,7 @@ def _after(catalog: DataFrame) -> DataFrame:
 
 def queued_rows(queue: DataFrame, videos: DataFrame) -> DataFrame:
     """The catalog rows of the queued videos: the only rows a step can change."""
-    return distinct_videos(videos).join(queue.select("id").distinct(), "id", "left_semi")
+    return distinct_videos(videos.join(queue.select("id").distinct(), "id", "left_semi"))
 
 
 def download_claims(queue: DataFrame, videos: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:

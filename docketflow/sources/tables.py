@@ -65,9 +65,17 @@ def write_stored(df: DataFrame, path: str, name: str, mode: str = "overwrite") -
     out.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
-def distinct_videos(videos: DataFrame) -> DataFrame:
-    """The catalog with exact copies counted once (copies share their id)."""
-    return videos.dropDuplicates(["id"])
+def distinct_videos(videos: DataFrame, *columns: str) -> DataFrame:
+    """The catalog with exact copies counted once.
+
+    With `columns`, only `id` and those columns are kept before the copies are
+    removed, so the hash aggregation shuffles narrow rows; copies are whole-row
+    equal, so this is the same as removing them first. Filters on row values may be
+    applied before this, for the same reason.
+    """
+    if columns:
+        return videos.select(*dict.fromkeys(["id", *columns])).distinct()
+    return videos.distinct()
 
 
 class Tables:
