@@ -22,7 +22,7 @@ from docketflow.operators import reports as R
 from docketflow.operators import runs as U
 from docketflow.plans import steps as S
 from docketflow.session import DEFAULT_AS_OF, prepare
-from docketflow.sources.tables import Tables, read_stored, write_stored
+from docketflow.sources.tables import Tables, read_rows, read_stored, write_rows, write_stored
 
 PHASES = [
     "runs_opened", "recovered", "discovered", "merged", "queue", "download_routes", "download_claimed",
@@ -45,16 +45,25 @@ class _Phases:
     def done(self, name: str) -> bool:
         return bool(self._fs.exists(self._path(f"{self.out}/{name}/_SUCCESS")))
 
-    def table(self, name: str, compute: Callable[[], DataFrame], stored: str | None = None) -> DataFrame:
-        """The phase's output: read back when complete, else computed, written and read back."""
+    def table(self, name: str, compute: Callable[[], DataFrame], stored: str | None = None,
+              final: bool = False) -> DataFrame:
+        """The phase's output: read back when complete, else computed, written and read back.
+
+        Final tables are written lane-partitioned; intermediate rows as plain Parquet.
+        """
         path = f"{self.out}/{name}"
         if not self.done(name):
             df = compute()
-            if stored:
+            if stored and final:
                 write_stored(df, path, stored)
+            elif stored:
+                write_rows(df, path, stored)
             else:
                 df.write.mode("overwrite").parquet(path)
-        result = read_stored(self.spark, path, stored) if stored else self.spark.read.parquet(path)
+        if stored:
+            result = read_stored(self.spark, path, stored) if final else read_rows(self.spark, path, stored)
+        else:
+            result = self.spark.read.parquet(path)
         if self.until == name:
             raise StopCycle(name)
         return result
@@ -118,9 +127,9 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     t_rows = ph.table("transcribe_rows", lambda: t_rows)
     t_done = ph.table("transcribed", lambda: t_done, stored="videos")
     final = ph.table(
-        "videos", lambda: C.apply_changes(catalog1, C.apply_changes(after_down, t_done)), stored="videos"
+        "videos", lambda: C.apply_changes(catalog1, C.apply_changes(after_down, t_done)), stored="videos", final=True
     )
-    transcripts_out = ph.table("transcripts", lambda: next_transcripts, stored="transcripts")
+    transcripts_out = ph.table("transcripts", lambda: next_transcripts, stored="transcripts", final=True)
 
     # Counters: discovered rows per lane, processed or failed per queued video.
     failed_video = down_rows.select("id", "state", "source", "outcome", "last_error_after").join(
@@ -183,7 +192,7 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
         closed, crash_logs = U.run_finalize(opened, counter_events, new_logs.withColumn("id", F.lit(0).cast("long")), as_of)
         return t.job_runs.unionByName(closed)
 
-    runs_out = ph.table("job_runs", close_runs, stored="job_runs")
+    runs_out = ph.table("job_runs", close_runs, stored="job_runs", final=True)
 
     def append_logs() -> DataFrame:
         _, crash_logs = U.run_finalize(opened, counter_events, new_logs.withColumn("id", F.lit(0).cast("long")), as_of)
@@ -192,7 +201,7 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
         fresh = fresh.withColumn("id", start + 1 + F.monotonically_increasing_id())
         return t.job_logs.unionByName(fresh.select(*schemas.JOB_LOG_COLUMNS))
 
-    logs_out = ph.table("job_logs", append_logs, stored="job_logs")
+    logs_out = ph.table("job_logs", append_logs, stored="job_logs", final=True)
     return {"videos": final, "transcripts": transcripts_out, "job_runs": runs_out, "job_logs": logs_out}
 
 

@@ -20,7 +20,7 @@ from docketflow.operators import runs as U
 from docketflow.operators import transcripts as X
 from docketflow.session import DEFAULT_AS_OF, fresh_dir, prepare
 from docketflow.sources import pages as P
-from docketflow.sources.tables import Tables, distinct_videos, read_stored, write_stored
+from docketflow.sources.tables import Tables, distinct_videos, read_rows, read_stored, write_rows, write_stored
 
 
 def _tables(spark: SparkSession, base: str) -> Tables:
@@ -490,8 +490,9 @@ def run_error_logs_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 # ---- queue steps -------------------------------------------------------------------------------------
 
 def _persist_videos(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    write_stored(df, path, "videos")
-    return read_stored(spark, path, "videos")
+    """Write intermediate catalog rows (claims, changed rows) once and read them back."""
+    write_rows(df, path, "videos")
+    return read_rows(spark, path, "videos")
 
 
 def _error_logs(rows: DataFrame, failed: Column) -> DataFrame:

@@ -31,6 +31,17 @@ def _lane_schema(name: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def write_rows(df: DataFrame, path: str, name: str) -> None:
+    """Write rows of a stored table's schema as plain Parquet (for intermediate, small outputs)."""
+    schema = schemas.TABLES[name]
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("overwrite").parquet(path)
+
+
+def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read rows written by `write_rows` with their declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table written by `write_stored` with its declared schema and column order.
 
