@@ -70,6 +70,7 @@ def listing(spark, pages):
 
 
 def test_page_loop(spark):
+    # Made-up pages for the test, including an HTML error body and a truncated JSON body.
     ok = listing_body([rec(1, "2025-03-06T00:00:00Z")])
     pages = listing(spark, [(1, 200, ok), (2, 500, None), (3, 200, ok), (4, 200, "<html>"), (5, 200, '{"record":'),
                             (6, 200, ok)])

@@ -95,6 +95,7 @@ def test_two_claims_first_wins_and_limit(spark):
 
 
 def test_failure_apply_retry_then_abandoned(spark):
+    # Made-up processing errors for the test.
     v = _video(spark, [dict(id="a", status="downloading", retry_count=4), dict(id="b", status="completed", retry_count=0),
                        dict(id="c", status="pending", retry_count=0)])
     failures = spark.createDataFrame([

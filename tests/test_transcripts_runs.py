@@ -19,6 +19,7 @@ def replies(spark, rows):
 
 
 def test_transcript_extract(spark):
+    # Made-up provider replies for the test, including malformed ones.
     good = json.dumps({"results": {"channels": [{"detected_language": "fr", "alternatives": [{"transcript": "Bonjour."}]}]}})
     numeric = json.dumps({"results": {"channels": [{"detected_language": 7, "alternatives": [{"transcript": 5}]}]}})
     rows = [("a", "voxline", good, 200, None, T0), ("b", "voxline", '{"results": {"channels": []}}', None, None, T0),
