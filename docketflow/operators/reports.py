@@ -79,6 +79,27 @@ def abandoned_report(abandoned: DataFrame) -> DataFrame:
     )
 
 
+def queue_age(videos: DataFrame, as_of: str, max_retries: int = schemas.DEFAULT_MAX_RETRIES,
+              hours: int = schemas.DEFAULT_STUCK_HOURS) -> DataFrame:
+    """Per lane, how long queued work has waited: eligible rows, oldest hearing and update, idle hours.
+
+    `stale_in_flight` counts eligible rows in downloading or transcribing idle longer than
+    `hours`, the rows the next stuck-row recovery will release.
+    """
+    rows = distinct_videos(videos.filter(eligible(max_retries)), "state", "source", "status", "hearing_date",
+                           "updated_at")
+    as_of_ts = F.lit(as_of).cast("timestamp")
+    idle_micros = F.unix_micros(as_of_ts) - F.unix_micros(F.col("updated_at"))
+    stale = F.col("status").isin("downloading", "transcribing") & (idle_micros > F.lit(hours * 3_600_000_000))
+    return rows.groupBy(*LANE).agg(
+        F.count(F.lit(1)).alias("eligible"),
+        F.min("hearing_date").alias("oldest_hearing"),
+        F.min("updated_at").alias("oldest_update"),
+        F.floor(F.max(idle_micros) / F.lit(3_600_000_000)).cast("long").alias("max_idle_hours"),
+        F.count_if(F.coalesce(stale, F.lit(False))).cast("long").alias("stale_in_flight"),
+    )
+
+
 def lane_status_counts(videos: DataFrame) -> DataFrame:
     v = distinct_videos(videos, "state", "source", "status", "s3_key", "retry_count", "updated_at")
     has_key = F.coalesce(F.col("s3_key") != "", F.lit(False))
@@ -217,3 +238,15 @@ SELECT state, source, CAST(date_trunc('month', CAST(hearing_date AS DATE)) AS DA
        count(*) FILTER (WHERE NOT coalesce(status IN ('completed', 'failed', 'permanent_failure'), false)) AS open
 FROM (SELECT DISTINCT * FROM videos) WHERE hearing_date IS NOT NULL GROUP BY ALL
 """
+
+QUEUE_AGE_SQL = """
+SELECT state, source, count(*) AS eligible, min(hearing_date) AS oldest_hearing, min(updated_at) AS oldest_update,
+       CAST(floor(max(epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(updated_at)) / 3600000000) AS BIGINT)
+         AS max_idle_hours,
+       count(*) FILTER (WHERE status IN ('downloading', 'transcribing')
+                        AND epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(updated_at) > 36000000000)
+         AS stale_in_flight
+FROM (SELECT DISTINCT id, state, source, status, hearing_date, updated_at FROM videos
+      WHERE NOT coalesce(status IN ('completed', 'permanent_failure'), false) AND retry_count < 5)
+GROUP BY state, source
+"""

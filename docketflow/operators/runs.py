@@ -6,7 +6,7 @@ counter events as absolute values, so replays and late events never double count
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow import schemas
@@ -183,6 +183,29 @@ def health_report(summary: DataFrame) -> DataFrame:
     ).orderBy(F.desc("run_date"), "state", "source")
 
 
+def lane_health_trend(runs: DataFrame, as_of: str, weeks: int = 8) -> DataFrame:
+    """Per lane and week (Monday start) of the last `weeks` weeks: runs, ok and failed items, success
+    percentage, and its change from the lane's previous reported week.
+
+    The window orders one lane's weekly rows, at most `weeks` of them.
+    """
+    start = F.date_trunc("week", _ntz(as_of)) - F.make_dt_interval(days=F.lit(7 * (weeks - 1)))
+    recent = runs.filter(F.col("start_time") >= start)
+    ok = F.coalesce(F.col("items_processed"), F.lit(0)).cast("long")
+    bad = F.coalesce(F.col("items_failed"), F.lit(0)).cast("long")
+    weekly = recent.groupBy("state", "source", F.to_date(F.date_trunc("week", "start_time")).alias("week")).agg(
+        F.count(F.lit(1)).alias("runs"), F.sum(ok).alias("ok"), F.sum(bad).alias("failed")
+    )
+    pct = F.when(
+        (F.col("ok") + F.col("failed")) > 0,
+        F.round(F.col("ok").cast("decimal(38,10)") * 100 / (F.col("ok") + F.col("failed")).cast("decimal(38,10)"), 1),
+    ).cast("decimal(4,1)")
+    w = Window.partitionBy("state", "source").orderBy("week")
+    return weekly.withColumn("success_pct", pct).withColumn(
+        "change_pct", (F.col("success_pct") - F.lag("success_pct").over(w)).cast("decimal(5,1)")
+    ).select("state", "source", "week", "runs", "ok", "failed", "success_pct", "change_pct")
+
+
 def stale_runs(runs: DataFrame, logs: DataFrame, as_of: str, hours: int = 10) -> DataFrame:
     """Runs still open (running or NULL status, no end) that started more than `hours` before as_of."""
     limit = _ntz(as_of) - F.make_dt_interval(hours=F.lit(hours))
@@ -342,3 +365,18 @@ SELECT run_id, CAST(rank AS INT) AS rank, id, created_at, first_line FROM (
          id, created_at, regexp_extract(message, '^([^\\r\\n]*)', 1) AS first_line
   FROM job_logs WHERE run_id IS NOT NULL AND level = 'ERROR') WHERE rank <= 5
 """
+
+LANE_HEALTH_TREND_SQL = """
+WITH w AS (
+  SELECT state, source, CAST(date_trunc('week', start_time) AS DATE) AS week, count(*) AS runs,
+         CAST(sum(coalesce(items_processed, 0)) AS BIGINT) AS ok, CAST(sum(coalesce(items_failed, 0)) AS BIGINT) AS failed
+  FROM job_runs
+  WHERE start_time >= date_trunc('week', TIMESTAMP '2027-01-01 00:00:00') - INTERVAL 49 DAY
+  GROUP BY ALL),
+p AS (
+  SELECT *, CAST(CASE WHEN ok + failed > 0 THEN round(CAST(ok AS DECIMAL(38, 10)) * 100 / (ok + failed), 1) END
+                 AS DECIMAL(4, 1)) AS success_pct FROM w)
+SELECT state, source, week, runs, ok, failed, success_pct,
+       CAST(success_pct - lag(success_pct) OVER (PARTITION BY state, source ORDER BY week) AS DECIMAL(5, 1)) AS change_pct
+FROM p
+"""

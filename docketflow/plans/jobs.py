@@ -306,6 +306,14 @@ def abandoned_report_job(spark: SparkSession, base: str, lane: tuple[str, str] |
     return R.abandoned_report(R.abandoned_videos(videos))
 
 
+def queue_age_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return R.queue_age(_tables(spark, base).videos, as_of)
+
+
+def lane_health_trend_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, weeks: int = 8) -> DataFrame:
+    return U.lane_health_trend(_tables(spark, base).job_runs, as_of, weeks)
+
+
 def lane_status_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return R.lane_status_counts(_tables(spark, base).videos)
 
