@@ -13,10 +13,10 @@ MONTHS = [
     "july", "august", "september", "october", "november", "december",
 ]
 
-# A month name starting on the first line at a word start, optional trailing letters,
-# whitespace, a one- or two-digit day, a comma, whitespace and a four-digit year.
+# A month name at a word start, optional trailing letters, whitespace, a one- or two-digit
+# day, a comma, whitespace and a four-digit year; matched within the first line only.
 _HEARING_DATE = (
-    r"(?i)^[^\n]*?(?<![A-Za-z0-9_])(" + "|".join(MONTHS) + r")[a-z]*"
+    r"(?i)(?<![A-Za-z0-9_])(" + "|".join(MONTHS) + r")[a-z]*"
     + JS_SPACE + r"+([0-9]{1,2})," + JS_SPACE + r"+([0-9]{4})"
 )
 
@@ -27,9 +27,10 @@ def hearing_date(text: Column) -> Column:
     The month is looked up ignoring case. The date is January 1 of the year plus
     (month - 1) months plus (day - 1) days, so day overflow rolls forward.
     """
-    month_name = F.lower(F.regexp_extract(text, _HEARING_DATE, 1))
-    day = F.regexp_extract(text, _HEARING_DATE, 2)
-    year = F.regexp_extract(text, _HEARING_DATE, 3)
+    line = F.regexp_extract(text, r"^([^\n]*)", 1)
+    month_name = F.lower(F.regexp_extract(line, _HEARING_DATE, 1))
+    day = F.regexp_extract(line, _HEARING_DATE, 2)
+    year = F.regexp_extract(line, _HEARING_DATE, 3)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name)
     start = F.make_date(year.try_cast("int"), F.lit(1), F.lit(1))
     shifted = F.date_add(F.add_months(start, (month - 1).cast("int")), day.try_cast("int") - 1)

@@ -45,6 +45,8 @@ def test_slug(spark, title, expected):
         ("Hearing\nMarch 5, 2025", None),
         ("Marchy 7, 2024 and April 1, 2020", dt.date(2024, 3, 7)),
         ("xMarch 5, 2025", None),
+        ("March\n5, 2025", None),
+        ("On March 5, 2025\nand April 1, 2020", dt.date(2025, 3, 5)),
         ("", None),
         (None, None),
     ],
