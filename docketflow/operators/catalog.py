@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docketflow import schemas
 from docketflow.functions.ids import stable_id
+from docketflow.session import work_root
 from docketflow.sources.tables import distinct_videos
 
 NATURAL_KEY = ["state", "source", "external_id"]
@@ -73,7 +74,6 @@ class MergeResult:
     catalog: DataFrame
     rejects: DataFrame
     outcomes: DataFrame
-    full: DataFrame | None = None
 
 
 def merge_discovered(videos: DataFrame, batch: DataFrame, as_of: str) -> MergeResult:
@@ -88,11 +88,22 @@ def merge_discovered(videos: DataFrame, batch: DataFrame, as_of: str) -> MergeRe
 
 
 def merge_keys(videos: DataFrame, keys: DataFrame, as_of: str) -> MergeResult:
-    """The merge of `merge_discovered`, from key summaries rather than discovered rows."""
-    as_of_ts = F.lit(as_of).cast("timestamp")
-    catalog = distinct_videos(videos)
+    """The merge of `merge_discovered`, from key summaries rather than discovered rows.
 
-    own = catalog.groupBy(*NATURAL_KEY).agg(
+    Only catalog rows that share a natural key or a candidate slug with the batch are
+    aggregated (semi-joins, broadcast when the batch is small); the changed rows then
+    replace their base rows through one anti-join, so a small batch never reshuffles
+    the whole catalog by key or slug.
+    """
+    as_of_ts = F.lit(as_of).cast("timestamp")
+    work_root(keys.sparkSession)
+    # The key summaries and the catalog rows they touch are small and read several times:
+    # checkpointing them cuts the lineage so the batch and the catalog are not recomputed.
+    keys = keys.checkpoint()
+    matched = distinct_videos(videos.join(keys.select(*NATURAL_KEY).distinct(), NATURAL_KEY, "left_semi")).checkpoint()
+    candidates = distinct_videos(videos.join(keys.select("slug").distinct(), "slug", "left_semi"), "slug").checkpoint()
+
+    own = matched.groupBy(*NATURAL_KEY).agg(
         F.min("id").alias("own_id"),
         F.max("id").alias("own_id_max"),
         F.min("slug").alias("own_slug"),
@@ -100,13 +111,13 @@ def merge_keys(videos: DataFrame, keys: DataFrame, as_of: str) -> MergeResult:
     )
     k = keys.join(own, NATURAL_KEY, "left")
     exempt = F.coalesce((F.col("slug") == F.col("own_slug")) | (F.col("slug") == F.col("own_slug_max")), F.lit(False))
-    k = k.join(_slug_holders(catalog), "slug", "left")
+    k = k.join(_slug_holders(candidates), "slug", "left")
 
     def not_own(h: Column) -> Column:
         return h.isNotNull() & ~F.coalesce((h == F.col("own_id")) | (h == F.col("own_id_max")), F.lit(False))
 
     owner = F.when(not_own(F.col("holder1")), F.col("holder1")).when(not_own(F.col("holder2")), F.col("holder2"))
-    k = k.withColumn("owner_id", F.when(~exempt, owner)).withColumn("exempt", exempt)
+    k = k.withColumn("owner_id", F.when(~exempt, owner)).withColumn("exempt", exempt).checkpoint()
 
     # Among keys not owned elsewhere, the earliest first arrival keeps a contested slug.
     contenders = k.filter(F.col("owner_id").isNull())
@@ -116,48 +127,49 @@ def merge_keys(videos: DataFrame, keys: DataFrame, as_of: str) -> MergeResult:
         F.when(F.col("owner_id").isNotNull(), F.lit("owned"))
         .when(~F.col("exempt") & (F.col("first_arrival") != F.col("winning_arrival")), F.lit("earlier_arrival"))
     )
-    k = k.withColumn("reason", reason)
+    k = k.withColumn("reason", reason).checkpoint()
 
     rejects = k.filter(F.col("reason").isNotNull()).select(
         *NATURAL_KEY, "slug", "reason", F.when(F.col("reason") == "owned", F.col("owner_id")).alias("owner_id")
     )
     accepted = k.filter(F.col("reason").isNull()).select(
         *NATURAL_KEY, *[F.col(c).alias(f"new_{c}") for c in UPDATABLE], F.col("hearing_date").alias("new_hearing_date"),
-        F.lit(True).alias("in_batch"),
     )
 
-    merged = catalog.join(accepted, NATURAL_KEY, "full_outer")
-    known = F.col("id").isNotNull()
-    matched = known & F.coalesce(F.col("in_batch"), F.lit(False))
+    updated = matched.join(accepted, NATURAL_KEY).select(
+        *[
+            F.col(f"new_{c}").alias(c) if c in UPDATABLE
+            else as_of_ts.alias(c) if c == "updated_at"
+            else F.col(c)
+            for c in schemas.VIDEO_COLUMNS
+        ],
+        F.lit("updated").alias("merge"),
+        *[F.col(c).alias(f"old_{c}") for c in UPDATABLE],
+    )
     new_id = stable_id("video", F.col("state"), F.col("source"), F.col("external_id"))
-    cols = {
-        "id": F.when(known, F.col("id")).otherwise(new_id),
-        "state": F.col("state"),
-        "source": F.col("source"),
-        "external_id": F.col("external_id"),
-        "hearing_date": F.when(known, F.col("hearing_date")).otherwise(F.col("new_hearing_date")),
-        "s3_key": F.col("s3_key"),
-        "status": F.when(known, F.col("status")).otherwise(F.lit("pending")),
-        "retry_count": F.when(known, F.col("retry_count")).otherwise(F.lit(0)),
-        "last_error": F.col("last_error"),
-        "created_at": F.when(known, F.col("created_at")).otherwise(as_of_ts),
-        "updated_at": F.when(matched | ~known, as_of_ts).otherwise(F.col("updated_at")),
+    fresh = {
+        "id": new_id, "hearing_date": F.col("new_hearing_date"), "s3_key": F.lit(None).cast("string"),
+        "status": F.lit("pending"), "retry_count": F.lit(0), "last_error": F.lit(None).cast("string"),
+        "created_at": as_of_ts, "updated_at": as_of_ts,
     }
-    for c in UPDATABLE:
-        cols[c] = F.when(known & ~matched, F.col(c)).otherwise(F.col(f"new_{c}"))
-    outcome_cols = {
-        "merge": F.when(~known, F.lit("inserted")).when(matched, F.lit("updated")),
-        **{f"old_{c}": F.when(known, F.col(c)) for c in UPDATABLE},
-    }
-    full = merged.select(*[cols[c].alias(c) for c in schemas.VIDEO_COLUMNS], *[v.alias(n) for n, v in outcome_cols.items()])
-    next_catalog = full.select(*schemas.VIDEO_COLUMNS)
-    outcomes = full.filter(F.col("merge").isNotNull())
-    return MergeResult(next_catalog, rejects, outcomes, full)
+    inserted = accepted.join(own.select(*NATURAL_KEY), NATURAL_KEY, "left_anti").select(
+        *[
+            fresh[c].alias(c) if c in fresh
+            else F.col(f"new_{c}").alias(c) if c in UPDATABLE
+            else F.col(c)
+            for c in schemas.VIDEO_COLUMNS
+        ],
+        F.lit("inserted").alias("merge"),
+        *[F.lit(None).cast("string").alias(f"old_{c}") for c in UPDATABLE],
+    )
+    outcomes = updated.unionByName(inserted)
+    next_catalog = apply_changes(videos, outcomes)
+    return MergeResult(next_catalog, rejects, outcomes)
 
 
-def merge_from(full: DataFrame, rejects: DataFrame) -> MergeResult:
-    """A merge result from a written copy of its full output (catalog rows with merge flags)."""
-    return MergeResult(full.select(*schemas.VIDEO_COLUMNS), rejects, full.filter(F.col("merge").isNotNull()), full)
+def merge_from(base: DataFrame, outcomes: DataFrame, rejects: DataFrame) -> MergeResult:
+    """A merge result from written outcomes (changed rows with merge flags) and rejects."""
+    return MergeResult(apply_changes(base, outcomes), rejects, outcomes)
 
 
 def rediscovery_changes(outcomes: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def apply_requests(videos: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     known = folded.filter(F.col("_fold").isNotNull()).select("id", F.explode("_fold.outcomes").alias("o")).select(
         "o.seq", "o.ev_rank", "id", "o.accepted", "o.status_before", "o.status_after", "o.retry_before", "o.retry_after"
     )
-    unknown = requests.join(catalog.select("id"), "id", "left_anti").select(
+    unknown = requests.join(videos.select("id"), "id", "left_anti").select(
         "seq", "ev_rank", "id", F.lit(False).alias("accepted"),
         *[F.lit(None).cast(t).alias(n) for n, t in
           [("status_before", "string"), ("status_after", "string"), ("retry_before", "int"), ("retry_after", "int")]],

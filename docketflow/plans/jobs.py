@@ -133,16 +133,16 @@ def approx_distinct_hearings_job(spark: SparkSession, base: str) -> DataFrame:
 def _merge(spark: SparkSession, base: str, days: int, as_of: str) -> tuple[Tables, DataFrame, C.MergeResult]:
     """Discover once and write the batch; merge it once and write the merge output with its flags.
 
-    Catalog, rejects and per-key outcomes are then read from what was written, so the
-    pages are parsed once and the merge runs once however many outputs use it.
+    Rejects and the changed rows are then read from what was written, so the pages are
+    parsed once and the merge runs once however many outputs use it.
     """
     t = _tables(spark, base)
     out = fresh_dir(spark, "merge")
     batch = _write_parquet(D.discovered_batch(t.archive_pages, t.listing_pages, days), f"{out}/discovered")
     merge = C.merge_discovered(t.videos, batch, as_of)
-    full = _write_parquet(merge.full, f"{out}/merged")
+    outcomes = _write_parquet(merge.outcomes, f"{out}/merged")
     rejects = _write_parquet(merge.rejects, f"{out}/slug_rejects")
-    return t, batch, C.merge_from(full, rejects)
+    return t, batch, C.merge_from(t.videos, outcomes, rejects)
 
 
 def video_upsert_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
