@@ -97,13 +97,51 @@ def test_finalize(spark):
     assert [r.message for r in crash.collect()] == ["Fatal crash: db down"]
 
 
+def _rank_ok(values, q, got):
+    """True when `got` is a population value whose 1-based rank is within 1% of n of ceil(q * n)."""
+    import math
+
+    ordered = sorted(values)
+    n = len(ordered)
+    target = max(1, math.ceil(q * n))
+    slack = max(1, math.floor(0.01 * n))
+    ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
+    return any(abs(r - target) <= slack for r in ranks)
+
+
 def test_approx_reports_are_within_bounds(spark, data_root):
+    from docketflow.operators import discovery as D
+    from docketflow.sources import pages as P
+    from docketflow.sources.tables import read_table
+
     base = f"{data_root}/sf0.1"
     est = {(r.state, r.source): r.est_distinct for r in jobs.approx_distinct_hearings_job(spark, base).collect()}
-    ids = jobs.house_videos_job(spark, base).join(jobs.archive_links_job(spark, base).select("snapshot_id", "state", "source").distinct(),
-                                                  "snapshot_id").select("state", "source", "external_id")
-    exact = {(r.state, r.source): r.n for r in ids.groupBy("state", "source").agg(F.count_distinct("external_id").alias("n")).collect()}
+    archive, listing = read_table(spark, base, "archive_pages"), read_table(spark, base, "listing_pages")
+    ids = D.house_videos(P.archive_links(archive)).select("state", "source", "external_id").unionByName(
+        D.senate_videos(P.listing_records(P.listing_pages_classified(listing))).select("state", "source", "external_id")
+    )
+    exact = {(r.state, r.source): r.n
+             for r in ids.groupBy("state", "source").agg(F.count_distinct("external_id").alias("n")).collect()}
+    assert set(est) == set(exact)
     for lane, n in exact.items():
-        assert abs(est[lane] - n) <= 0.05 * n + 1e-9 or lane not in est
-    q = {(r.state, r.source): r for r in jobs.run_duration_quantiles_job(spark, base).collect()}
-    assert all(r.p50 <= r.p90 <= r.p99 <= r.max_seconds for r in q.values())
+        assert abs(est[lane] - n) <= 0.05 * n
+
+    lengths = {}
+    for r in read_table(spark, base, "transcripts").filter(F.col("text").isNotNull()).select(
+            "language", F.length("text").alias("n")).collect():
+        lengths.setdefault(r.language, []).append(r.n)
+    for r in jobs.transcript_length_quantiles_job(spark, base).collect():
+        values = lengths[r.language]
+        assert r.n == len(values) and r.min_len == min(values) and r.max_len == max(values)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(values, q, got)
+
+    durations = {}
+    for r in read_table(spark, base, "job_runs").filter(
+            F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time"))).collect():
+        durations.setdefault((r.state, r.source), []).append(int((r.end_time - r.start_time).total_seconds()))
+    for r in jobs.run_duration_quantiles_job(spark, base).collect():
+        values = durations[(r.state, r.source)]
+        assert r.n == len(values) and r.max_seconds == max(values)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(values, q, got)
