@@ -53,13 +53,3 @@ def effective_listing_date(date_text: Column, original_text: Column) -> Column:
         F.when(date_text != F.lit(""), date_text), F.when(original_text != F.lit(""), original_text)
     )
     return iso_instant(chosen)
-
-
-def ts_literal(value: str) -> Column:
-    """A zone-aware timestamp literal read in the session zone (UTC)."""
-    return F.lit(value).cast("timestamp")
-
-
-def ntz_literal(value: str) -> Column:
-    """A wall-clock timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")

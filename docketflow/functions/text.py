@@ -40,10 +40,6 @@ def shorten(col: Column, limit: int) -> Column:
     return F.when(F.length(col) > limit, F.concat(F.substring(col, 1, limit - 3), F.lit("..."))).otherwise(col)
 
 
-def empty_to_null(col: Column) -> Column:
-    return F.when(col == F.lit(""), F.lit(None)).otherwise(col)
-
-
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition, less combining marks, is one ASCII letter or digit.

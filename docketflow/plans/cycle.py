@@ -85,6 +85,8 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     `until` names a phase after which the cycle stops (raising StopCycle), leaving its
     outputs for a later call with the same `out` to resume from.
     """
+    if until is not None and until not in PHASES:
+        raise ValueError(f"unknown phase {until!r}; phases are {', '.join(PHASES)}")
     prepare(spark)
     t = Tables(spark, base)
     ph = _Phases(spark, out, until)
