@@ -86,3 +86,38 @@ def test_merge_matches_loop(spark, data_root, odd_dir, folder):
     for k, r in new.items():
         assert (r["slug"], r["title"], r["hearing_date"], r["status"], r["retry_count"]) == (
             inserted[k]["slug"], inserted[k]["title"], inserted[k]["hearing_date"], "pending", 0)
+
+
+def test_discover_counts_match_loop(spark, data_root):
+    from docketflow.plans import jobs
+
+    base = os.path.join(data_root, "sf0.01")
+    videos = read_table(spark, base, "videos")
+    archive, listing = read_table(spark, base, "archive_pages"), read_table(spark, base, "listing_pages")
+    batch_rows = [r.asDict() for r in D.discovered_batch(archive, listing, 1).collect()]
+    catalog_rows = [r.asDict() for r in videos.dropDuplicates(["id"]).collect()]
+    want, inserted, rejects = loop_merge(catalog_rows, batch_rows)
+    keys = {tuple(r[c] for c in KEY) for r in batch_rows}
+    updated_ids = {vid for vid, row in want.items() if row["updated_at"] == "as_of"}
+    failed = {}
+    for r in archive.collect():
+        if r.http_status is None or not 200 <= r.http_status <= 299 or not r.html:
+            failed[(r.state, r.source)] = failed.get((r.state, r.source), 0) + 1
+    from docketflow.sources import pages as P
+
+    for r in P.listing_pages_classified(listing).filter("outcome = 'failed'").collect():
+        failed[(r.state, r.source)] = failed.get((r.state, r.source), 0) + 1
+    lanes = {(r.state, r.source) for r in archive.select("state", "source").union(listing.select("state", "source")).collect()}
+    expected = {}
+    for lane in lanes:
+        expected[lane] = (
+            sum(1 for r in batch_rows if (r["state"], r["source"]) == lane),
+            sum(1 for k in inserted if k[:2] == lane),
+            sum(1 for vid in updated_ids if (want[vid]["state"], want[vid]["source"]) == lane),
+            sum(1 for k in rejects if k[:2] == lane),
+            failed.get(lane, 0),
+        )
+    got = {(r.state, r.source): (r.discovered, r.new_videos, r.updated_videos, r.rejected, r.failed_pages)
+           for r in jobs.discover_job(spark, base).collect()}
+    assert got == expected
+    assert keys >= set(inserted)
