@@ -207,6 +207,23 @@ def object_inventory(spark: SparkSession, root: str,
 
 # ---- copying media ---------------------------------------------------------------------------------
 
+def _publish(tmp: str, target: str) -> None:
+    """Give the finished temporary file its object name, never replacing an existing object.
+
+    A hard link fails when the name exists (a retried task already landed it); the
+    temporary name, made by this copy, is then removed either way.
+    """
+    try:
+        os.link(tmp, target)
+    except FileExistsError:
+        pass
+    except OSError:
+        if not os.path.exists(target):
+            os.rename(tmp, target)
+            return
+    os.remove(tmp)
+
+
 # An opener maps a claim row (id, url, key and any extra columns) to an iterator of byte chunks,
 # raising on failure. A failure may carry `status_code`, `exit_code` and `timed_out` attributes.
 Opener = Callable[[dict], Iterator[bytes]]
@@ -223,8 +240,8 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
 
     Runs in Python workers, one opener per partition; the partition count caps the
     load on remote sources. Bytes go to a temporary name and are renamed on success,
-    so a retried task never leaves a partial object; undersized or failed copies are
-    removed. Callers must write the outcome rows once, since recomputing this plan
+    so a retried task never leaves a partial object and an existing object is never
+    replaced; undersized or failed copies (temporary files of this copy) are removed. Callers must write the outcome rows once, since recomputing this plan
     would copy again.
     """
     def copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +260,7 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
                             fh.write(chunk)
                             got += len(chunk)
                     if got >= min_bytes:
-                        os.replace(tmp, target)
+                        _publish(tmp, target)
                     else:
                         os.remove(tmp)
                 except Exception as exc:

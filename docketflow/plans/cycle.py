@@ -2,13 +2,14 @@
 
 Phases: open runs, recover stuck rows, discover and merge, queue, process (claims
 first, then copies and replies), count and close runs, log. Every phase writes its
-output below the cycle folder and marks it complete; a restarted cycle with the same
+output to a new attempt folder below the cycle folder; a restarted cycle with the same
 folder reads finished phases back instead of recomputing them, so copies, provider
-calls and merges are never repeated.
+calls and merges are never repeated, and nothing written is replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,20 @@ class _Phases:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def completed(self, name: str) -> str | None:
+        """The phase's first completely written attempt folder, if any."""
+        folder = self._path(f"{self.out}/{name}")
+        if not self._fs.exists(folder):
+            return None
+        done = sorted(
+            st.getPath().getName() for st in self._fs.listStatus(folder)
+            if st.getPath().getName().startswith("attempt=")
+            and self._fs.exists(self._path(st.getPath(), "_SUCCESS"))
+        )
+        return f"{self.out}/{name}/{done[0]}" if done else None
+
     def done(self, name: str) -> bool:
-        return bool(self._fs.exists(self._path(f"{self.out}/{name}/_SUCCESS")))
+        return self.completed(name) is not None
 
     def table(self, name: str, compute: Callable[[], DataFrame], stored: str | None = None,
               final: bool = False) -> DataFrame:
@@ -51,15 +64,17 @@ class _Phases:
 
         Final tables are written lane-partitioned; intermediate rows as plain Parquet.
         """
-        path = f"{self.out}/{name}"
-        if not self.done(name):
+        path = self.completed(name)
+        if path is None:
+            # A stopped run may have left a partial attempt; a new attempt never touches it.
+            path = f"{self.out}/{name}/attempt={uuid.uuid4().hex}"
             df = compute()
             if stored and final:
                 write_stored(df, path, stored)
             elif stored:
                 write_rows(df, path, stored)
             else:
-                df.write.mode("overwrite").parquet(path)
+                df.write.parquet(path)
         if stored:
             result = read_stored(self.spark, path, stored) if final else read_rows(self.spark, path, stored)
         else:
@@ -204,7 +219,8 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
         return t.job_logs.unionByName(fresh.select(*schemas.JOB_LOG_COLUMNS))
 
     logs_out = ph.table("job_logs", append_logs, stored="job_logs", final=True)
-    return {"videos": final, "transcripts": transcripts_out, "job_runs": runs_out, "job_logs": logs_out}
+    return {"videos": final, "transcripts": transcripts_out, "job_runs": runs_out, "job_logs": logs_out,
+            "runs_opened": opened}
 
 
 def ingest_cycle_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -214,8 +230,7 @@ def ingest_cycle_job(spark: SparkSession, base: str, out: str | None = None) ->
     prepare(spark)
     out = out or fresh_dir(spark, "ingest-cycle")
     result = ingest_cycle(spark, base, out)
-    opened = spark.read.parquet(f"{out}/runs_opened").select("id")
-    return result["job_runs"].join(opened, "id", "left_semi")
+    return result["job_runs"].join(result["runs_opened"].select("id"), "id", "left_semi")
 
 
 def ingest_resume_job(spark: SparkSession, base: str, out: str | None = None,
@@ -230,5 +245,4 @@ def ingest_resume_job(spark: SparkSession, base: str, out: str | None = None,
     except StopCycle:
         pass
     result = ingest_cycle(spark, base, out)
-    opened = spark.read.parquet(f"{out}/runs_opened").select("id")
-    return result["job_runs"].join(opened, "id", "left_semi")
+    return result["job_runs"].join(result["runs_opened"].select("id"), "id", "left_semi")

@@ -29,7 +29,8 @@ def _tables(spark: SparkSession, base: str) -> Tables:
 
 
 def _write_parquet(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write to a new path (never over existing data) and read the result back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -191,7 +192,7 @@ def catalog_validated_load_job(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     good, bad = C.validated_load(t.videos)
     out = fresh_dir(spark, "catalog-load")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad.write.parquet(f"{out}/quarantine")
     write_stored(good, f"{out}/videos", "videos")
     return read_stored(spark, f"{out}/videos", "videos")
 
@@ -228,7 +229,7 @@ def status_transition_job(spark: SparkSession, base: str, as_of: str = DEFAULT_A
     nxt, outcomes = L.apply_requests(t.videos, L.requests_from_table(t.transition_requests, as_of))
     out = fresh_dir(spark, "status-transition")
     # The per-video fold runs once: its outcome rows are written, then the catalog.
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes.write.parquet(f"{out}/outcomes")
     write_stored(nxt, f"{out}/videos", "videos")
     return spark.read.parquet(f"{out}/outcomes").select(
         "seq", "id", "accepted", "status_before", "status_after", "retry_before", "retry_after"
@@ -250,7 +251,7 @@ def failure_apply_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
     )
     applied.select(
         F.lit("ERROR").alias("level"), F.concat(F.col("id"), F.lit(": "), F.col("last_error")).alias("message")
-    ).write.mode("overwrite").parquet(f"{out}/logs")
+    ).write.parquet(f"{out}/logs")
     return read_stored(spark, f"{out}/videos", "videos")
 
 
@@ -261,7 +262,7 @@ def stuck_recovery_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
     write_stored(rec, f"{out}/videos", "videos")
     nxt = read_stored(spark, f"{out}/videos", "videos")
     counts = L.stuck_counts(rec)
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    counts.write.parquet(f"{out}/counts")
     return nxt
 
 
@@ -446,7 +447,7 @@ def run_open_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, exe
     opened = U.run_open(lanes, as_of, executor)
     out = fresh_dir(spark, "run-open")
     write_stored(t.job_runs.unionByName(opened), f"{out}/job_runs", "job_runs")
-    U.run_open_logs(opened, as_of).write.mode("overwrite").parquet(f"{out}/new_logs")
+    U.run_open_logs(opened, as_of).write.parquet(f"{out}/new_logs")
     return opened
 
 
@@ -465,7 +466,7 @@ def run_finalize_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF)
     nxt, crash_logs = U.run_finalize(t.job_runs, t.run_events, t.job_logs, as_of)
     out = fresh_dir(spark, "run-finalize")
     write_stored(nxt, f"{out}/job_runs", "job_runs")
-    crash_logs.write.mode("overwrite").parquet(f"{out}/new_logs")
+    crash_logs.write.parquet(f"{out}/new_logs")
     return read_stored(spark, f"{out}/job_runs", "job_runs")
 
 
@@ -522,7 +523,7 @@ def download_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
     changed = _persist_videos(spark, changed, f"{out}/changed")
     write_stored(C.apply_changes(t.videos, changed), f"{out}/videos", "videos")
     rows = _write_parquet(rows, f"{out}/outcomes")
-    _error_logs(rows, F.col("outcome").isin("failed", "permanent_failure")).write.mode("overwrite").parquet(
+    _error_logs(rows, F.col("outcome").isin("failed", "permanent_failure")).write.parquet(
         f"{out}/logs"
     )
     return rows.select("id", "route", "outcome", "status_after", "retry_after", "s3_key_after", "last_error_after")
@@ -546,7 +547,7 @@ def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_
     write_stored(C.apply_changes(t.videos, changed), f"{out}/videos", "videos")
     write_stored(transcripts, f"{out}/transcripts", "transcripts")
     rows = _write_parquet(rows, f"{out}/outcomes")
-    _error_logs(rows, F.col("decision") == "reply_failed").write.mode("overwrite").parquet(f"{out}/logs")
+    _error_logs(rows, F.col("decision") == "reply_failed").write.parquet(f"{out}/logs")
     return rows.select("id", "route", "outcome", "status_after", "retry_after", "last_error_after")
 
 
@@ -606,5 +607,5 @@ def process_queue_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
     rows.select(
         F.lit(None).cast("string").alias("run_id"), F.col("counted").alias("kind"), F.lit(1).alias("n"),
         F.lit(as_of).cast("timestamp_ntz").alias("ts"), "id",
-    ).write.mode("overwrite").parquet(f"{out}/run_events")
+    ).write.parquet(f"{out}/run_events")
     return rows

@@ -32,9 +32,12 @@ def _lane_schema(name: str) -> T.StructType:
 
 
 def write_rows(df: DataFrame, path: str, name: str) -> None:
-    """Write rows of a stored table's schema as plain Parquet (for intermediate, small outputs)."""
+    """Write rows of a stored table's schema as plain Parquet (for intermediate, small outputs).
+
+    Like `write_stored`, it refuses to write over an existing path.
+    """
     schema = schemas.TABLES[name]
-    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("overwrite").parquet(path)
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(path)
 
 
 def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -57,12 +60,13 @@ def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def write_stored(df: DataFrame, path: str, name: str, mode: str = "overwrite") -> None:
+def write_stored(df: DataFrame, path: str, name: str, mode: str = "errorifexists") -> None:
     """Write a stored table with its declared columns; lane-partitioned tables by state and source.
 
     Rows are range-partitioned on (lane, id) before the write: a small lane lands in
     one task and one file, while a lane holding a large share of the rows is split
-    over many tasks by sampled id bounds. Files stay close to tasks + lanes.
+    over many tasks by sampled id bounds. Files stay close to tasks + lanes. By default
+    an existing path is an error: next versions go to new paths.
     """
     schema = schemas.TABLES[name]
     out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
