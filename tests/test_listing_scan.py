@@ -90,3 +90,35 @@ def test_accent_table_follows_unicode_decomposition():
     assert pairs["é"] == "e" and pairs["Ç"] == "c" and pairs["ñ"] == "n"
     assert "ß" not in pairs and "ø" not in pairs
     assert len(src) == len(dst) > 400
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_page_failures_match_loop(spark, data_root, odd_dir, folder):
+    base = odd_dir if folder == "odd" else os.path.join(data_root, folder)
+    rows = duckdb.sql(
+        f"SELECT state, source, snapshot_id, page, http_status, body FROM read_parquet('{base}/listing_pages.parquet')"
+    ).fetchall()
+    snaps = {}
+    for state, source, sid, page, status, body in rows:
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            doc = None
+        failed = status is None or not 200 <= status <= 299 or not isinstance(doc, dict)
+        empty = not failed and not (doc.get("allFiles") or [])
+        snaps.setdefault(sid, {"lane": (state, source), "pages": {}})["pages"][page] = (failed, empty, status)
+    want = {}
+    for sid, info in snaps.items():
+        pages = info["pages"]
+        stopped, prev = False, False
+        for p in sorted(p for p in pages if 1 <= p <= 20):
+            if pages[p][0] and prev:
+                stopped = True
+                break
+            prev = pages[p][0]
+        failed = [p for p, v in pages.items() if v[0]]
+        want[sid] = (*info["lane"], len(pages), len(failed), sum(1 for v in pages.values() if v[1]), stopped,
+                     min(failed) if failed else None, sorted({pages[p][2] for p in failed}))
+    got = {r.snapshot_id: (r.state, r.source, r.pages, r.failed_pages, r.empty_pages, r.stopped, r.first_failed_page,
+                           list(r.statuses)) for r in jobs.listing_page_failures_job(spark, base).collect()}
+    assert got == want
