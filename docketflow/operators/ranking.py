@@ -25,9 +25,17 @@ def ordered_position(df: DataFrame, group_cols: list[str], order_cols: list[Colu
     pieces = local.groupBy("_part", *group_cols).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    joined = local.join(pieces.select("_part", *group_cols, "_first", "_offset"), ["_part", *group_cols])
+    offsets = pieces.select(
+        F.col("_part").alias("_p"), *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], "_first", "_offset"
+    )
+    # NULL-safe on the group columns, so rows of a NULL group keep their positions.
+    cond = F.col("_part") == F.col("_p")
+    for i, c in enumerate(group_cols):
+        cond = cond & local[c].eqNullSafe(F.col(f"_g{i}"))
+    joined = local.join(offsets, cond)
     pos = (F.col("_row") - F.col("_first") + F.col("_offset") + 1).cast("int")
-    return joined.withColumn(name, pos).drop("_part", "_row", "_first", "_offset")
+    return joined.withColumn(name, pos).drop("_part", "_row", "_first", "_offset", "_p",
+                                             *[f"_g{i}" for i in range(len(group_cols))])
 
 
 def top_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], limit: int, name: str = "rank") -> DataFrame:

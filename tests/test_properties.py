@@ -73,3 +73,18 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_positions_are_dense_per_group_including_null_groups(spark):
+    from docketflow.operators.ranking import ordered_position
+
+    rows = [(g, i) for g in ("a", "b", None) for i in range(7)] + [("a", 100)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(3)
+    out = ordered_position(df, ["g"], [F.col("v")]).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.v, r.rank))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [rank for _, rank in pairs] == list(range(1, len(pairs) + 1)), g
+    assert len(out) == len(rows)
