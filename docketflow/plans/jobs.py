@@ -37,16 +37,19 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 # ---- discovery ---------------------------------------------------------------------------------------
 
 def archive_links_job(spark: SparkSession, base: str) -> DataFrame:
+    """Video anchors of every successful archive page, with trimmed text and document position."""
     t = _tables(spark, base)
     return P.archive_links(t.archive_pages).select("state", "source", "snapshot_id", "position", "href", "link_text")
 
 
 def hearing_dates_job(spark: SparkSession, base: str) -> DataFrame:
+    """The English hearing date read from each archive link's text, or NULL."""
     t = _tables(spark, base)
     return D.hearing_dates(P.archive_links(t.archive_pages)).select("snapshot_id", "position", "link_text", "hearing_date")
 
 
 def house_videos_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every archive link as a discovered video (id, title, URLs), any date."""
     t = _tables(spark, base)
     return D.house_videos(P.archive_links(t.archive_pages)).select(
         "snapshot_id", "position", "external_id", "title", "hearing_date", "video_page_url", "original_video_url"
@@ -54,6 +57,7 @@ def house_videos_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def house_discovery_job(spark: SparkSession, base: str, days: int = 1) -> DataFrame:
+    """Archive discoveries inside each page's lookback window; failed pages are written as errors."""
     t = _tables(spark, base)
     pages = t.archive_pages
     _write_parquet(P.archive_page_errors(pages), fresh_dir(spark, "house-page-errors"))
@@ -61,6 +65,7 @@ def house_discovery_job(spark: SparkSession, base: str, days: int = 1) -> DataFr
 
 
 def listing_records_job(spark: SparkSession, base: str) -> DataFrame:
+    """One row per record of every landed listing page; page outcomes are written alongside."""
     t = _tables(spark, base)
     classified = P.listing_pages_classified(t.listing_pages)
     _write_parquet(classified.drop("records"), fresh_dir(spark, "listing-page-outcomes"))
@@ -71,6 +76,7 @@ def listing_records_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def senate_videos_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every listing record as a discovered video (date, title, URLs), no window or stop rule."""
     t = _tables(spark, base)
     recs = P.listing_records(P.listing_pages_classified(t.listing_pages))
     return D.senate_videos(recs).select(
@@ -79,6 +85,7 @@ def senate_videos_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def senate_discovery_job(spark: SparkSession, base: str, days: int = 1) -> DataFrame:
+    """Listing discoveries the scan keeps (page loop, stop rule); failed pages are written as errors."""
     t = _tables(spark, base)
     pages = t.listing_pages
     _write_parquet(D.listing_page_errors(pages), fresh_dir(spark, "listing-page-errors"))
@@ -86,17 +93,20 @@ def senate_discovery_job(spark: SparkSession, base: str, days: int = 1) -> DataF
 
 
 def listing_page_limits_job(spark: SparkSession, base: str) -> DataFrame:
+    """Listing pages the scan keeps, with their record counts."""
     t = _tables(spark, base)
     limited = D.listing_page_limits(P.listing_pages_classified(t.listing_pages))
     return limited.filter("kept").select("state", "source", "snapshot_id", "page", "n_records")
 
 
 def listing_cutoff_job(spark: SparkSession, base: str, days: int = 1) -> DataFrame:
+    """Listing records left by the stop rule: the first record older than the cutoff ends its snapshot."""
     t = _tables(spark, base)
     return D.listing_scan(t.listing_pages, days).select("snapshot_id", "page", "position", "hearing_date")
 
 
 def listing_page_failures_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per listing snapshot: failed and empty pages, whether the scan stopped, failing statuses."""
     t = _tables(spark, base)
     classified = P.listing_pages_classified(t.listing_pages)
     stops = D.listing_page_limits(classified).groupBy("snapshot_id").agg(F.max("stop_here").alias("stopped"))
@@ -115,16 +125,19 @@ def listing_page_failures_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookback_filter_job(spark: SparkSession, base: str, days: int = 1) -> DataFrame:
+    """Discovered dates inside the lookback window (archive inclusive, listing strict)."""
     t = _tables(spark, base)
     return D.lookback_filter(t.archive_pages, t.listing_pages, days)
 
 
 def video_slugs_job(spark: SparkSession, base: str) -> DataFrame:
+    """The slug of every dated discovered video of both page kinds."""
     t = _tables(spark, base)
     return D.video_slugs(t.archive_pages, t.listing_pages)
 
 
 def approx_distinct_hearings_job(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct source ids per lane across all landed pages, with exact page counts."""
     t = _tables(spark, base)
     return D.approx_distinct_hearings(t.archive_pages, t.listing_pages)
 
@@ -147,6 +160,7 @@ def _merge(spark: SparkSession, base: str, days: int, as_of: str) -> tuple[Table
 
 
 def video_upsert_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The next catalog after merging all discoveries; slug rejects are written alongside."""
     _, _, merge = _merge(spark, base, days, as_of)
     out = fresh_dir(spark, "video-upsert")
     write_stored(merge.catalog, f"{out}/videos", "videos")
@@ -154,16 +168,19 @@ def video_upsert_job(spark: SparkSession, base: str, days: int = 1, as_of: str =
 
 
 def slug_rejects_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Discovered keys the merge refuses because their slug belongs to another video."""
     _, _, merge = _merge(spark, base, days, as_of)
     return merge.rejects
 
 
 def rediscovery_changes_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Known videos whose names or URLs the merge changes, old and new values."""
     _, _, merge = _merge(spark, base, days, as_of)
     return C.rediscovery_changes(merge.outcomes)
 
 
 def discover_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The whole discovery job: merge all lanes' discoveries and count per lane what happened."""
     t, batch, merge = _merge(spark, base, days, as_of)
     out = fresh_dir(spark, "discover")
     write_stored(merge.catalog, f"{out}/videos", "videos")
@@ -173,6 +190,7 @@ def discover_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEF
 
 
 def transcript_upsert_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The next transcripts table after merging the latest successful provider reply per video."""
     t = _tables(spark, base)
     nxt = X.transcript_upsert(t.transcripts, X.successful_replies(t.provider_responses, t.videos), as_of)
     out = fresh_dir(spark, "transcript-upsert")
@@ -181,6 +199,7 @@ def transcript_upsert_job(spark: SparkSession, base: str, as_of: str = DEFAULT_A
 
 
 def table_io_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the four stored tables with fixed schemas (lane-partitioned) and read the catalog back."""
     t = _tables(spark, base)
     out = fresh_dir(spark, "table-io")
     for name in ["videos", "transcripts", "job_runs", "job_logs"]:
@@ -189,6 +208,7 @@ def table_io_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_validated_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the catalog keeping rows that meet its constraints; quarantine the rest with reasons."""
     t = _tables(spark, base)
     good, bad = C.validated_load(t.videos)
     out = fresh_dir(spark, "catalog-load")
@@ -198,11 +218,13 @@ def catalog_validated_load_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def constraint_violations_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every key, not-null, length, domain and foreign-key breach of the stored tables."""
     t = _tables(spark, base)
     return C.constraint_violations(t.videos, t.transcripts, t.job_runs, t.job_logs)
 
 
 def cascade_delete_job(spark: SparkSession, base: str) -> DataFrame:
+    """Delete permanently failed videos and their transcripts; returns the remaining transcripts."""
     t = _tables(spark, base)
     doomed = t.videos.filter(F.col("status") == "permanent_failure").select("id")
     videos, transcripts = C.cascade_delete(t.videos, t.transcripts, doomed)
@@ -213,11 +235,13 @@ def cascade_delete_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def video_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog rows of the videos named by status requests."""
     t = _tables(spark, base)
     return C.video_lookup(t.videos, t.transition_requests).select(*schemas.VIDEO_COLUMNS)
 
 
 def transcript_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stored transcripts of the videos named by provider replies."""
     t = _tables(spark, base)
     return C.transcript_lookup(t.transcripts, t.provider_responses)
 
@@ -225,6 +249,7 @@ def transcript_lookup_job(spark: SparkSession, base: str) -> DataFrame:
 # ---- lifecycle ---------------------------------------------------------------------------------------
 
 def status_transition_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Apply status requests in order per video; returns one outcome per request."""
     t = _tables(spark, base)
     nxt, outcomes = L.apply_requests(t.videos, L.requests_from_table(t.transition_requests, as_of))
     out = fresh_dir(spark, "status-transition")
@@ -237,11 +262,13 @@ def status_transition_job(spark: SparkSession, base: str, as_of: str = DEFAULT_A
 
 
 def failure_classify_job(spark: SparkSession, base: str) -> DataFrame:
+    """The effective code and retry class of every processing error."""
     t = _tables(spark, base)
     return L.failure_classify(t.failure_events).select("seq", "video_id", "code", "retryable")
 
 
 def failure_apply_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Apply processing errors to the catalog; returns the next catalog."""
     t = _tables(spark, base)
     nxt, outcomes = L.failure_apply(t.videos, t.failure_events, as_of)
     out = fresh_dir(spark, "failure-apply")
@@ -256,6 +283,7 @@ def failure_apply_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
 
 
 def stuck_recovery_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, hours: int = 10) -> DataFrame:
+    """Release videos stuck in flight past the threshold; returns the next catalog."""
     t = _tables(spark, base)
     rec = L.stuck_recovery(t.videos, as_of, hours)
     out = fresh_dir(spark, "stuck-recovery")
@@ -267,12 +295,14 @@ def stuck_recovery_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
 
 
 def retry_reset_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Reset retries of abandoned videos; returns the next catalog."""
     t = _tables(spark, base)
     chosen = t.videos.filter(L.abandoned_filter(t.videos)).select("id")
     return L.retry_reset(t.videos, chosen, as_of)
 
 
 def mark_permanent_failure_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mark abandoned videos as reviewed permanent failures; returns the next catalog."""
     t = _tables(spark, base)
     reviews = t.videos.filter(L.abandoned_filter(t.videos)).select(
         "id", F.lit("Retries exhausted").alias("reason"), F.lit(0).alias("review_order")
@@ -281,6 +311,7 @@ def mark_permanent_failure_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lifecycle_replay_job(spark: SparkSession, base: str) -> DataFrame:
+    """Replay status requests and errors in time order; returns the final catalog."""
     t = _tables(spark, base)
     return L.lifecycle_replay(t.videos, t.transition_requests, t.failure_events)
 
@@ -288,14 +319,17 @@ def lifecycle_replay_job(spark: SparkSession, base: str) -> DataFrame:
 # ---- queue and reports -------------------------------------------------------------------------------
 
 def work_queue_job(spark: SparkSession, base: str, limit: int = 1000, max_retries: int = 5) -> DataFrame:
+    """Per lane, the oldest unfinished hearings within the retry limit, ranked."""
     return R.work_queue(_tables(spark, base).videos, limit, max_retries)
 
 
 def lane_backlog_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane: queued, in-flight, finished, abandoned and permanently failed counts."""
     return R.lane_backlog(_tables(spark, base).videos)
 
 
 def abandoned_videos_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane, failed videos with retries used up, newest hearing first."""
     return R.abandoned_videos(_tables(spark, base).videos)
 
 
@@ -308,39 +342,48 @@ def abandoned_report_job(spark: SparkSession, base: str, lane: tuple[str, str] |
 
 
 def queue_age_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per lane, how long queued work has waited and how much in-flight work is stale."""
     return R.queue_age(_tables(spark, base).videos, as_of)
 
 
 def lane_health_trend_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, weeks: int = 8) -> DataFrame:
+    """Per lane and week, run outcomes and the change of success percentage."""
     return U.lane_health_trend(_tables(spark, base).job_runs, as_of, weeks)
 
 
 def lane_status_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog videos per lane and status, as stored."""
     return R.lane_status_counts(_tables(spark, base).videos)
 
 
 def retry_histogram_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distribution of retry counts per lane and status."""
     return R.retry_histogram(_tables(spark, base).videos)
 
 
 def top_error_messages_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Per lane, the most common first lines of failed videos' last errors."""
     return R.top_error_messages(_tables(spark, base).videos, k)
 
 
 def daily_ingest_volume_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane and day, videos added, completed, and the median hearing-to-catalog lag."""
     return R.daily_ingest_volume(_tables(spark, base).videos)
 
 
 def hearings_per_month_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane and hearing month, hearings and how far they have got."""
     return R.hearings_per_month(_tables(spark, base).videos)
 
 
 def failure_breakdown_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane, context and retry class: errors, videos hit, first and last time."""
     t = _tables(spark, base)
     return R.failure_breakdown(t.failure_events, t.videos)
 
 
 def approx_top_errors_job(spark: SparkSession, base: str) -> DataFrame:
+    """Error messages holding at least 1% of all processing errors, with counts."""
     return R.approx_top_errors(_tables(spark, base).failure_events)
 
 
@@ -351,22 +394,26 @@ def _queue_routes(t: Tables) -> DataFrame:
 
 
 def download_routing_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Route each queued video for download: claim, reuse, skip or missing."""
     t = _tables(spark, base)
     routes = _queue_routes(t)
     return routes.select("id", "state", "source", "route", "reuse_key")
 
 
 def source_preflight_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reachability of each claimed video's source from its latest probe."""
     t = _tables(spark, base)
     claims = _queue_routes(t).filter(F.col("route") == "claim")
     return M.source_preflight(claims, t.videos, t.source_probes)
 
 
 def object_keys_job(spark: SparkSession, base: str) -> DataFrame:
+    """The storage key of each catalog video from lane, slug and hearing date."""
     return M.object_keys(_tables(spark, base).videos)
 
 
 def pending_transfers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reachable claimed videos split into already stored and still to copy."""
     t = _tables(spark, base)
     claims = _queue_routes(t).filter(F.col("route") == "claim")
     pre = M.source_preflight(claims, t.videos, t.source_probes)
@@ -374,24 +421,29 @@ def pending_transfers_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transfer_validate_job(spark: SparkSession, base: str) -> DataFrame:
+    """The verdict and message of every media transfer outcome."""
     t = _tables(spark, base)
     return M.transfer_validate(t.transfer_outcomes).select("video_id", "key", "finished_at", "verdict", "message")
 
 
 def missing_media_job(spark: SparkSession, base: str) -> DataFrame:
+    """Videos that claim stored media whose object is missing."""
     t = _tables(spark, base)
     return M.missing_media(t.videos, t.transfer_outcomes)
 
 
 def object_key_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stored keys compared with the keys the catalog rows should have."""
     return M.object_key_audit(_tables(spark, base).videos)
 
 
 def storage_usage_job(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes of valid stored media per lane and hearing month."""
     return M.storage_usage(_tables(spark, base).transfer_outcomes)
 
 
 def transfer_failure_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane and day, transfer attempts and failures by verdict."""
     t = _tables(spark, base)
     return M.transfer_failure_rate(t.transfer_outcomes, t.videos)
 
@@ -399,6 +451,7 @@ def transfer_failure_rate_job(spark: SparkSession, base: str) -> DataFrame:
 # ---- transcripts -------------------------------------------------------------------------------------
 
 def transcript_extract_job(spark: SparkSession, base: str) -> DataFrame:
+    """Text and language read out of every provider reply, or the reply as an error."""
     t = _tables(spark, base)
     return X.transcript_extract(t.provider_responses).select(
         "video_id", "provider", "received_at", "is_error", "text", "language", "error_message"
@@ -406,6 +459,7 @@ def transcript_extract_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transcribe_routing_job(spark: SparkSession, base: str) -> DataFrame:
+    """Route each queued video for transcription: error, missing, skip, complete or transcribe."""
     t = _tables(spark, base)
     queue = R.work_queue(t.videos).join(
         distinct_videos(t.videos, "s3_key").withColumnRenamed("s3_key", "media_location"), "id"
@@ -414,34 +468,41 @@ def transcribe_routing_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transcript_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane, how completed videos and stored transcripts line up."""
     t = _tables(spark, base)
     return X.transcript_coverage(t.videos, t.transcripts)
 
 
 def transcript_language_mix_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane, transcripts per detected language and their share."""
     t = _tables(spark, base)
     return X.transcript_language_mix(t.transcripts, t.videos)
 
 
 def transcript_length_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate transcript length quantiles per language, exact count and extremes."""
     return X.transcript_length_quantiles(_tables(spark, base).transcripts)
 
 
 def provider_error_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per provider and status code, failed replies and how many would be retried."""
     return X.provider_error_summary(_tables(spark, base).provider_responses)
 
 
 # ---- runs --------------------------------------------------------------------------------------------
 
 def daily_summary_job(spark: SparkSession, base: str, days: int = 7, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per lane and start date over recent runs: counts, totals and success percentage."""
     return U.daily_summary(_tables(spark, base).job_runs, as_of, days)
 
 
 def health_report_job(spark: SparkSession, base: str, days: int = 7, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The daily summary with a to-do count, displayed percentage and green/yellow/red band."""
     return U.health_report(U.daily_summary(_tables(spark, base).job_runs, as_of, days))
 
 
 def run_open_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, executor: str = "worker-spark") -> DataFrame:
+    """Open one running run per lane; the runs and their start lines are written."""
     t = _tables(spark, base)
     lanes = t.archive_pages.select("state", "source").unionByName(t.listing_pages.select("state", "source"))
     opened = U.run_open(lanes, as_of, executor)
@@ -452,16 +513,19 @@ def run_open_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, exe
 
 
 def run_log_job(spark: SparkSession, base: str) -> DataFrame:
+    """Log lines of known runs, numbered per run."""
     t = _tables(spark, base)
     return U.run_log(t.job_logs, t.job_runs)
 
 
 def run_counters_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every run with its counters recomputed from counter events."""
     t = _tables(spark, base)
     return U.run_counters(t.job_runs, t.run_events)
 
 
 def run_finalize_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Close open runs from their counters and crash lines; returns the next job_runs."""
     t = _tables(spark, base)
     nxt, crash_logs = U.run_finalize(t.job_runs, t.run_events, t.job_logs, as_of)
     out = fresh_dir(spark, "run-finalize")
@@ -471,28 +535,34 @@ def run_finalize_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF)
 
 
 def run_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: counters, need-work and duration in seconds and as text."""
     return U.run_summary(_tables(spark, base).job_runs)
 
 
 def stale_runs_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, hours: int = 10) -> DataFrame:
+    """Runs still open long after they started, with their last log time."""
     t = _tables(spark, base)
     return U.stale_runs(t.job_runs, t.job_logs, as_of, hours)
 
 
 def counter_reconcile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs whose stored counters differ from their counter events."""
     t = _tables(spark, base)
     return U.counter_reconcile(t.job_runs, t.run_events)
 
 
 def run_duration_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate run duration quantiles per lane, exact count and maximum."""
     return U.run_duration_quantiles(_tables(spark, base).job_runs)
 
 
 def log_level_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Log lines per day and level, with the runs that wrote them."""
     return U.log_level_daily(_tables(spark, base).job_logs)
 
 
 def run_error_logs_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The latest error lines of each run."""
     return U.run_error_logs(_tables(spark, base).job_logs, k)
 
 
