@@ -161,6 +161,7 @@ def _forest(ids: np.ndarray, links: np.ndarray, others: np.ndarray) -> list[tupl
 def _compare(percent: int):
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         """One pair of blocks of a cluster (or one block with itself)."""
+        part = part[part["items"].map(len) > 0]
         first = part["block"] == part["lo"]
         a = part[first]
         b = part[~first] if (part["lo"] != part["hi"]).any() else a
@@ -187,7 +188,6 @@ def _verified(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, width: int
     parts = (
         texts.join(members, "id")
         .select("component", "id", items("text").alias("items"), "blocks", F.expr("pmod(xxhash64(id), blocks)").alias("block"))
-        .where("size(items) > 0")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")})
     )
