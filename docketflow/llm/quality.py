@@ -169,7 +169,8 @@ def fit_forest(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
         """Only texts that pass the hard rules have something to say here."""
         return pd.Series([None if fails(counts) else found for counts, found in map(statistics, texts)])
 
-    found = rows.select("doc_id", "quality", ratios("text").alias("r")).where("r IS NOT NULL").toPandas()
+    found = rows.select("doc_id", "quality", ratios("text").alias("r")).toPandas()
+    found = found[found["r"].notna()]  # a filter in Spark would run the statistics on all documents, before the join
     if found.empty:
         return Forest(np.full((1, 1), -1), np.zeros((1, 1)), np.zeros((1, 1)))
     found = found.sort_values("doc_id")
