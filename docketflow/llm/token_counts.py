@@ -21,6 +21,12 @@ from docketflow.llm.words import words
 REMEMBERED = 200_000
 
 
+# Byte-level vocabularies write each byte as one visible character: bytes that are printable in
+# Latin-1 stand for themselves, the others follow, in order, from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+VISIBLE = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in _PRINTABLE)}
+
+
 class PieceCounter:
     """Counts the pieces of greedy longest-match tokenization over a vocabulary.
 
@@ -90,13 +96,8 @@ class PieceCounter:
 
 
 def byte_level_entries(vocabulary: Iterable[str]) -> list[bytes]:
-    """The byte strings of a byte-level vocabulary, which writes each byte as one visible character.
-
-    Bytes that are printable in Latin-1 stand for themselves; the others follow, in order, from U+0100 on.
-    """
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    """The byte strings of a byte-level vocabulary; entries with other characters are left out."""
+    byte = {c: b for b, c in VISIBLE.items()}
     return [bytes(byte[c] for c in entry) for entry in vocabulary if all(c in byte for c in entry)]
 
 

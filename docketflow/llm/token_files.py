@@ -14,21 +14,27 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketflow.llm.token_counts import VISIBLE
 from docketflow.session import fresh_dir
 from docketflow.sources.storage import open_file, open_new, written
 
 NO_ID = np.iinfo(np.int64).min
-# Distinct words whose ids a task remembers; the memory starts afresh beyond that.
-REMEMBERED = 300_000
+# Distinct words whose ids a worker remembers, some 300 MB; the memory starts afresh beyond that.
+REMEMBERED = 800_000
 # A blank before a visible character always starts a new piece in byte-level vocabularies.
 _BREAK = re.compile(r" (?=\S)")
+_NOT_LATIN = re.compile("[^\x21-\x7e\xa1-\u024f]")
+# The pieces that byte-level tokenizers cut a text into before they look at the vocabulary.
+_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 MANIFEST = "shard int, file string, n_documents long, n_tokens long, id_bytes int"
 
@@ -37,7 +43,8 @@ class ByteLevelEncoder:
     """Whole texts to ids with a byte-level tokenizer file, each distinct word only once.
 
     Byte-level tokenizers never join a blank and the word behind it to what stands before, so encoding
-    the parts between such places gives the ids of the whole text.
+    the parts between such places gives the ids of the whole text. Parts in Latin letters are cut
+    into pieces here and go straight to the tokenizer's model; the tokenizer cuts all others itself.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -46,9 +53,25 @@ class ByteLevelEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = Tokenizer(self.tokenizer.model)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 65536 else "I"
         self.dtype = np.dtype("<u2" if self.code == "H" else "<u4")
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _ids(self, tokenizer, texts: list[str]) -> list[bytes]:
+        return [array(self.code, x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, parts: list[str]) -> None:
+        latin, other = [], []
+        for part in parts:
+            (other if _NOT_LATIN.search(part) else latin).append(part)
+        cut = [_PIECE.findall(" " + x) for x in latin]
+        new = list({x for found in cut for x in found}.difference(self.pieces))
+        self.pieces.update(zip(new, self._ids(self.model, [x.encode().decode("latin-1").translate(VISIBLE) for x in new])))
+        self.known.update((x, b"".join(map(self.pieces.__getitem__, found))) for x, found in zip(latin, cut))
+        if other:
+            self.known.update(zip(other, self._ids(self.tokenizer, [" " + x for x in other])))
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
@@ -56,11 +79,16 @@ class ByteLevelEncoder:
         first, *rest = _BREAK.split(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(rest).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([first, *[" " + x for x in new]], add_special_tokens=False)
-        start, *more = (array(self.code, x.ids).tobytes() for x in found)
-        self.known.update(zip(new, more))
-        return start + b"".join(map(self.known.__getitem__, rest))
+            self.pieces.clear()
+        if new := set(rest).difference(self.known):
+            self._learn(list(new))
+        return self._ids(self.tokenizer, [first])[0] + b"".join(map(self.known.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
+    """One encoder for all tasks that a worker runs, so that later tasks know the words of earlier ones."""
+    return ByteLevelEncoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -79,7 +107,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
             if not len(batch):
                 continue
             if encode is None:
-                encode = ByteLevelEncoder(shared.value)
+                encode = _encoder(shared.value)
                 end, out = np.array(end_id, encode.dtype).tobytes(), open_new(f"{name}.ids")
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = encode(text.as_py()) + end
