@@ -190,6 +190,9 @@ def main_text(html: str | None) -> str:
     _score(elements)
     containers = [x for x in elements if x.tag in BLOCKS and x.tag not in HEADINGS and x.tag != "p"]
     best = max(containers, key=_value)
+    marked = [x for x in elements if x.tag == "article" and x.length >= best.length / 2]
+    if len(marked) == 1:
+        best = marked[0]
     # The whole article, if the page marks it.
     outer = best
     while outer:

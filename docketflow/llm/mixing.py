@@ -92,7 +92,7 @@ def _taken(sized: DataFrame, weights: tuple[float, ...], max_epochs: float) -> D
     first = F.min(F.struct("place", ((F.col("due") - F.col("end") + F.col("size")) / F.col("size")).alias("share")))
     plan = at_end.groupBy("source", "source_size", "target", "epochs").agg(first.alias("last"))
     plan = written(plan.withColumnRenamed("source", "s"), "mix")
-    share = F.when(F.col("last").isNull() | (F.col("place") > F.col("last.place")), 0.0).when(F.col("place") < F.col("last.place"), 1.0)
+    share = F.when(F.col("last.place").isNull() | (F.col("place") > F.col("last.place")), 0.0).when(F.col("place") < F.col("last.place"), 1.0)
     words = F.floor(F.col("size") * share.otherwise(F.col("last.share")) + 1e-9)
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("s")))
     return joined.withColumn("taken", (F.col("size") * F.col("epochs") + words).cast("long"))

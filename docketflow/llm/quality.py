@@ -126,18 +126,19 @@ def grow(rows: np.ndarray, columns: np.ndarray, trees: int = TREES, sample: int
 def telling(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
     """The fewest statistics on which the rows with bad labels lie outside what good rows show.
 
-    Takes the statistic that sets most bad rows apart, then the next one for the rest, as long
-    as it adds 5% of them. Others would only add noise: harmless texts may be unusual on
+    Takes the statistic that sets most bad rows apart (of similar ones, that with the widest gap), then the next one for
+    the rest, as long as it adds 5% of them. Others would only add noise: harmless texts may be unusual on
     them. Without rows of both kinds, or any such statistic, all are used.
     """
     columns = np.arange(rows.shape[1])
     if not good.any() or good.all():
         return columns
     low, high = np.quantile(rows[good], [MAX_GOOD_REJECTED / 2, 1 - MAX_GOOD_REJECTED / 2], axis=0)
-    outside, chosen = (rows[~good] < low) | (rows[~good] > high), []
-    left = np.ones(len(outside), bool)
-    while (gain := outside[left].sum(axis=0)).max(initial=0) >= max(1, 0.05 * len(outside)):
-        chosen.append(int(gain.argmax()))
+    bad, chosen = rows[~good], []
+    outside, left = (bad < low) | (bad > high), np.ones(len(bad), bool)
+    while (gain := outside[left].sum(axis=0)).max(initial=0) >= max(1, 0.05 * len(bad)):
+        gap = np.abs(np.median(bad[left], axis=0) - np.median(rows[good], axis=0)) / (high - low + 1e-9)
+        chosen.append(int(np.where(gain >= 0.95 * gain.max(), gap, -1).argmax()))
         left &= ~outside[:, chosen[-1]]
     return np.array(chosen) if chosen else columns
 
