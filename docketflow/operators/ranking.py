@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketflow.sources.storage import written
+
 
 def ordered_position(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str = "rank") -> DataFrame:
     """Adds a 1-based position within each group, in `order_cols` order (which must be total).
 
     The order must end in a unique key so that recomputing a lost partition numbers
-    its rows the same way.
+    its rows the same way. Sorting runs at once, not when the result is used.
     """
     keys = [F.col(c) for c in group_cols] + list(order_cols)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     local = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    # Both branches below must see the same tasks and rows. A plan that sorts twice may cut its
+    # ranges differently each time, so the numbered rows are written once.
+    local = written(local, "ranked")
     # Per (task, group): first local row number and row count. One row per group piece.
     pieces = local.groupBy("_part", *group_cols).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
