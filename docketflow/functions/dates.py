@@ -21,6 +21,9 @@ _HEARING_DATE = (
 )
 
 
+_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+
+
 def hearing_date(text: Column) -> Column:
     """First 'Month D, YYYY' date of the text as a date, or NULL.
 
@@ -43,8 +46,9 @@ def midnight_utc(day: Column) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """An ISO-8601 instant ('Z' or an offset), or NULL when it does not parse."""
-    return F.try_to_timestamp(text)
+    """An ISO-8601 instant: a date, a time and 'Z' or an offset. Anything else, or a date that does not exist, is NULL."""
+    whole = F.regexp_replace(text, r"^([^T]*T[0-9]{2}:[0-9]{2})(?=Z|[+-])", "$1:00")
+    return F.when(whole.rlike(_INSTANT), F.try_to_timestamp(whole))
 
 
 def effective_listing_date(date_text: Column, original_text: Column) -> Column:

@@ -84,8 +84,15 @@ def slug(state: Column, source: Column, title: Column, hearing_date: Column) ->
     )
 
 
+# Numeric references beyond U+10FFFF, the last code point.
+_NO_CODE_POINT = (
+    "&#(?:0*+(?:[0-9]{8,}|[2-9][0-9]{6}|1(?:[2-9][0-9]{5}|1(?:[2-9][0-9]{4}|1(?:[5-9][0-9]{3}|4(?:[2-9][0-9]{2}|1(?:[2-9][0-9]|1[2-9]))))))"
+    "|[xX]0*+(?:[0-9a-fA-F]{7,}|[2-9a-fA-F][0-9a-fA-F]{5}|1[1-9a-fA-F][0-9a-fA-F]{4}));?"
+)
+
+
 def decode_entities(col: Column) -> Column:
-    """Decode HTML character references (named and numeric)."""
-    return F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), col
-    )
+    """Decode HTML character references (named and numeric); numbers that are no code point give U+FFFD."""
+    valid = F.regexp_replace(col, _NO_CODE_POINT, "\ufffd")
+    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), valid)
+    return F.coalesce(decoded, valid)

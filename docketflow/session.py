@@ -17,6 +17,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON objects may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

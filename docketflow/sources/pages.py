@@ -17,10 +17,13 @@ from docketflow.functions.text import decode_entities, js_trim
 # Anchors whose decoded href contains this marker are archive videos (case-sensitive).
 VIDEO_LINK_MARKER = "/VideoArchivePlayer?video="
 
-_COMMENT = r"(?s)<!--.*?(-->|$)"
-_SCRIPT_OR_STYLE = r"(?is)<(script|style)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(</\1\s*>|$)"
-_ANCHOR = r"(?is)<a\b((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>(.*?)</a\s*>"
-_HREF = r"""(?is)(?:^|[\s"'])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# The inside of a start tag. Quotes count only at the start of a value, so an unquoted value may hold
+# them. Possessive repetition (++, *+) never backtracks, so a tag of any length takes constant stack.
+_ATTRIBUTES = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+|["'])*+"""
+# Comments, scripts and styles in one pattern: whichever starts first hides the others inside it.
+_HIDDEN = rf"(?is)<!--.*?(?:-->|$)|<(script|style)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+_ANCHOR = rf"(?is)<a\b({_ATTRIBUTES})>(.*?)</a\s*>"
+_HREF = r"""(?is)(?:^|[\s"'])href\s*=\s*(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+))"""
 _TAG = r"(?s)<[^>]*>"
 
 
@@ -51,7 +54,7 @@ def archive_links(pages: DataFrame, keep_blank: bool = False) -> DataFrame:
     anchor of the page; rows whose trimmed text is empty are then dropped.
     """
     ok = pages.filter(archive_page_ok(pages))
-    clean = F.regexp_replace(F.regexp_replace(F.col("html"), _COMMENT, ""), _SCRIPT_OR_STYLE, "")
+    clean = F.regexp_replace(F.col("html"), _HIDDEN, "")
     raw = F.arrays_zip(
         F.regexp_extract_all(clean, F.lit(_ANCHOR), 1).alias("attrs"),
         F.regexp_extract_all(clean, F.lit(_ANCHOR), 2).alias("inner"),
@@ -79,7 +82,6 @@ def listing_pages_classified(pages: DataFrame) -> DataFrame:
     JSON object. An object without a record array is an empty page. Each body is
     parsed once, into a variant; records stay variants until their fields are read.
     """
-    pages = pages.dropDuplicates(["snapshot_id", "page"])
     parsed = pages.withColumn("doc", F.try_parse_json(F.col("body")))
     is_object = F.try_variant_get(F.col("doc"), "$", "map<string,variant>").isNotNull()
     failed = ~is_2xx(F.col("http_status")) | F.col("body").isNull() | ~F.coalesce(is_object, F.lit(False))
