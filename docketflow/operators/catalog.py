@@ -55,14 +55,17 @@ def combine_keys(keys: DataFrame) -> DataFrame:
 
 
 def _slug_holders(catalog: DataFrame) -> DataFrame:
-    """Per slug, its two least holder ids: enough to find the least holder other than a key's own video."""
-    holders = catalog.select("slug", "id").filter(F.col("slug").isNotNull()).distinct()
-    first = holders.groupBy("slug").agg(F.min("id").alias("holder1"))
+    """Per slug, its least holder and the least one of another natural key: enough to find the least holder
+    that is not a key's own video, however many videos share the key."""
+    holder = F.struct("id", F.struct(*NATURAL_KEY).alias("key"))
+    holders = catalog.filter(F.col("slug").isNotNull()).groupBy("slug", *NATURAL_KEY).agg(F.min("id").alias("id"))
+    holders = holders.select("slug", holder.alias("holder"))
+    first = holders.groupBy("slug").agg(F.min("holder").alias("holder1"))
     second = (
         holders.join(first, "slug")
-        .filter(F.col("id") > F.col("holder1"))
+        .filter(F.col("holder.key") != F.col("holder1.key"))
         .groupBy("slug")
-        .agg(F.min("id").alias("holder2"))
+        .agg(F.min("holder").alias("holder2"))
     )
     return first.join(second, "slug", "left")
 
@@ -101,22 +104,18 @@ def merge_keys(videos: DataFrame, keys: DataFrame, as_of: str) -> MergeResult:
     # checkpointing them cuts the lineage so the batch and the catalog are not recomputed.
     keys = keys.checkpoint()
     matched = distinct_videos(videos.join(keys.select(*NATURAL_KEY).distinct(), NATURAL_KEY, "left_semi")).checkpoint()
-    candidates = distinct_videos(videos.join(keys.select("slug").distinct(), "slug", "left_semi"), "slug").checkpoint()
+    candidates = distinct_videos(videos.join(keys.select("slug").distinct(), "slug", "left_semi"), "slug", *NATURAL_KEY).checkpoint()
 
-    own = matched.groupBy(*NATURAL_KEY).agg(
-        F.min("id").alias("own_id"),
-        F.max("id").alias("own_id_max"),
-        F.min("slug").alias("own_slug"),
-        F.max("slug").alias("own_slug_max"),
-    )
-    k = keys.join(own, NATURAL_KEY, "left")
-    exempt = F.coalesce((F.col("slug") == F.col("own_slug")) | (F.col("slug") == F.col("own_slug_max")), F.lit(False))
-    k = k.join(_slug_holders(candidates), "slug", "left")
+    # A key may keep any slug that a video of its own has.
+    own = matched.select(*NATURAL_KEY).distinct()
+    own_slugs = matched.select(*NATURAL_KEY, "slug").distinct().withColumn("_own_slug", F.lit(True))
+    k = keys.join(own_slugs, [*NATURAL_KEY, "slug"], "left").join(_slug_holders(candidates), "slug", "left")
+    exempt = F.coalesce("_own_slug", F.lit(False))
 
-    def not_own(h: Column) -> Column:
-        return h.isNotNull() & ~F.coalesce((h == F.col("own_id")) | (h == F.col("own_id_max")), F.lit(False))
+    def not_own(h: str) -> Column:
+        return F.col(h).isNotNull() & ~F.col(f"{h}.key").eqNullSafe(F.struct(*NATURAL_KEY))
 
-    owner = F.when(not_own(F.col("holder1")), F.col("holder1")).when(not_own(F.col("holder2")), F.col("holder2"))
+    owner = F.when(not_own("holder1"), F.col("holder1.id")).when(not_own("holder2"), F.col("holder2.id"))
     k = k.withColumn("owner_id", F.when(~exempt, owner)).withColumn("exempt", exempt).checkpoint()
 
     # Among keys not owned elsewhere, the earliest first arrival keeps a contested slug.
@@ -295,17 +294,19 @@ def _table_violations(df: DataFrame, table: str, key_rules: list[tuple[str, list
         complete = F.lit(True)
         for c in cols:
             complete = complete & F.col(c).isNotNull()
-        value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+        parts = F.array(*[F.col(c).cast("string") for c in cols])
         entries.append(F.when(complete, F.struct(F.lit(rule).alias("rule"), F.lit(",".join(cols)).alias("columns"),
-                                                value.alias("value"), F.lit(True).alias("is_key"))))
+                                                parts.alias("parts"), F.lit(True).alias("is_key"))))
     for rule, column, cond in row_rules:
         entries.append(F.when(F.coalesce(cond, F.lit(False)),
                               F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("columns"),
-                                       F.col("id").cast("string").alias("value"), F.lit(False).alias("is_key"))))
+                                       F.array(F.col("id").cast("string")).alias("parts"), F.lit(False).alias("is_key"))))
     exploded = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select("e.*")
-    counted = exploded.groupBy("rule", "columns", "value", "is_key").agg(F.count(F.lit(1)).alias("n"))
+    counted = exploded.groupBy("rule", "columns", "parts", "is_key").agg(F.count(F.lit(1)).alias("n"))
+    # Keys are counted by their parts, since a part may hold the separator, and joined only for display.
+    value = F.when(F.size("parts") == 1, F.get("parts", F.lit(0))).otherwise(F.array_join("parts", "|"))
     return counted.filter(~F.col("is_key") | (F.col("n") > 1)).select(
-        F.lit(table).alias("table_name"), "rule", "columns", "value", "n"
+        F.lit(table).alias("table_name"), "rule", "columns", value.alias("value"), "n"
     )
 
 

@@ -155,14 +155,13 @@ def daily_summary(runs: DataFrame, as_of: str, days: int = 7) -> DataFrame:
         F.sum(F.col("items_processed").cast("long")).alias("total_success"),
         F.sum(F.col("items_failed").cast("long")).alias("total_failures"),
         F.sum(work).alias("_work"),
-        F.sum(F.when(work.isNotNull(), F.col("items_processed").cast("long"))).alias("_ok_with_work"),
     )
     pct = F.when(
         F.coalesce(F.col("_work"), F.lit(0)) != 0,
         F.round(
             F.col("total_success").cast("decimal(38,10)") * F.lit(100) / F.col("_work").cast("decimal(38,10)"), 1
         ),
-    ).cast("decimal(4,1)")
+    ).try_cast("decimal(4,1)")  # NULL counters can leave less work than successes: no percentage then
     return agg.select(
         "state", "source", "run_date", "runs_count", "total_found", "total_success", "total_failures",
         pct.alias("success_rate_pct"),
