@@ -7,16 +7,20 @@ plain DataFrame work.
 
 from __future__ import annotations
 
+import contextlib
 import os
+import posixpath
 import time
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions.errors import MIN_MEDIA_BYTES, is_2xx, transfer_message, transfer_verdict
+from docketflow.sources.storage import resolve
 from docketflow.sources.tables import distinct_videos
 
 REUSABLE_STATUSES = ["downloaded", "transcribing", "completed"]
@@ -207,21 +211,20 @@ def object_inventory(spark: SparkSession, root: str,
 
 # ---- copying media ---------------------------------------------------------------------------------
 
-def _publish(tmp: str, target: str) -> None:
+def _publish(fs: pafs.FileSystem, tmp: str, target: str) -> None:
     """Give the finished temporary file its object name, never replacing an existing object.
 
-    A hard link fails when the name exists (a retried task already landed it); the
-    temporary name, made by this copy, is then removed either way.
+    On a file tree a hard link fails when the name exists (a retried task already landed it); other stores
+    are asked first. The temporary name, made by this copy, is removed either way.
     """
-    try:
-        os.link(tmp, target)
-    except FileExistsError:
-        pass
-    except OSError:
-        if not os.path.exists(target):
-            os.rename(tmp, target)
-            return
-    os.remove(tmp)
+    if isinstance(fs, pafs.LocalFileSystem):
+        try:
+            os.link(tmp, target)
+        except FileExistsError:
+            pass
+    elif fs.get_file_info(target).type == pafs.FileType.NotFound:
+        return fs.move(tmp, target)
+    fs.delete_file(tmp)
 
 
 # An opener maps a claim row (id, url, key and any extra columns) to an iterator of byte chunks,
@@ -238,6 +241,8 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
                min_bytes: int = MIN_MEDIA_BYTES) -> DataFrame:
     """Copy each claimed source (id, url, key, ...) into `root/key` and emit one outcome row per transfer.
 
+    `root` is any location that Spark takes too. A source whose object is already stored is not read.
+
     Runs in Python workers, one opener per partition; the partition count caps the
     load on remote sources. Bytes go to a temporary name and are renamed on success,
     so a retried task never leaves a partial object and an existing object is never
@@ -250,26 +255,30 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
             rows = batch.to_pylist()
             out = []
             for r in rows:
-                target = os.path.join(root, r["key"])
+                fs, target = resolve(f"{root.rstrip('/')}/{r['key']}")
                 tmp = f"{target}.part-{uuid.uuid4().hex}"
                 got, code, exit_code, err, timed_out = 0, None, 0, None, False
                 try:
-                    os.makedirs(os.path.dirname(target), exist_ok=True)
-                    with open(tmp, "wb") as fh:
-                        for chunk in opener(r):
-                            fh.write(chunk)
-                            got += len(chunk)
-                    if got >= min_bytes:
-                        _publish(tmp, target)
+                    stored = fs.get_file_info(target)
+                    if stored.type == pafs.FileType.File and stored.size >= min_bytes:
+                        got = stored.size  # already landed: nothing to copy
                     else:
-                        os.remove(tmp)
+                        fs.create_dir(posixpath.dirname(target), recursive=True)
+                        with fs.open_output_stream(tmp, compression=None) as fh:
+                            for chunk in opener(r):
+                                fh.write(chunk)
+                                got += len(chunk)
+                        if got >= min_bytes:
+                            _publish(fs, tmp, target)
+                        else:
+                            fs.delete_file(tmp)
                 except Exception as exc:
                     code = getattr(exc, "status_code", None)
                     exit_code = getattr(exc, "exit_code", 1)
                     timed_out = bool(getattr(exc, "timed_out", False))
                     err = f"[Upload Failed] {exc}"
-                    if os.path.exists(tmp):
-                        os.remove(tmp)
+                    with contextlib.suppress(OSError):  # there may be no such file, or no such name
+                        fs.delete_file(tmp)
                 out.append({
                     "video_id": r["id"], "key": r["key"], "bytes": got if got or err is None else None,
                     "exit_code": exit_code, "timed_out": timed_out, "status_code": code, "error": err,
