@@ -290,7 +290,11 @@ def stuck_recovery_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
     write_stored(rec, f"{out}/videos", "videos")
     nxt = read_stored(spark, f"{out}/videos", "videos")
     counts = L.stuck_counts(rec)
-    counts.write.parquet(f"{out}/counts")
+    counts = _write_parquet(counts, f"{out}/counts")
+    counts.filter("warning IS NOT NULL").select(
+        "state", "source", F.lit("WARN").alias("level"), F.col("warning").alias("message"),
+        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+    ).write.parquet(f"{out}/logs")
     return nxt
 
 
@@ -394,9 +398,14 @@ def _queue_routes(t: Tables) -> DataFrame:
 
 
 def download_routing_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Route each queued video for download: claim, reuse, skip or missing."""
+    """Route each queued video for download: claim, reuse, skip or missing. The claimed catalog rows are written first."""
+    from docketflow.plans import steps as S
+
     t = _tables(spark, base)
-    routes = _queue_routes(t)
+    out = fresh_dir(spark, "download-routing")
+    routes, claimed = S.download_claims(_write_parquet(R.work_queue(t.videos), f"{out}/queue"), t.videos, as_of)
+    routes = _write_parquet(routes, f"{out}/routes")
+    _persist_videos(spark, claimed, f"{out}/claimed")
     return routes.select("id", "state", "source", "route", "reuse_key")
 
 
@@ -512,10 +521,18 @@ def run_open_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, exe
     return opened
 
 
-def run_log_job(spark: SparkSession, base: str) -> DataFrame:
-    """Log lines of known runs, numbered per run."""
+def run_log_job(spark: SparkSession, base: str, log_table: str | None = None) -> DataFrame:
+    """Append the log lines of known runs, numbered per run, to a log table; returns the appended lines.
+
+    `log_table` is a new table by default. How many lines were kept and dropped is written beside the batch.
+    """
     t = _tables(spark, base)
-    return U.run_log(t.job_logs, t.job_runs)
+    out = fresh_dir(spark, "run-log")
+    lines = _write_parquet(U.run_log(t.job_logs, t.job_runs), f"{out}/batch")
+    lines.write.mode("append").parquet(log_table or f"{out}/job_logs")
+    kept = lines.agg(F.count("*").alias("kept"))
+    kept.join(t.job_logs.agg(F.count("*").alias("_all"))).select("kept", (F.col("_all") - F.col("kept")).alias("dropped")).write.parquet(f"{out}/counts")
+    return lines
 
 
 def run_counters_job(spark: SparkSession, base: str) -> DataFrame:
@@ -617,7 +634,9 @@ def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_
     write_stored(C.apply_changes(t.videos, changed), f"{out}/videos", "videos")
     write_stored(transcripts, f"{out}/transcripts", "transcripts")
     rows = _write_parquet(rows, f"{out}/outcomes")
-    _error_logs(rows, F.col("decision") == "reply_failed").write.parquet(f"{out}/logs")
+    _error_logs(rows, F.col("outcome").isin("failed", "permanent_failure") | (F.col("decision") == "reply_failed")).write.parquet(
+        f"{out}/logs"
+    )
     return rows.select("id", "route", "outcome", "status_after", "retry_after", "last_error_after")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow import schemas
-from docketflow.functions.errors import is_retryable
+from docketflow.functions.errors import error_code, is_retryable
 from docketflow.operators import lifecycle as L
 from docketflow.operators import media as M
 from docketflow.operators import transcripts as X
@@ -44,7 +44,7 @@ def _request(ids: DataFrame, seq: int, status: Column, allowed: list[str] | None
 
 def _failure_request(rows: DataFrame, seq: int, context: str, as_of: str) -> DataFrame:
     """A failure (columns id, code, message) as a request: retryable -> failed with a retry, else permanent."""
-    retry = is_retryable(F.coalesce(F.col("code"), F.lit(0)), F.col("message"))
+    retry = is_retryable(error_code(F.col("code"), None, F.col("message")), F.col("message"))
     with_retry = rows.withColumn("_retry", retry)
     return _request(
         with_retry, seq,
