@@ -28,8 +28,8 @@ from docketflow.session import fresh_dir
 from docketflow.sources.storage import open_file, open_new, written
 
 NO_ID = np.iinfo(np.int64).min
-# Distinct words whose ids a worker remembers, some 300 MB; the memory starts afresh beyond that.
-REMEMBERED = 800_000
+# Distinct words whose ids a worker remembers, some 150 MB; the memory starts afresh beyond that.
+REMEMBERED = 300_000
 # A blank before a visible character always starts a new piece in byte-level vocabularies.
 _BREAK = re.compile(r" (?=\S)")
 _NOT_LATIN = re.compile("[^\x21-\x7e\xa1-\u024f]")
