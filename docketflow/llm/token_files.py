@@ -28,10 +28,11 @@ from docketflow.session import fresh_dir
 from docketflow.sources.storage import open_file, open_new, written
 
 NO_ID = np.iinfo(np.int64).min
-# Distinct words whose ids a worker remembers, some 150 MB; the memory starts afresh beyond that.
-REMEMBERED = 300_000
+# Distinct words whose ids a worker remembers, some 200 MB; the memory starts afresh beyond that.
+REMEMBERED = 800_000
 # A blank before a visible character always starts a new piece in byte-level vocabularies.
 _BREAK = re.compile(r" (?=\S)")
+_OTHER_BLANK = re.compile(r" (?:\s|\Z)")
 _NOT_LATIN = re.compile("[^\x21-\x7e\xa1-\u024f]")
 # The pieces that byte-level tokenizers cut a text into before they look at the vocabulary.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -62,27 +63,43 @@ class ByteLevelEncoder:
     def _ids(self, tokenizer, texts: list[str]) -> list[bytes]:
         return [array(self.code, x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, parts: list[str]) -> None:
-        latin, other = [], []
+    def _learn_pieces(self, pieces: list[str], known: dict[str, bytes], before: str = "") -> None:
+        """Adds the ids of pieces in Latin letters, each with ``before`` in front, to what is known."""
+        lines = "\n".join(pieces).encode().decode("latin-1").translate(VISIBLE)
+        before = before.translate(VISIBLE)
+        known.update(zip(pieces, self._ids(self.model, [before + x for x in lines.split(VISIBLE[10])])))
+
+    def _learn(self, parts: set[str]) -> None:
+        single, mixed, other = [], [], []
         for part in parts:
-            (other if _NOT_LATIN.search(part) else latin).append(part)
-        cut = [_PIECE.findall(" " + x) for x in latin]
-        new = list({x for found in cut for x in found}.difference(self.pieces))
-        self.pieces.update(zip(new, self._ids(self.model, [x.encode().decode("latin-1").translate(VISIBLE) for x in new])))
-        self.known.update((x, b"".join(map(self.pieces.__getitem__, found))) for x, found in zip(latin, cut))
+            (other if _NOT_LATIN.search(part) else single if part.isalpha() else mixed).append(part)
+        # A blank belongs to the first piece; the pieces after it are remembered apart.
+        cut = [_PIECE.findall(" " + x) for x in mixed]
+        firsts = {found[0][1:] for found in cut if len(found) > 1}
+        single += firsts.difference(self.known, single)
+        single += [x for x, found in zip(mixed, cut) if len(found) == 1]
+        if single:
+            self._learn_pieces(single, self.known, " ")
+        if later := {x for found in cut for x in found[1:]}.difference(self.pieces):
+            self._learn_pieces(list(later), self.pieces)
+        for part, found in zip(mixed, cut):
+            if len(found) > 1:
+                self.known[part] = self.known[found[0][1:]] + b"".join([self.pieces[x] for x in found[1:]])
         if other:
             self.known.update(zip(other, self._ids(self.tokenizer, [" " + x for x in other])))
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        first, *rest = _BREAK.split(text)
+        first, *rest = _BREAK.split(text) if _OTHER_BLANK.search(text) else text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
             self.pieces.clear()
-        if new := set(rest).difference(self.known):
-            self._learn(list(new))
-        return self._ids(self.tokenizer, [first])[0] + b"".join(map(self.known.__getitem__, rest))
+        ids = list(map(self.known.get, rest))
+        if None in ids:
+            self._learn({x for x, found in zip(rest, ids) if found is None})
+            ids = [self.known[x] if found is None else found for x, found in zip(rest, ids)]
+        return self._ids(self.tokenizer, [first])[0] + b"".join(ids)
 
 
 @lru_cache(maxsize=1)
