@@ -327,14 +327,14 @@ def work_queue_job(spark: SparkSession, base: str, limit: int = 1000, max_retrie
     return R.work_queue(_tables(spark, base).videos, limit, max_retries)
 
 
-def lane_backlog_job(spark: SparkSession, base: str) -> DataFrame:
+def lane_backlog_job(spark: SparkSession, base: str, max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> DataFrame:
     """Per lane: queued, in-flight, finished, abandoned and permanently failed counts."""
-    return R.lane_backlog(_tables(spark, base).videos)
+    return R.lane_backlog(_tables(spark, base).videos, max_retries)
 
 
-def abandoned_videos_job(spark: SparkSession, base: str) -> DataFrame:
+def abandoned_videos_job(spark: SparkSession, base: str, max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> DataFrame:
     """Per lane, failed videos with retries used up, newest hearing first."""
-    return R.abandoned_videos(_tables(spark, base).videos)
+    return R.abandoned_videos(_tables(spark, base).videos, max_retries)
 
 
 def abandoned_report_job(spark: SparkSession, base: str, lane: tuple[str, str] | None = None) -> DataFrame:
@@ -642,27 +642,28 @@ def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_
 
 def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, providers: list[str],
                   videos: DataFrame | None = None, transcripts: DataFrame | None = None,
-                  queue: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  queue: DataFrame | None = None,
+                  max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Download then transcription for every queued video; returns (rows, next videos, next transcripts)."""
     from docketflow.plans import steps as S
 
     videos = videos if videos is not None else t.videos
     transcripts = transcripts if transcripts is not None else t.transcripts
-    queue = queue if queue is not None else _write_parquet(R.work_queue(videos), f"{out}/queue")
-    routes, claimed = S.download_claims(queue, videos, as_of)
+    queue = queue if queue is not None else _write_parquet(R.work_queue(videos, max_retries=max_retries), f"{out}/queue")
+    routes, claimed = S.download_claims(queue, videos, as_of, max_retries)
     routes = _write_parquet(routes, f"{out}/download_routes")
     claimed = _persist_videos(spark, claimed, f"{out}/download_claimed")
-    down, after_down = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of)
+    down, after_down = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of, max_retries)
     down = _write_parquet(down, f"{out}/download_outcomes")
     after_down = _persist_videos(spark, after_down, f"{out}/downloaded")
     ready = down.filter(F.col("outcome").isin("downloaded", "reused")).select(
         "id", F.col("s3_key_after").alias("media_location")
     )
-    t_routes, t_claimed = S.transcription_claims(ready, after_down, transcripts, as_of)
+    t_routes, t_claimed = S.transcription_claims(ready, after_down, transcripts, as_of, max_retries)
     t_routes = _write_parquet(t_routes, f"{out}/transcribe_routes")
     t_claimed = _persist_videos(spark, t_claimed, f"{out}/transcribe_claimed")
     trans, t_changed, next_transcripts = S.transcription_results(
-        t_routes, t_claimed, transcripts, t.provider_responses, as_of, providers
+        t_routes, t_claimed, transcripts, t.provider_responses, as_of, providers, max_retries
     )
     t_changed = _persist_videos(spark, t_changed, f"{out}/transcribed")
     changed = C.apply_changes(after_down, t_changed)

@@ -28,7 +28,8 @@ UNKNOWN_PROVIDER = "unknown provider"
 
 
 def _request(ids: DataFrame, seq: int, status: Column, allowed: list[str] | None, as_of: str,
-             s3_key: Column | None = None, last_error: Column | None = None, increment: Column | None = None) -> DataFrame:
+             s3_key: Column | None = None, last_error: Column | None = None, increment: Column | None = None,
+             max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> DataFrame:
     """Normalised requests (see lifecycle.REQUEST_COLUMNS), one per row of `ids`."""
     allowed_col = F.array(*[F.lit(a) for a in allowed]) if allowed is not None else F.lit(None).cast("array<string>")
     return ids.select(
@@ -37,12 +38,13 @@ def _request(ids: DataFrame, seq: int, status: Column, allowed: list[str] | None
         (s3_key if s3_key is not None else F.lit(None).cast("string")).alias("s3_key"),
         (last_error if last_error is not None else F.lit(None).cast("string")).alias("last_error"),
         (increment if increment is not None else F.lit(False)).alias("increment_retry"),
-        F.lit(schemas.DEFAULT_MAX_RETRIES).alias("max_retries"),
+        F.lit(max_retries).alias("max_retries"),
         F.lit(as_of).cast("timestamp").alias("applied_at"),
     )
 
 
-def _failure_request(rows: DataFrame, seq: int, context: str, as_of: str) -> DataFrame:
+def _failure_request(rows: DataFrame, seq: int, context: str, as_of: str,
+                     max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> DataFrame:
     """A failure (columns id, code, message) as a request: retryable -> failed with a retry, else permanent."""
     retry = is_retryable(error_code(F.col("code"), None, F.col("message")), F.col("message"))
     with_retry = rows.withColumn("_retry", retry)
@@ -51,7 +53,7 @@ def _failure_request(rows: DataFrame, seq: int, context: str, as_of: str) -> Dat
         F.when(F.col("_retry"), F.lit("failed")).otherwise(F.lit("permanent_failure")),
         schemas.ACTIVE_STATUSES, as_of,
         last_error=L.failure_message(F.lit(context), F.col("message")),
-        increment=F.col("_retry"),
+        increment=F.col("_retry"), max_retries=max_retries,
     )
 
 
@@ -67,21 +69,22 @@ def queued_rows(queue: DataFrame, videos: DataFrame) -> DataFrame:
     return distinct_videos(videos.join(queue.select("id").distinct(), "id", "left_semi"))
 
 
-def download_claims(queue: DataFrame, videos: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+def download_claims(queue: DataFrame, videos: DataFrame, as_of: str,
+                    max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame]:
     """Routes of the queue and its catalog rows with every 'claim' route set to downloading.
 
     Only queued rows are returned; `catalog.apply_changes` puts them back into the catalog.
     """
     rows = queued_rows(queue, videos)
-    routes = M.download_routing(queue, rows)
+    routes = M.download_routing(queue, rows, max_retries)
     claims = routes.filter(F.col("route") == "claim")
-    claim_reqs = _request(claims, 1, F.lit("downloading"), ["pending", "failed"], as_of)
+    claim_reqs = _request(claims, 1, F.lit("downloading"), ["pending", "failed"], as_of, max_retries=max_retries)
     claimed, _ = L.apply_requests(rows, claim_reqs)
     return routes, claimed
 
 
 def download_results(routes: DataFrame, claimed: DataFrame, probes: DataFrame, outcomes: DataFrame,
-                     as_of: str) -> tuple[DataFrame, DataFrame]:
+                     as_of: str, max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame]:
     """Fold pre-flight, stored objects and transfer outcomes onto the claimed catalog.
 
     Returns (per-id outcome rows, next catalog).
@@ -109,13 +112,13 @@ def download_results(routes: DataFrame, claimed: DataFrame, probes: DataFrame, o
     landed = d.filter(F.col("decision").isin("stored", "copied")).withColumn(
         "_key", F.when(F.col("decision") == "stored", F.col("key")).otherwise(F.col("t_key"))
     )
-    land_reqs = _request(landed, 2, F.lit("downloaded"), ["downloading"], as_of, s3_key=F.col("_key"))
+    land_reqs = _request(landed, 2, F.lit("downloaded"), ["downloading"], as_of, s3_key=F.col("_key"), max_retries=max_retries)
     failed = d.filter(F.col("decision").isin("preflight_failed", "copy_failed")).select(
         "id",
         F.when(F.col("decision") == "preflight_failed", F.col("status_code")).otherwise(F.col("t_code")).alias("code"),
         F.when(F.col("decision") == "preflight_failed", F.col("error")).otherwise(F.col("t_message")).alias("message"),
     )
-    fail_reqs = _failure_request(failed, 2, UPLOAD_CONTEXT, as_of)
+    fail_reqs = _failure_request(failed, 2, UPLOAD_CONTEXT, as_of, max_retries)
     nxt, _ = L.apply_requests(claimed, land_reqs.unionByName(fail_reqs))
     after = _after(nxt)
     outcome = (
@@ -133,13 +136,13 @@ def download_results(routes: DataFrame, claimed: DataFrame, probes: DataFrame, o
 
 
 def transcription_claims(queue: DataFrame, videos: DataFrame, transcripts: DataFrame,
-                         as_of: str) -> tuple[DataFrame, DataFrame]:
+                         as_of: str, max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame]:
     """Routes of the queue (id, media_location) and its catalog rows with 'transcribe' routes claimed."""
     rows = queued_rows(queue, videos)
-    routes = X.transcribe_routing(queue, rows, transcripts)
+    routes = X.transcribe_routing(queue, rows, transcripts, max_retries)
     to_claim = routes.filter(F.col("route") == "transcribe")
     claimed, _ = L.apply_requests(
-        rows, _request(to_claim, 1, F.lit("transcribing"), ["downloaded", "failed"], as_of)
+        rows, _request(to_claim, 1, F.lit("transcribing"), ["downloaded", "failed"], as_of, max_retries=max_retries)
     )
     return routes, claimed
 
@@ -158,7 +161,8 @@ def latest_replies(responses: DataFrame, providers: list[str]) -> DataFrame:
 
 
 def transcription_results(routes: DataFrame, claimed: DataFrame, transcripts: DataFrame, responses: DataFrame,
-                          as_of: str, providers: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+                          as_of: str, providers: list[str],
+                          max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fold transcripts and provider replies onto the claimed catalog.
 
     Returns (per-id outcome rows, next catalog, next transcripts).
@@ -175,13 +179,13 @@ def transcription_results(routes: DataFrame, claimed: DataFrame, transcripts: Da
     preflight = _failure_request(
         t.filter(F.col("decision") == "error").select("id", F.lit(None).cast("int").alias("code"),
                                                       F.lit(PREFLIGHT_MESSAGE).alias("message")),
-        2, PREFLIGHT_CONTEXT, as_of,
+        2, PREFLIGHT_CONTEXT, as_of, max_retries,
     )
-    complete = _request(t.filter(F.col("decision").isin("complete", "saved")), 2, F.lit("completed"), None, as_of)
+    complete = _request(t.filter(F.col("decision").isin("complete", "saved")), 2, F.lit("completed"), None, as_of, max_retries=max_retries)
     failed = _failure_request(
         t.filter(F.col("decision") == "reply_failed").select("id", F.col("status_code").alias("code"),
                                                              F.col("error_message").alias("message")),
-        2, TRANSCRIBE_CONTEXT, as_of,
+        2, TRANSCRIBE_CONTEXT, as_of, max_retries,
     )
     nxt, _ = L.apply_requests(claimed, preflight.unionByName(complete).unionByName(failed))
     saved = t.filter(F.col("decision") == "saved").select(

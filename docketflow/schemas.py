@@ -72,9 +72,9 @@ PROVIDER_RESPONSES = _struct(
     ("received_at", TS),
 )
 
-# The paged listing body: {record, allFiles: [{_id, date, original_date, user, metadata: {...}}]}.
-# Records are kept as variants so that one malformed element never voids its page.
-LISTING_BODY = "struct<record: variant, allFiles: array<variant>>"
+STATUS_CHANGES = _struct(
+    ("video_id", S), ("seq", L), ("status", S), ("retry_count", I), ("last_error", S), ("changed_at", TS),
+)
 
 # Record fields read out of each listing element, as (output column, JSON path).
 LISTING_RECORD_FIELDS = [
@@ -109,6 +109,7 @@ TABLES = {
     "source_probes": SOURCE_PROBES,
     "transfer_outcomes": TRANSFER_OUTCOMES,
     "provider_responses": PROVIDER_RESPONSES,
+    "status_changes": STATUS_CHANGES,
 }
 
 VIDEO_STATUSES = [

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "videos", "transcripts", "job_runs", "job_logs", "run_events", "archive_pages", "listing_pages",
     "transition_requests", "failure_events", "source_probes", "transfer_outcomes", "provider_responses",
+    "status_changes",
 ]
 
 
