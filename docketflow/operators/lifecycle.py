@@ -96,36 +96,44 @@ def _fold_step(acc: Column, r: Column) -> Column:
     )
 
 
-def apply_requests(videos: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold normalised requests into the catalog; returns (next catalog, per-request outcomes).
+def fold_requests(videos: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
+    """The next catalog rows of the requested videos, each with `outcomes`, an array of what came of its requests.
+
+    With `how` "left", all other videos follow unchanged, with NULL outcomes.
 
     Each video's requests are sorted by (time, NULL times last; kind; seq) and folded
     with `aggregate` against its row, all JVM-side. Requests are grouped before the
     join, so the catalog meets one row per requested video; a video's requests are
-    its lifecycle steps, a short list.
+    its lifecycle steps, a short list. Write the result when more than one output needs it.
     """
-    catalog = distinct_videos(videos)
     order = [F.col("ev_time").isNull().alias("k0"), F.col("ev_time").alias("k1"), F.col("ev_rank").alias("k2"),
              F.col("seq").alias("k3")]
     payload = [F.col(c) for c in REQUEST_COLUMNS if c != "id"]
     grouped = requests.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(*order, *payload))).alias("_reqs"))
-    joined = catalog.join(grouped, "id", "left")
     outcome_type = "array<struct<seq:bigint,ev_rank:int,accepted:boolean,status_before:string,status_after:string,retry_before:int,retry_after:int>>"
     init = F.struct(*[F.col(c).alias(c) for c in _STATE], F.array().cast(outcome_type).alias("outcomes"))
-    folded = joined.withColumn("_fold", F.when(F.col("_reqs").isNotNull(), F.aggregate("_reqs", init, _fold_step)))
-    next_catalog = folded.select(
-        *[F.when(F.col("_fold").isNotNull(), F.col(f"_fold.{c}")).otherwise(F.col(c)).alias(c) if c in _STATE else F.col(c)
-          for c in schemas.VIDEO_COLUMNS]
-    )
-    known = folded.filter(F.col("_fold").isNotNull()).select("id", F.explode("_fold.outcomes").alias("o")).select(
+    folded = distinct_videos(videos).join(grouped, "id", how).withColumn("_fold", F.aggregate("_reqs", init, _fold_step))
+    new = {c: F.when(F.col("_reqs").isNotNull(), F.col(f"_fold.{c}")).otherwise(F.col(c)).alias(c) for c in _STATE}
+    return folded.select(*[new.get(c, F.col(c)) for c in schemas.VIDEO_COLUMNS], "_fold.outcomes")
+
+
+def request_outcomes(folded: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request from the folded rows; requests for unknown videos are refused."""
+    known = folded.select("id", F.explode("outcomes").alias("o")).select(
         "o.seq", "o.ev_rank", "id", "o.accepted", "o.status_before", "o.status_after", "o.retry_before", "o.retry_after"
     )
-    unknown = requests.join(videos.select("id"), "id", "left_anti").select(
+    unknown = requests.join(folded.select("id"), "id", "left_anti").select(
         "seq", "ev_rank", "id", F.lit(False).alias("accepted"),
         *[F.lit(None).cast(t).alias(n) for n, t in
           [("status_before", "string"), ("status_after", "string"), ("retry_before", "int"), ("retry_after", "int")]],
     )
-    return next_catalog, known.unionByName(unknown)
+    return known.unionByName(unknown)
+
+
+def apply_requests(videos: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold normalised requests into the catalog; returns (next catalog, per-request outcomes)."""
+    folded = fold_requests(videos, requests, "left")
+    return folded.select(*schemas.VIDEO_COLUMNS), request_outcomes(folded, requests)
 
 
 def status_transition(videos: DataFrame, requests: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:

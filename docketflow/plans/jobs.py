@@ -192,10 +192,10 @@ def discover_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEF
 def transcript_upsert_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The next transcripts table after merging the latest successful provider reply per video."""
     t = _tables(spark, base)
-    nxt = X.transcript_upsert(t.transcripts, X.successful_replies(t.provider_responses, t.videos), as_of)
     out = fresh_dir(spark, "transcript-upsert")
-    write_stored(nxt, out, "transcripts")
-    return read_stored(spark, out, "transcripts")
+    replies = _write_parquet(X.successful_replies(t.provider_responses, t.videos), f"{out}/replies")
+    write_stored(X.transcript_upsert(t.transcripts, replies, as_of), f"{out}/transcripts", "transcripts")
+    return read_stored(spark, f"{out}/transcripts", "transcripts")
 
 
 def table_io_job(spark: SparkSession, base: str) -> DataFrame:
@@ -251,12 +251,12 @@ def transcript_lookup_job(spark: SparkSession, base: str) -> DataFrame:
 def status_transition_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Apply status requests in order per video; returns one outcome per request."""
     t = _tables(spark, base)
-    nxt, outcomes = L.apply_requests(t.videos, L.requests_from_table(t.transition_requests, as_of))
+    requests = L.requests_from_table(t.transition_requests, as_of)
     out = fresh_dir(spark, "status-transition")
-    # The per-video fold runs once: its outcome rows are written, then the catalog.
-    outcomes.write.parquet(f"{out}/outcomes")
-    write_stored(nxt, f"{out}/videos", "videos")
-    return spark.read.parquet(f"{out}/outcomes").select(
+    # The per-video fold runs once: both outputs are made from its written rows.
+    folded = _write_parquet(L.fold_requests(t.videos, requests), f"{out}/folded")
+    write_stored(C.apply_changes(t.videos, folded), f"{out}/videos", "videos")
+    return _write_parquet(L.request_outcomes(folded, requests), f"{out}/outcomes").select(
         "seq", "id", "accepted", "status_before", "status_after", "retry_before", "retry_after"
     )
 
@@ -270,12 +270,11 @@ def failure_classify_job(spark: SparkSession, base: str) -> DataFrame:
 def failure_apply_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Apply processing errors to the catalog; returns the next catalog."""
     t = _tables(spark, base)
-    nxt, outcomes = L.failure_apply(t.videos, t.failure_events, as_of)
+    requests = L.requests_from_failures(t.failure_events, as_of)
     out = fresh_dir(spark, "failure-apply")
-    write_stored(nxt, f"{out}/videos", "videos")
-    applied = outcomes.filter("accepted").join(
-        L.requests_from_failures(t.failure_events, as_of).select("seq", "last_error"), "seq"
-    )
+    folded = _write_parquet(L.fold_requests(t.videos, requests), f"{out}/folded")
+    write_stored(C.apply_changes(t.videos, folded), f"{out}/videos", "videos")
+    applied = L.request_outcomes(folded, requests).filter("accepted").join(requests.select("seq", "last_error"), "seq")
     applied.select(
         F.lit("ERROR").alias("level"), F.concat(F.col("id"), F.lit(": "), F.col("last_error")).alias("message")
     ).write.parquet(f"{out}/logs")

@@ -18,6 +18,7 @@ from docketflow.functions.errors import error_code, is_retryable
 from docketflow.operators import lifecycle as L
 from docketflow.operators import media as M
 from docketflow.operators import transcripts as X
+from docketflow.sources.storage import written
 from docketflow.sources.tables import distinct_videos
 
 UPLOAD_CONTEXT = "Upload failed"
@@ -175,7 +176,8 @@ def transcription_results(routes: DataFrame, claimed: DataFrame, transcripts: Da
         .when(F.col("is_error"), F.lit("reply_failed"))
         .otherwise(F.lit("saved"))
     )
-    t = t.withColumn("decision", decision)
+    # Replies are parsed once: requests, transcripts and outcome rows all come from what is written here.
+    t = written(t.withColumn("decision", decision), "transcription-decisions")
     preflight = _failure_request(
         t.filter(F.col("decision") == "error").select("id", F.lit(None).cast("int").alias("code"),
                                                       F.lit(PREFLIGHT_MESSAGE).alias("message")),
