@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import os
+import random
 
 import numpy as np
 import pytest
@@ -63,6 +64,20 @@ def test_token_files_hold_what_the_tokenizer_gives(rows):
         start += len(r.ids)
 
 
+def test_remembered_words_give_the_same_ids(monkeypatch):
+    """Random texts from odd parts, made up for the test, with a memory that is emptied often."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "REMEMBERED", 50)
+    encode, plain = token_files.ByteLevelEncoder(queries.tokenizer_file()), Tokenizer.from_str(queries.tokenizer_file())
+    plain.encode_special_tokens = True
+    parts = [*" \n\t\x85\xa0aéßªµ²½1٣字\u0301'!_\x00", "  ", " ", " ", "'s", "'ll", "don't", "LL", "<|endoftext|>", "...", "Word"]
+    pick = random.Random(5)
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randrange(12)))
+        assert np.frombuffer(encode(text), encode.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def greedy(word, entries, inner):
     count = 0
     while word:
