@@ -413,3 +413,13 @@ UNION ALL
 SELECT 'job_logs', 'foreign_key', 'run_id', run_id, count(*) FROM job_logs
 WHERE run_id IS NOT NULL AND run_id NOT IN (SELECT id FROM job_runs WHERE id IS NOT NULL) GROUP BY run_id
 """
+
+STORED_CATALOG_SQL = "SELECT DISTINCT * FROM videos"
+
+VALID_CATALOG_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM videos)
+QUALIFY length(state) BETWEEN 1 AND 2 AND source <> '' AND external_id <> '' AND slug <> ''
+        AND status IN ('pending', 'downloading', 'downloaded', 'transcribing', 'completed', 'failed', 'permanent_failure')
+        AND coalesce(retry_count, 0) >= 0 AND count(*) OVER (PARTITION BY id) = 1
+        AND count(*) OVER (PARTITION BY state, source, external_id) = 1 AND count(*) OVER (PARTITION BY slug) = 1
+"""

@@ -225,25 +225,24 @@ def abandoned_filter(videos: DataFrame, max_retries: int = schemas.DEFAULT_MAX_R
     return (F.col("status") == "failed") & F.coalesce(F.col("retry_count") >= max_retries, F.lit(False))
 
 
-# Reference SQL (DuckDB dialect): retry classification of processing errors.
-FAILURE_CLASSIFY_SQL = """
-WITH c AS (
-  SELECT seq, video_id, coalesce(message, '') AS msg,
-         CASE WHEN coalesce(status_code, sdk_status_code, 0) = 0
-              THEN coalesce(TRY_CAST(nullif(regexp_extract(coalesce(message, ''), '(?i)status ([0-9]+)', 1), '') AS INT), 0)
-              ELSE coalesce(status_code, sdk_status_code) END AS code
-  FROM failure_events)
-SELECT seq, video_id, code,
-       CASE WHEN code IN (408, 425, 429, 499) THEN true
-            WHEN code BETWEEN 500 AND 599 THEN true
-            WHEN code BETWEEN 400 AND 499 THEN false
-            WHEN regexp_matches(msg, '(?i)HTTP Error 40(0|1|3|4|10)') THEN false
-            WHEN regexp_matches(msg, '(?i)(ECONNRESET|ETIMEDOUT|ENOTFOUND|ECONNREFUSED|EAI_AGAIN|fetch failed|socket hang up)')
-            THEN true
-            ELSE false END AS retryable
-FROM c
+# Reference SQL (DuckDB dialect): every processing error with its effective code and retry class.
+CLASSIFIED_ERRORS_SQL = """
+SELECT *, CASE WHEN code IN (408, 425, 429, 499) THEN true
+               WHEN code BETWEEN 500 AND 599 THEN true
+               WHEN code BETWEEN 400 AND 499 THEN false
+               WHEN regexp_matches(msg, '(?i)HTTP Error 40(0|1|3|4|10)') THEN false
+               WHEN regexp_matches(msg, '(?i)(ECONNRESET|ETIMEDOUT|ENOTFOUND|ECONNREFUSED|EAI_AGAIN|fetch failed|socket hang up)')
+               THEN true
+               ELSE false END AS retryable
+FROM (SELECT *, coalesce(message, '') AS msg,
+             CASE WHEN coalesce(status_code, sdk_status_code, 0) = 0
+                  THEN coalesce(TRY_CAST(nullif(regexp_extract(coalesce(message, ''), '(?i)status ([0-9]+)', 1), '') AS INT), 0)
+                  ELSE coalesce(status_code, sdk_status_code) END AS code
+      FROM failure_events)
 """
 
+FAILURE_CLASSIFY_SQL = f"SELECT seq, video_id, code, retryable FROM ({CLASSIFIED_ERRORS_SQL})"
+
 STUCK_RECOVERY_SQL = """
 SELECT id, state, source, external_id, slug, title, hearing_date, video_page_url, original_video_url, s3_key,
        CASE WHEN s THEN 'failed' ELSE status END AS status, retry_count,
@@ -253,3 +252,15 @@ FROM (SELECT *, status IN ('downloading', 'transcribing')
                 AND coalesce(updated_at < TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 10 HOUR, false) AS s
       FROM (SELECT DISTINCT * FROM videos))
 """
+
+RETRY_RESET_SQL = """
+SELECT * EXCLUDE (chosen) REPLACE (CASE WHEN chosen THEN 0 ELSE retry_count END AS retry_count,
+                                   CASE WHEN chosen THEN TIMESTAMPTZ '2027-01-01 00:00:00+00' ELSE updated_at END AS updated_at)
+FROM (SELECT DISTINCT *, id IN (SELECT id FROM videos WHERE status = 'failed' AND retry_count >= 5) AS chosen FROM videos)
+"""
+
+MARK_PERMANENT_FAILURE_SQL = """
+SELECT * EXCLUDE (chosen) REPLACE (CASE WHEN chosen THEN 'permanent_failure' ELSE status END AS status,
+                                   CASE WHEN chosen THEN 'Manual Review: Retries exhausted' ELSE last_error END AS last_error)
+FROM (SELECT DISTINCT *, id IN (SELECT id FROM videos WHERE status = 'failed' AND retry_count >= 5) AS chosen FROM videos)
+"""

@@ -304,14 +304,16 @@ SELECT id, 'videos/' || state || '/' || source || '/' || strftime(hearing_date,
 FROM (SELECT DISTINCT * FROM videos) WHERE hearing_date IS NOT NULL AND slug IS NOT NULL
 """
 
-TRANSFER_VALIDATE_SQL = """
-WITH v AS (
-  SELECT *, CASE WHEN coalesce(timed_out, false) OR bytes IS NULL OR bytes = 0 THEN 'no_data'
-                 WHEN exit_code IS NOT NULL AND exit_code <> 0 THEN 'bad_exit'
-                 WHEN bytes < 5242880 THEN 'too_small'
-                 WHEN status_code IS NOT NULL AND NOT (status_code BETWEEN 200 AND 299) THEN 'upload_failed'
-                 ELSE 'valid' END AS verdict
-  FROM transfer_outcomes)
+JUDGED_TRANSFERS_SQL = """
+SELECT *, CASE WHEN coalesce(timed_out, false) OR bytes IS NULL OR bytes = 0 THEN 'no_data'
+               WHEN exit_code IS NOT NULL AND exit_code <> 0 THEN 'bad_exit'
+               WHEN bytes < 5242880 THEN 'too_small'
+               WHEN status_code IS NOT NULL AND NOT (status_code BETWEEN 200 AND 299) THEN 'upload_failed'
+               ELSE 'valid' END AS verdict
+FROM transfer_outcomes
+"""
+
+TRANSFER_VALIDATE_SQL = f"""
 SELECT video_id, key, finished_at, verdict,
        CASE verdict
          WHEN 'no_data' THEN CASE WHEN coalesce(timed_out, false) THEN 'Stream timeout'
@@ -324,5 +326,41 @@ SELECT video_id, key, finished_at, verdict,
                                || ' MB). Likely a 403 or error page.'
          WHEN 'upload_failed' THEN '[Upload Failed] ' || coalesce(error, '')
        END AS message
-FROM v
+FROM ({JUDGED_TRANSFERS_SQL})
+"""
+
+MISSING_MEDIA_SQL = f"""
+SELECT * FROM (
+  SELECT DISTINCT id, state, source, status, s3_key,
+         CASE WHEN coalesce(s3_key, '') = '' THEN 'no_key' WHEN s3_key LIKE 'http%' THEN 'signed_url'
+              WHEN s3_key NOT IN (SELECT key FROM ({JUDGED_TRANSFERS_SQL}) WHERE verdict = 'valid') THEN 'not_stored' END AS reason
+  FROM videos WHERE status IN ('downloaded', 'transcribing', 'completed'))
+WHERE reason IS NOT NULL
+"""
+
+OBJECT_KEY_AUDIT_SQL = f"""
+SELECT v.id, s3_key, k.key AS expected_key,
+       CASE WHEN s3_key = k.key THEN 'match' WHEN regexp_matches(s3_key, '^https?://') THEN 'signed_url'
+            WHEN k.key IS NULL THEN 'no_expected' ELSE 'mismatch' END AS verdict
+FROM (SELECT DISTINCT * FROM videos) v LEFT JOIN ({OBJECT_KEYS_SQL}) k ON v.id = k.id
+WHERE s3_key <> ''
+"""
+
+STORAGE_USAGE_SQL = f"""
+WITH latest AS (
+  SELECT key, bytes, string_split(key, '/') AS part FROM ({JUDGED_TRANSFERS_SQL}) WHERE verdict = 'valid'
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY finished_at DESC, bytes DESC) = 1)
+SELECT part[2] AS state, part[3] AS source, TRY_CAST(part[4] || '-' || part[5] || '-01' AS DATE) AS month,
+       count(*) AS objects, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM latest WHERE regexp_matches(key, '^videos/[^/]*/[^/]*/[0-9][0-9][0-9][0-9]/[0-9][0-9]/') AND month IS NOT NULL GROUP BY ALL
+"""
+
+TRANSFER_FAILURE_RATE_SQL = f"""
+SELECT state, source, CAST(finished_at AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE verdict = 'valid') AS valid, count(*) FILTER (WHERE verdict = 'no_data') AS no_data,
+       count(*) FILTER (WHERE verdict = 'bad_exit') AS bad_exit, count(*) FILTER (WHERE verdict = 'too_small') AS too_small,
+       count(*) FILTER (WHERE verdict = 'upload_failed') AS upload_failed,
+       floor((2000 * count(*) FILTER (WHERE verdict <> 'valid') + count(*)) / (2 * count(*))) / 10 AS failure_pct
+FROM ({JUDGED_TRANSFERS_SQL}) JOIN (SELECT DISTINCT id, state, source FROM videos) ON video_id = id
+GROUP BY ALL
 """

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketflow import schemas
-from docketflow.functions.text import first_line, js_trim, shorten
-from docketflow.operators.lifecycle import failure_classify
+from docketflow.functions.text import JS_SPACE, first_line, js_trim, shorten
+from docketflow.operators.lifecycle import CLASSIFIED_ERRORS_SQL, failure_classify
 from docketflow.operators.ranking import ordered_position, top_per_group
 from docketflow.sources.tables import distinct_videos
 
@@ -250,3 +250,40 @@ FROM (SELECT DISTINCT id, state, source, status, hearing_date, updated_at FROM v
       WHERE NOT coalesce(status IN ('completed', 'permanent_failure'), false) AND retry_count < 5)
 GROUP BY state, source
 """
+
+ABANDONED_REPORT_SQL = rf"""
+SELECT state, source, rank, left(id, 8) AS short_id, CAST(hearing_date AS DATE) AS hearing_day, retry_count AS retries,
+       CASE WHEN length(title) > 50 THEN left(title, 47) || '...' ELSE title END AS title,
+       CASE WHEN length(line) > 40 THEN left(line, 37) || '...' ELSE line END AS error,
+       count(*) OVER (PARTITION BY state, source) AS total
+FROM (SELECT *, regexp_replace(regexp_replace(coalesce(last_error, 'No error logged'), '[\r\n]+', ' ', 'g'),
+                               '^{JS_SPACE}+|{JS_SPACE}+$', '', 'g') AS line
+      FROM ({ABANDONED_VIDEOS_SQL}))
+"""
+
+TOP_ERROR_MESSAGES_SQL = rf"""
+SELECT state, source, CAST(row_number() OVER (PARTITION BY state, source ORDER BY videos DESC, message) AS INT) AS rank, message, videos
+FROM (SELECT state, source, regexp_replace(regexp_extract(last_error, '^[^\r\n]*'), '^{JS_SPACE}+|{JS_SPACE}+$', '', 'g') AS message,
+             count(*) AS videos
+      FROM (SELECT DISTINCT * FROM videos) WHERE status IN ('failed', 'permanent_failure') AND last_error IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+DAILY_INGEST_VOLUME_SQL = """
+SELECT state, source, CAST(created_at AS DATE) AS day, count(*) AS added, count(*) FILTER (WHERE status = 'completed') AS completed,
+       CAST(quantile_disc(floor((epoch_us(created_at) - epoch_us(hearing_date)) / 86400000000), 0.5) AS INT) AS median_lag_days
+FROM (SELECT DISTINCT * FROM videos) WHERE created_at IS NOT NULL GROUP BY ALL
+"""
+
+FAILURE_BREAKDOWN_SQL = f"""
+SELECT state, source, context, retryable, count(*) AS events, count(DISTINCT video_id) AS videos,
+       min(occurred_at) AS first_at, max(occurred_at) AS last_at
+FROM ({CLASSIFIED_ERRORS_SQL}) LEFT JOIN (SELECT DISTINCT id, state, source FROM videos) ON video_id = id
+GROUP BY ALL
+"""
+
+APPROX_TOP_ERRORS_SQL = r"""
+SELECT message, est_count, CAST(sum(est_count) OVER () AS BIGINT) AS n
+FROM (SELECT regexp_extract(message, '^[^\r\n]*') AS message, count(*) AS est_count FROM failure_events WHERE message IS NOT NULL GROUP BY ALL)
+QUALIFY est_count >= 0.01 * n
+"""
