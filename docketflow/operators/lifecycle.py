@@ -96,6 +96,27 @@ def _fold_step(acc: Column, r: Column) -> Column:
     )
 
 
+_OUTCOMES = ("array<struct<seq:bigint,ev_rank:int,accepted:boolean,status_before:string,status_after:string,"
+             "retry_before:int,retry_after:int>>")
+# Requests are folded in runs of this many: adding an outcome then copies only those of its run, not all earlier ones.
+_RUN = 64
+
+
+def _fold(row: Column, requests: Column) -> Column:
+    """A row's state after its sorted requests, and their outcomes as one array a run."""
+    def state(of: Column, outcomes: Column) -> Column:
+        return F.struct(*[of[c].alias(c) for c in _STATE], outcomes.alias("outcomes"))
+
+    def fold_run(acc: Column, run: Column) -> Column:
+        end = F.aggregate(run, state(acc, F.array().cast(_OUTCOMES)), _fold_step)
+        # Through a one-entry array the run is computed once, however often its result is read.
+        return F.transform(F.array(end), lambda x: state(x, F.concat(acc["outcomes"], F.array(x["outcomes"]))))[0]
+
+    starts = F.sequence(F.lit(1), F.size(requests), F.lit(_RUN))
+    runs = F.transform(starts, lambda at: F.slice(requests, at, F.lit(_RUN)))
+    return F.aggregate(runs, state(row, F.array().cast(f"array<{_OUTCOMES}>")), fold_run)
+
+
 def fold_requests(videos: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
     """The next catalog rows of the requested videos, each with `outcomes`, an array of what came of its requests.
 
@@ -110,11 +131,12 @@ def fold_requests(videos: DataFrame, requests: DataFrame, how: str = "inner") ->
              F.col("seq").alias("k3")]
     payload = [F.col(c) for c in REQUEST_COLUMNS if c != "id"]
     grouped = requests.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(*order, *payload))).alias("_reqs"))
-    outcome_type = "array<struct<seq:bigint,ev_rank:int,accepted:boolean,status_before:string,status_after:string,retry_before:int,retry_after:int>>"
-    init = F.struct(*[F.col(c).alias(c) for c in _STATE], F.array().cast(outcome_type).alias("outcomes"))
-    folded = distinct_videos(videos).join(grouped, "id", how).withColumn("_fold", F.aggregate("_reqs", init, _fold_step))
+    row = F.struct(*_STATE)
+    folded = distinct_videos(videos).join(grouped, "id", how).withColumn(
+        "_fold", F.when(F.col("_reqs").isNotNull(), _fold(row, F.col("_reqs")))
+    )
     new = {c: F.when(F.col("_reqs").isNotNull(), F.col(f"_fold.{c}")).otherwise(F.col(c)).alias(c) for c in _STATE}
-    return folded.select(*[new.get(c, F.col(c)) for c in schemas.VIDEO_COLUMNS], "_fold.outcomes")
+    return folded.select(*[new.get(c, F.col(c)) for c in schemas.VIDEO_COLUMNS], F.flatten("_fold.outcomes").alias("outcomes"))
 
 
 def request_outcomes(folded: DataFrame, requests: DataFrame) -> DataFrame:
