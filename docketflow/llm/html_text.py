@@ -3,7 +3,8 @@
 Every block of text earns points for its length and its commas and passes them to the elements
 around it, less the further out they are. An element's points are discounted by the share of its
 text that is links. The best element holds the article; neighbours that score well, or read
-like text, belong to it.
+like text, belong to it. Tags and names that mark page furniture count only after a look at the
+text inside: forms and layout elements often stand around the whole page.
 """
 
 from __future__ import annotations
@@ -22,18 +23,25 @@ BLOCKS = frozenset(
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that never hold article text.
+# Elements without any readable text.
 DROPPED = frozenset(
-    "aside button canvas datalist dialog embed footer form head iframe input math menu nav noscript object script select style svg template textarea title".split()
+    "button canvas datalist embed head iframe input math noscript object script select style svg template textarea title".split()
 )
-ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-# Words in class names and ids that mark page furniture, adverts and reader comments.
-FURNITURE = frozenset(
-    "ad ads adsense advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
-    "disqus dropdown footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notification overlay pager pagination "
-    "paywall popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor "
-    "sponsored subscribe subscription tags toolbar topbar widget widgets".split()
+# Elements that stand beside an article.
+BESIDE = frozenset("aside dialog footer menu nav".split())
+ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+# Words in class names and ids that mark the parts of a page's layout, or a page that has such parts.
+LAYOUT = frozenset(
+    "banner breadcrumb breadcrumbs dropdown footer header login masthead menu nav navbar navigation pager pagination paywall search share "
+    "sharing sidebar skip social subscription tags toolbar topbar widget widgets".split()
 )
+# Words that mark other texts than the article, which may be longer than it: reader comments, notices and adverts.
+OTHER_TEXTS = frozenset(
+    "ad ads adsense advert advertisement adverts advertising comment comments consent cookie cookies disclaimer disqus gdpr modal newsletter notice "
+    "notification overlay popup promo promoted promotion recommended related replies reply respond signup sponsor sponsored subscribe".split()
+)
+# What the marks of an element say about it.
+PLAIN, AROUND, OTHER, UNREADABLE = range(4)
 # A start tag on the left ends an open element on the right, unless one of the elements behind it stands between.
 ENDS = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"),
@@ -46,7 +54,7 @@ _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])|[^A-Za-z]+")
 class Element:
     __slots__ = ("tag", "parent", "parts", "furniture", "score", "length", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, furniture: bool = False):
+    def __init__(self, tag: str, parent: Element | None, furniture: int = PLAIN):
         self.tag, self.parent, self.parts, self.furniture = tag, parent, [], furniture
         self.score = self.length = self.linked = 0
 
@@ -72,7 +80,7 @@ class _Tree(HTMLParser):
             self._close(frozenset(("p",)), BLOCKS - {"p"})
         if tag in ENDS:
             self._close(*ENDS[tag])
-        element = Element(tag, self.at, tag in DROPPED or _is_furniture(tag, dict(attrs)))
+        element = Element(tag, self.at, _furniture(tag, dict(attrs)))
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
@@ -93,12 +101,18 @@ class _Tree(HTMLParser):
         self.at.parts.append(data)
 
 
-def _is_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
-    if "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES or "display:none" in (attrs.get("style") or "").replace(" ", "").lower():
-        return True
+def _furniture(tag: str, attrs: dict[str, str | None]) -> int:
+    if tag in DROPPED:
+        return UNREADABLE
+    role = (attrs.get("role") or "").lower()
+    if tag in BESIDE or "hidden" in attrs or role in ROLES or "display:none" in (attrs.get("style") or "").replace(" ", "").lower():
+        return OTHER
+    if tag == "form" or role == "form":
+        return AROUND
     if tag in ("article", "main") or tag in HEADINGS:
-        return False
-    return any(x.lower() in FURNITURE for key in ("class", "id") for name in (attrs.get(key) or "").split() for x in _CAMEL.split(name)[:3])
+        return PLAIN
+    words = {x.lower() for key in ("class", "id") for name in (attrs.get(key) or "").split() for x in _CAMEL.split(name)[:3]}
+    return OTHER if words & OTHER_TEXTS else AROUND if words & LAYOUT else PLAIN
 
 
 def _walk(top: Element) -> Iterator[Element]:
@@ -110,21 +124,77 @@ def _walk(top: Element) -> Iterator[Element]:
         todo += [x for x in reversed(element.parts) if type(x) is Element]
 
 
-def _prune(root: Element) -> list[Element]:
-    """Takes out page furniture, but never an element around an article; returns what is left, parents first."""
-    around = set()
+def _remove(root: Element, gone: set[Element]) -> None:
     for element in _walk(root):
+        element.parts = [x for x in element.parts if type(x) is str or x not in gone]
+
+
+def _prune(root: Element) -> list[Element]:
+    """Takes out page furniture, but never an element around the page's text; returns what is left, parents first and scored."""
+    _remove(root, {x for x in _walk(root) if x.furniture == UNREADABLE})
+    elements = list(_walk(root))
+    around = set()  # what stands around an article
+    for element in elements:
         if element.tag in ("article", "main") and not element.furniture:
             while element and element not in around:
                 around.add(element)
                 element = element.parent
-    for element in _walk(root):
-        inside = element in around and element.tag not in ("article", "main") or element.tag in ("article", "main")
-        element.parts = [
-            x for x in element.parts
-            if type(x) is str or not (x.furniture and (x not in around or x.tag in DROPPED) or x.tag == "header" and not (inside and _has_heading(x)))
-        ]
-    return list(_walk(root))
+    _score(elements)
+    # Other texts may be longer than the article, but then the page's main heading stands outside them.
+    titled = _around_heading(elements)
+    gone = set()
+    for x in elements:
+        share = (x.length - x.linked) / max(root.length - root.linked, 1)
+        if x.tag == "header":
+            unwanted = not (x.parent in around and _has_heading(x))
+        elif x.tag in BESIDE:
+            unwanted = True
+        else:
+            unwanted = x.furniture == OTHER and x not in around and share <= (0.5 if x in titled else 0.95)
+        if unwanted:
+            gone.add(x)
+    elements = _without(root, gone, elements)
+    best = max(_containers(elements), key=_value)
+    held = set()
+    while best:
+        held.add(best)
+        best = best.parent
+    gone = set()
+    for x in elements:
+        if x.furniture == AROUND and x not in around:
+            share = (x.length - x.linked) / max(root.length - root.linked, 1)
+            # What stands beside a marked article needs the main heading, too.
+            if share <= 0.95 and not ((x in titled or not around) and (x in held or share > 0.5)):
+                gone.add(x)
+    return _without(root, gone, elements)
+
+
+def _without(root: Element, gone: set[Element], elements: list[Element]) -> list[Element]:
+    """Removes elements and scores what is left."""
+    if gone:
+        _remove(root, gone)
+        elements = list(_walk(root))
+        _score(elements)
+    return elements
+
+
+def _around_heading(elements: list[Element]) -> set[Element]:
+    """The first heading of the highest level outside of headers and the like, and all elements around it."""
+    aside, headings = set(), []
+    for x in elements:  # parents first
+        if x.tag in BESIDE or x.tag == "header" or x.parent in aside:
+            aside.add(x)
+        elif x.tag in HEADINGS and x.length:
+            headings.append(x)
+    found, element = set(), min(headings, key=lambda x: x.tag, default=None)
+    while element:
+        found.add(element)
+        element = element.parent
+    return found
+
+
+def _containers(elements: list[Element]) -> list[Element]:
+    return [x for x in elements if x.tag in BLOCKS and x.tag not in HEADINGS and x.tag != "p"]
 
 
 def _has_heading(element: Element) -> bool:
@@ -158,6 +228,8 @@ def _blocks(top: Element) -> list[str]:
 
 
 def _score(elements: list[Element]) -> None:
+    for element in elements:
+        element.score = 0
     for element in reversed(elements):  # children first
         own = " ".join("".join(x if type(x) is str else "" for x in element.parts).split())
         below = [x for x in element.parts if type(x) is Element]
@@ -187,9 +259,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     elements = _prune(tree.root)
-    _score(elements)
-    containers = [x for x in elements if x.tag in BLOCKS and x.tag not in HEADINGS and x.tag != "p"]
-    best = max(containers, key=_value)
+    best = max(_containers(elements), key=_value)
     marked = [x for x in elements if x.tag == "article" and x.length >= best.length / 2]
     if len(marked) == 1:
         best = marked[0]

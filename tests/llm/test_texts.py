@@ -95,6 +95,16 @@ def test_main_text_leaves_page_furniture_out(rows):
     assert found[:3] == ["", "", ""] and found[4:] == ["deep", "plain"]
 
 
+def test_main_text_survives_layout_around_the_page():
+    """Made-up pages whose text lies inside one form, or inside an element named after a part of the layout."""
+    text = "<h2>Title</h2><p>One sentence, with a comma.</p><p>Another one, a bit longer than the first.</p>"
+    side = '<div class="sidebar"><p>About us.</p></div><div id="comments"><p>Nice, really.</p></div>'
+    want = "Title\n\nOne sentence, with a comma.\n\nAnother one, a bit longer than the first."
+    for name in ("<form id=aspnetForm>", '<div class="page has-sidebar">', '<div class="page comments-open">', "<form><div class=no-sidebar>"):
+        for inner in (f"<div>{text}</div>", f"<article>{text}</article>"):
+            assert html_text.main_text(f"<body>{name}{inner}{side}") == want, (name, inner)
+
+
 def test_url_rules_and_parts(rows):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     urls = ["https://A.Example.com/en/x?y", "http://www.example.com/en/", "http://notexample.com/en/", "http://example.com", None, "no scheme", "x://h.org#f", "x://h.org?/p"]
