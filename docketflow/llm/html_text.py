@@ -2,8 +2,8 @@
 
 Every block of text earns points for its length and its commas and passes them to the elements
 around it, less the further out they are. An element's points are discounted by the share of its
-text that is links. The best element holds the article; neighbours that score well, or read
-like text, belong to it. Tags and names that mark page furniture count only after a look at the
+text that is links. The best element holds the article or its longest section; all that stands
+around it belongs to the article, too, unless it is page furniture or mostly links. Tags and names that mark page furniture count only after a look at the
 text inside: forms and layout elements often stand around the whole page.
 """
 
@@ -274,22 +274,34 @@ def main_text(html: str | None) -> str:
     if best.tag in ("article", "main") or best.parent is None:
         return "\n\n".join(_blocks(best))
     kept, part = best, best
-    while part.parent:  # neighbours of the best element, then of what is around it
+    while part.parent:  # what is around the best element may hold further sections, however short
         around = Element("div", None)
         for x in part.parent.parts:
-            if x is part:
-                around.parts.append(kept)
-            elif type(x) is str and part is best or type(x) is Element and _belongs(x, _value(best), part is best):
-                around.parts.append(x)
+            around.parts += [kept] if x is part else [x] if type(x) is str else _unlinked(x)
         kept, part = around, part.parent
     return "\n\n".join(_blocks(kept))
 
 
-def _belongs(part: Element, best: float, near: bool) -> bool:
-    """Whether a neighbour is part of the article: it has few links, and lies right beside the best element, is a heading, or scores well."""
-    if part.linked > 0.25 * part.length:
-        return False
-    return near or part.tag in HEADINGS or part.length > 80 and _value(part) >= max(best / 5, 1)
+def _unlinked(top: Element) -> list[Element]:
+    """An element if no more than half of its text is links, else those parts of it for which this holds, in page order."""
+    found, todo = [], [top]
+    while todo:
+        element = todo.pop()
+        if 2 * element.linked <= element.length:
+            found.append(element)
+        elif any(x.tag in BLOCKS for x in _walk(element) if x is not element):
+            parts = []
+            for x in element.parts:
+                if type(x) is Element and any(y.tag in BLOCKS for y in _walk(x)):
+                    parts.append(x)
+                    continue
+                if not parts or parts[-1].parent:  # text between blocks stays together
+                    parts.append(Element("div", None))
+                parts[-1].parts.append(x)
+                parts[-1].length += len(x.strip()) if type(x) is str else x.length
+                parts[-1].linked += 0 if type(x) is str else x.linked
+            todo += reversed(parts)
+    return found
 
 
 def extract_text(html: Column) -> Column:

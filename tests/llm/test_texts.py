@@ -105,6 +105,16 @@ def test_main_text_survives_layout_around_the_page():
             assert html_text.main_text(f"<body>{name}{inner}{side}") == want, (name, inner)
 
 
+def test_main_text_keeps_short_sections():
+    """A made-up article without marks: nested sections, of which one is long, and short paragraphs further out."""
+    long, short = ["A part, and more. " * 17] * 6, "Some words. " * 12
+    section = lambda *texts: "<div><div>" + "".join(f"<p>{x}</p>" for x in texts) + "</div></div>"
+    links = "<div><div><a href=a>One page</a> <a href=b>Another page</a></div></div>"
+    page = f"<div>{links}<p>Opening.</p><div>{section(short)}{section(*long)}{section(short)}</div><div>The <b>end</b>.{links}</div></div>"
+    want = ["Opening.", short.strip(), *[x.strip() for x in long], short.strip(), "The end."]
+    assert html_text.main_text(page).split("\n\n") == want
+
+
 def test_url_rules_and_parts(rows):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     urls = ["https://A.Example.com/en/x?y", "http://www.example.com/en/", "http://notexample.com/en/", "http://example.com", None, "no scheme", "x://h.org#f", "x://h.org?/p"]
