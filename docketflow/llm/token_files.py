@@ -46,6 +46,8 @@ class ByteLevelEncoder:
     Byte-level tokenizers never join a blank and the word behind it to what stands before, so encoding
     the parts between such places gives the ids of the whole text. Parts in Latin letters are cut
     into pieces here and go straight to the tokenizer's model; the tokenizer cuts all others itself.
+    Texts that hold an added token, such as a marker for the end of a text, go to the tokenizer whole: such tokens
+    are found before anything is cut, and may take blanks beside them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -53,7 +55,7 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = Tokenizer(self.tokenizer.model)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 65536 else "I"
         self.dtype = np.dtype("<u2" if self.code == "H" else "<u4")
@@ -91,6 +93,8 @@ class ByteLevelEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(x in text for x in self.added):
+            return self._ids(self.tokenizer, [text])[0]
         first, *rest = _BREAK.split(text) if _OTHER_BLANK.search(text) else text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()

@@ -54,7 +54,7 @@ def test_token_files_hold_what_the_tokenizer_gives(rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(queries.tokenizer_file())
-    texts = ["b c", None, "", " a  b\n\n c", "x² don't 汉字 a\u0301 \x1c y", "\t", "word " * 5000]
+    texts = ["b c", None, "", " a  b\n\n c", "x² don't 汉字 a\u0301 \x1c y", "\t", "word " * 5000, "foo <|endoftext|> bar"]
     docs = [(i * 7 % 11, t) for i, t in enumerate(texts)]
     manifest = token_files.write_token_files(rows("doc_id long, text string, shard int", *[(*d, 0) for d in docs]), queries.tokenizer_file(), 2)
     found = token_files.map_documents(manifest, lambda i, start, ids: (i, start, ids.tolist()), "doc_id long, start long, ids array<int>")
@@ -70,7 +70,6 @@ def test_remembered_words_give_the_same_ids(monkeypatch):
 
     monkeypatch.setattr(token_files, "REMEMBERED", 50)
     encode, plain = token_files.ByteLevelEncoder(queries.tokenizer_file()), Tokenizer.from_str(queries.tokenizer_file())
-    plain.encode_special_tokens = True
     parts = [*" \n\t\x85\xa0aéßªµ²½1٣字\u0301'!_\x00", "  ", " ", " ", "'s", "'ll", "don't", "LL", "<|endoftext|>", "...", "Word"]
     pick = random.Random(5)
     for _ in range(3000):
