@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docketflow.sources.storage import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Places in the random order. Documents at the place where a fractional epoch ends give part of their words.
+# Places in the random order. Where a fractional epoch ends inside a place, a second order decides between its documents.
 PLACES = 4096
 
 
@@ -51,6 +51,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
 
     Uses doc_id, text and source and ignores other columns. Sizes count words; a NULL or empty text has
     none. Documents without a source form a source of their own. ``taken`` counts repeats.
+    Where a fractional epoch ends, the words still due are shared out among the documents at that place.
     Results depend only on the rows and the seed; equal rows share a place in the random order.
     """
     sized = docs.select("doc_id", "source", _size().alias("size"), _place(seed).alias("place"))
@@ -60,27 +61,24 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 11) -> DataFrame:
     """The mixed documents themselves, with all columns of ``docs``: a row for each repetition.
 
-    A document at the end of a fractional epoch appears once more with as many of its first words as are
-    still due; n_chars, if there is such a column, then follows the text.
+    Documents are repeated or left out whole. At the place where a fractional epoch ends, they are taken in a
+    finer random order as long as each brings the source nearer to its target.
     """
     whole = docs.select(F.struct("*").alias("doc"), "source", _size().alias("size"), _place(seed).alias("place"))
-    planned = _taken(whole, weights, max_epochs)
-    # One entry a repetition: NULL for a whole text, else how many words of it are still due.
-    part = F.col("taken") % F.col("size")
-    copies = F.array_repeat(F.lit(None).cast("long"), F.floor(F.col("taken") / F.col("size")).cast("int"))
-    repetitions = F.when(part > 0, F.array_append(copies, part)).otherwise(copies)
-    rows = planned.where("size > 0").select("doc", F.explode(repetitions).alias("first"))
-    out = rows.select("doc.*", F.col("first").alias("__first_words"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), F.lit(1), F.col("__first_words").cast("int")), "")
-    out = out.withColumn("text", F.when(F.col("__first_words").isNull(), F.col("text")).otherwise(cut))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("__first_words").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))
-    return out.select(*docs.columns)
+    planned = _taken(whole, weights, max_epochs).where("size > 0")
+    at_end = F.coalesce(F.col("place") == F.col("last.place"), F.lit(False))
+    once_more = F.coalesce(F.col("place") < F.col("last.place"), F.lit(False))
+    most = planned.where(~at_end).select("doc", (F.col("epochs") + once_more.cast("int")).alias("copies"))
+    # One in 4,096 documents of each source.
+    order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), F.lit("end"), "doc.doc_id", "doc.text"))
+    before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ends = planned.where(at_end).withColumn("nearer", before + F.col("size") / 2 <= F.col("last.due"))
+    rows = most.union(ends.select("doc", (F.col("epochs") + F.col("nearer").cast("int")).alias("copies")))
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")
 
 
 def _taken(sized: DataFrame, weights: tuple[float, ...], max_epochs: float) -> DataFrame:
-    """Adds source_size, target and taken to rows with a source, a size and a place."""
+    """Adds source_size, target, taken, whole epochs and the place where the last one ends to rows with a source, a size and a place."""
     places = written(sized.groupBy("source", "place").agg(F.sum("size").alias("size")), "places")
     targets = target_sizes(places.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
     targets = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0))
@@ -89,7 +87,8 @@ def _taken(sized: DataFrame, weights: tuple[float, ...], max_epochs: float) -> D
     up_to = Window.partitionBy("source").orderBy("place")
     ends = places.where("size > 0").withColumn("end", F.sum("size").over(up_to)).withColumnRenamed("source", "s")
     at_end = targets.join(ends, F.col("source").eqNullSafe(F.col("s")) & (F.col("end") > F.col("due")), "left")
-    first = F.min(F.struct("place", ((F.col("due") - F.col("end") + F.col("size")) / F.col("size")).alias("share")))
+    due = F.col("due") - F.col("end") + F.col("size")
+    first = F.min(F.struct("place", (due / F.col("size")).alias("share"), due.alias("due")))
     plan = at_end.groupBy("source", "source_size", "target", "epochs").agg(first.alias("last"))
     plan = written(plan.withColumnRenamed("source", "s"), "mix")
     share = F.when(F.col("last.place").isNull() | (F.col("place") > F.col("last.place")), 0.0).when(F.col("place") < F.col("last.place"), 1.0)

@@ -138,8 +138,21 @@ def test_mix_meets_targets(rows):
     assert sorted(found, key=str) == sorted(mixing.mix_sources(table.repartition(7)).collect(), key=str)
     mixed = mixing.mixed_documents(table)
     assert mixed.columns == table.columns
-    words = {r.doc_id: r.n for r in mixed.groupBy("doc_id").agg(F.sum(F.size(F.array_remove(F.split("text", " +"), ""))).alias("n")).collect()}
-    assert words == {k: v for k, v in ((i, sum(r.taken for r in found if r.doc_id == i)) for i in {r.doc_id for r in found}) if v}
+    given, words = {(d[0], d[1], d[2]) for d in docs}, dict.fromkeys(sizes, 0)
+    for r in mixed.collect():
+        assert (r.doc_id, r.text, r.source) in given  # whole texts only
+        words[r.source] += len(r.text.split())
+    assert all(abs(words[s] - want[s]) <= 30 for s in sizes)  # half of the longest text
+    copies = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    rows_of = {i: [r for r in found if r.doc_id == i and r.size] for i in source}
+    for i, same in rows_of.items():  # the plan's words, rounded to whole texts
+        assert sum(r.taken // r.size for r in same) <= copies.get(i, 0) <= sum(-(-r.taken // r.size) for r in same)
+
+
+def test_mix_keeps_long_texts_whole(rows):
+    docs = rows("doc_id long, text string, source string", (1, "a " * 1000, "a"), (2, "b " * 900, "a"), *[(i, "c " * 100, "b") for i in range(3, 9)])
+    texts = {r.text for r in docs.collect()}
+    assert {r.text for r in mixing.mixed_documents(docs).collect()} <= texts
 
 
 def test_pipeline_runs_on_the_small_tables(spark, small_dir):
