@@ -88,9 +88,13 @@ class UrlModel:
 
 
 def fit_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED, rounds: int = 20) -> UrlModel:
-    """Fits the trees on at most ``max_labelled`` rows of (url, blocked); rows with a NULL are ignored."""
+    """Fits the trees on at most ``max_labelled`` different URLs of (url, blocked); rows with a NULL are ignored.
+
+    A URL with both labels gets the more frequent one, and counts as blocked if they are equally frequent.
+    """
     rows = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select("url", F.col("blocked").cast("double").alias("label"))
-    rows = rows.orderBy(F.xxhash64("url"), "url", "label").limit(max_labelled)
+    rows = rows.groupBy("url").agg((F.avg("label") >= 0.5).cast("double").alias("label"))
+    rows = rows.orderBy(F.xxhash64("url"), "url").limit(max_labelled)
     rows = written(rows.withColumns({"host": url_host("url"), "path": url_path("url")}), "labelled-urls")
     kinds = {x.label: x["count"] for x in rows.groupBy("label").count().collect()}
     prior = kinds.get(1.0, 0) / max(sum(kinds.values()), 1)

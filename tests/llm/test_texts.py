@@ -137,3 +137,9 @@ def test_url_model_generalises(rows):
     model = url_filter.fit_url_model(rows("url string, blocked boolean", *data[:250], (None, True)), rounds=5)
     new = rows("url string, _b boolean", *data[250:]).withColumns({"host": url_filter.url_host("url"), "path": url_filter.url_path("url")})
     assert np.mean([r._b == r.blocked for r in model.blocks(new).collect()]) > 0.95
+
+
+def test_url_model_learns_from_different_urls(rows):
+    data = [(f"http://host{i}.org/", i % 2 == 0) for i in range(6) for _ in range(20)]
+    model = url_filter.fit_url_model(rows("url string, blocked boolean", *data), max_labelled=6, rounds=1)
+    assert model.trees is not None and model.prior == 0.5
