@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import decontaminate, html_text, mixing, near_dedup, quality, token_counts, token_files, toxicity, url_filter, warc
+from docketflow.llm import (
+    conversation_repair, decontaminate, html_text, mixing, near_dedup, periodic_runs, quality, token_counts, token_files, toxicity, url_filter, warc,
+)
 from docketflow.session import prepare
 
 URL_RULES = {
@@ -103,3 +108,46 @@ def near_dedup_job(spark: SparkSession, base: str) -> DataFrame:
 def decontamination_job(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark items that training documents contain."""
     return decontaminate.contained_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a checksum of the repaired turns for each conv_id of ``conversations``, with turns or without."""
+    summary, repaired = conversation_repair.repair_conversations(turns)
+    lines = repaired.select(F.col("conv_id").cast("string").alias("conv"), "place", F.concat_ws(":", "role", "text").alias("line"))
+    digests = lines.repartition("conv").sortWithinPartitions("conv", "place").mapInArrow(_line_digests, "conv string, digest string")
+    same = [F.col(c).eqNullSafe(F.col("id").cast("string")) for c in ("conv", "conv_id")]
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conversations.select(F.col("conv_id").alias("id")).distinct().join(summary, same[1], "left").join(digests, same[0], "left").select(
+        F.col("id").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def _line_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each conversation's lines, which arrive in order; only one line at a time is looked at."""
+    last, digest, names = None, None, ["conv", "digest"]
+    for batch in batches:
+        done = []
+        for conv, line in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+            if digest is not None and conv == last:
+                digest.update(b"\n")
+            else:
+                if digest is not None:
+                    done.append((last, digest.hexdigest()))
+                last, digest = conv, hashlib.sha256()
+            digest.update(line.encode())
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in done], pa.string()) for k in (0, 1)], names)
+    if digest is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.string()) for x in (last, digest.hexdigest())], names)
+
+
+def run_reports(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest of them, and checksums of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    line = lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n"))
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
+        F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
