@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.llm import (
-    conversation_repair, decontaminate, html_text, mixing, near_dedup, periodic_runs, quality, token_counts, token_files, toxicity, url_filter, warc,
+    conversation_repair, decontaminate, html_text, mixing, near_dedup, periodic_runs, quality, repeated_strings, token_counts, token_files, toxicity,
+    url_filter, warc,
 )
 from docketflow.session import prepare
 
@@ -110,6 +111,16 @@ def decontamination_job(spark: SparkSession, base: str) -> DataFrame:
     return decontaminate.contained_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
 
 
+def repeated_strings_job(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that a document with a smaller id has."""
+    found = repeated_strings.without_repeats(table(spark, base, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Faults, cheapest repair and a checksum of the repaired turns for each conv_id of ``conversations``, with turns or without."""
     summary, repaired = conversation_repair.repair_conversations(turns)
