@@ -36,18 +36,19 @@ LAST = 2**63 - 1
 
 _rng = np.random.default_rng(12)
 _BYTES = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_STEP, _FOLD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_STEP, _FOLD = np.array([0x9E3779B97F4A7C15], np.uint64), np.uint64(0xBF58476D1CE4E5B9)
 
-# A piece: its document's row and id, its first byte, how many strings start in it, and its hash.
-PIECE = {"row": np.int64, "doc": np.int64, "first": np.int32, "size": np.int32, "key": np.uint64}
+# A piece: its document's row and id, its first byte, how many strings start in it, the group of its hash, and a part of
+# the hash that tells it from others in that group.
+PIECE = {"row": np.int64, "doc": np.int64, "first": np.int32, "size": np.uint8, "group": np.int32, "key": np.uint32}
+LONGEST = 255
 # Rows of packed pieces, on their way to the group ``at`` of documents (home) or of hashes.
-PACKED = "at long, home boolean, row binary, doc binary, first binary, size binary, key binary, text binary"
+PACKED = "at long, home boolean, row binary, doc binary, first binary, size binary, group binary, key binary, text binary"
 Pieces = dict[str, np.ndarray]
 
 
-def _packed(pieces: Pieces, groups: int, home: bool, texts: list[bytes] | None = None) -> pa.Table:
+def _packed(pieces: Pieces, at: np.ndarray, home: bool, texts: list[bytes] | None = None) -> pa.Table:
     """One row for each group that the pieces go to."""
-    at = pieces["row"] % groups if home else (pieces["key"] % np.uint64(groups)).astype(np.int64)
     order = np.argsort(at, kind="stable")
     starts = np.flatnonzero(np.diff(at[order], prepend=-1))
     ends = np.append(starts, len(at))
@@ -100,7 +101,11 @@ def pieces(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         hashes, width = np.minimum(hashes[:-width], hashes[width:]), width * 2
     if width < span:
         hashes = np.minimum(hashes[: len(hashes) - span + width], hashes[span - width :])
-    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    starts = np.flatnonzero(new)
+    for i in np.flatnonzero(np.diff(starts, append=len(hashes)) > LONGEST):
+        new[starts[i] : starts[i + 1] if i + 1 < len(starts) else None : LONGEST] = True
+    starts = np.flatnonzero(new)
     return hashes[starts], starts, np.diff(starts, append=len(hashes))
 
 
@@ -110,9 +115,10 @@ def _send(length: int, groups: int):
     def sent(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         found = dict(zip(("key", "first", "size", "row", "doc"), map(np.concatenate, zip(*parts))))
         several, first = _shared(found)
+        found |= {"group": (found["key"] % np.uint64(groups)).astype(np.int64), "key": found["key"] >> np.uint64(32)}
         # What is known to be shared goes home at once; one piece of each hash still tells other tasks of it.
-        yield from _packed(_some(found, several), groups, True).to_batches()
-        yield from _packed(_some(found, ~several | first), groups, False).to_batches()
+        yield from _packed(home := _some(found, several), home["row"] % groups, True).to_batches()
+        yield from _packed(others := _some(found, ~several | first), others["group"], False).to_batches()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -138,7 +144,8 @@ def _find_shared(groups: int):
         if table["home"][0].as_py():
             return table
         found = _unpacked(table)
-        return _packed(_some(found, _shared(found)[0]), groups, True)
+        found = _some(found, _shared(found)[0])
+        return _packed(found, found["row"] % groups, True)
 
     return find
 
@@ -160,7 +167,8 @@ def _cut_pieces(length: int, groups: int):
                 settled[i] = True
             else:
                 cuts.append(piece)
-        return pa.concat_tables([_packed(_some(found, settled), groups, True), _packed(_some(found, ~settled), groups, False, cuts)])
+        done, rest = _some(found, settled), _some(found, ~settled)
+        return pa.concat_tables([_packed(done, done["row"] % groups, True), _packed(rest, rest["group"].astype(np.int64), False, cuts)])
 
     return cut
 
@@ -193,17 +201,24 @@ def _settle(length: int, groups: int):
         text, ends = b"".join(table["text"].to_pylist()), np.cumsum(found["size"].astype(np.int64) + length - 1).tolist()
         numbers: dict[bytes, int] = {}
         which = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in zip([0, *ends], ends)], np.int64)
-        docs = np.full(len(numbers), LAST)
+        docs, keys = np.full(len(numbers), LAST), np.empty(len(numbers), np.uint32)
         np.minimum.at(docs, which, found["doc"])
-        least = least_owners(list(numbers), docs, length)
-        lowest, highest = (np.array([f(x) for x in least], np.int64) for f in (np.min, np.max))
+        keys[which] = found["key"]
+        # Equal strings have equal hashes, so a piece that is alone with its hash shares no string with another one.
+        mixed = np.flatnonzero((np.unique(keys, return_counts=True)[1] > 1)[np.unique(keys, return_inverse=True)[1]])
+        texts = list(numbers)
+        least = dict(zip(mixed.tolist(), least_owners([texts[i] for i in mixed], docs[mixed], length)))
+        lowest, highest = docs.copy(), docs.copy()
+        for i, owners in least.items():
+            lowest[i], highest[i] = owners.min(), owners.max()
         entire = np.flatnonzero(highest[which] < found["doc"])
         parts = [_some(found, entire)]
         for i in np.flatnonzero((lowest[which] < found["doc"]) & (highest[which] >= found["doc"])):
             edges = np.flatnonzero(np.diff(least[which[i]] < found["doc"][i], prepend=False, append=False))
             part = _some(found, np.full(len(edges) // 2, i))
             parts.append(part | {"first": part["first"] + edges[::2], "size": edges[1::2] - edges[::2]})
-        return _packed({name: np.concatenate([x[name] for x in parts]) for name in PIECE}, groups, True)
+        repeated = {name: np.concatenate([x[name] for x in parts]) for name in PIECE}
+        return _packed(repeated, repeated["row"] % groups, True)
 
     return settle
 
