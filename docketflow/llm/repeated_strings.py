@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,11 @@ from docketflow.llm.suffix_order import sorted_suffixes
 
 # A piece is dealt out by the least hash of this many bytes in it.
 ANCHOR = 20
-# Bytes of text that a group of documents, or the documents behind a group of pieces, hold on average.
-GROUP_BYTES = 4_000_000
+# Bytes of text that a group of documents holds on average, and the documents behind the pieces of a group of hashes. The
+# latter is larger, so that a document has several pieces there and is named once.
+GROUP_BYTES, HASH_GROUP_BYTES = 4_000_000, 32_000_000
+# Bytes of pieces whose suffixes are sorted together.
+SORTED_TOGETHER = 8_000_000
 # Pieces that a task gathers before it sends their places.
 SENT_TOGETHER = 1_000_000
 # Documents without an id come after all others.
@@ -43,7 +47,7 @@ _STEP, _FOLD = np.array([0x9E3779B97F4A7C15], np.uint64), np.uint64(0xBF58476D1C
 PIECE = {"row": np.int64, "doc": np.int64, "first": np.int32, "size": np.uint8, "group": np.int32, "key": np.uint32}
 LONGEST = 255
 # Rows of packed pieces, on their way to the group ``at`` of documents (home) or of hashes.
-PACKED = "at long, home boolean, row binary, doc binary, first binary, size binary, group binary, key binary, text binary"
+PACKED = "at long, home boolean, pieces binary, text binary"
 Pieces = dict[str, np.ndarray]
 
 
@@ -51,18 +55,24 @@ def _packed(pieces: Pieces, at: np.ndarray, home: bool, texts: list[bytes] | Non
     """One row for each group that the pieces go to."""
     order = np.argsort(at, kind="stable")
     starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-    ends = np.append(starts, len(at))
-    columns = [pa.array(at[order[starts]], pa.int64()), pa.array(np.full(len(starts), home))]
-    for name, kind in PIECE.items():
-        data = pieces[name][order].astype(kind)
-        offsets = (ends * data.itemsize).astype(np.int32)
-        columns.append(pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
-    joined = [None if texts is None else b"".join(texts[i] for i in order[a:b]) for a, b in zip(starts, ends[1:])]
-    return pa.table([*columns, pa.array(joined, pa.binary())], ["at", "home", *PIECE, "text"])
+    ends = np.append(starts, len(at))[1:]
+    columns = [pieces[name][order].astype(kind) for name, kind in PIECE.items()]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    data = [compress(b"".join(x[a:b].tobytes() for x in columns)) for a, b in zip(starts, ends)]
+    joined = [None if texts is None else compress(b"".join([texts[i] for i in order[a:b]])) for a, b in zip(starts, ends)]
+    return pa.table({"at": pa.array(at[order[starts]], pa.int64()), "home": pa.array([home] * len(data), pa.bool_()),
+                     "pieces": pa.array(data, pa.binary()), "text": pa.array(joined, pa.binary())})
 
 
 def _unpacked(table: pa.Table) -> Pieces:
-    return {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in PIECE.items()}
+    sizes = [np.dtype(kind).itemsize for kind in PIECE.values()]
+    parts = [[] for _ in PIECE]
+    for data in table["pieces"].to_pylist():
+        data = zstandard.decompress(data)
+        bounds = np.cumsum([0, *sizes]) * (len(data) // sum(sizes))
+        for part, a, b in zip(parts, bounds, bounds[1:]):
+            part.append(data[a:b])
+    return {name: np.frombuffer(b"".join(part), kind) for part, (name, kind) in zip(parts, PIECE.items())}
 
 
 def _some(pieces: Pieces, which: np.ndarray) -> Pieces:
@@ -109,13 +119,13 @@ def pieces(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return hashes[starts], starts, np.diff(starts, append=len(hashes))
 
 
-def _send(length: int, groups: int):
+def _send(length: int, groups: int, hash_groups: int):
     """Step 1 in the tasks that read the documents: (row, doc, text) -> packed pieces."""
 
     def sent(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         found = dict(zip(("key", "first", "size", "row", "doc"), map(np.concatenate, zip(*parts))))
         several, first = _shared(found)
-        found |= {"group": (found["key"] % np.uint64(groups)).astype(np.int64), "key": found["key"] >> np.uint64(32)}
+        found |= {"group": (found["key"] % np.uint64(hash_groups)).astype(np.int64), "key": found["key"] >> np.uint64(32)}
         # What is known to be shared goes home at once; one piece of each hash still tells other tasks of it.
         yield from _packed(home := _some(found, several), home["row"] % groups, True).to_batches()
         yield from _packed(others := _some(found, ~several | first), others["group"], False).to_batches()
@@ -198,16 +208,22 @@ def _settle(length: int, groups: int):
         if table["home"][0].as_py():
             return table
         found = _unpacked(table)
-        text, ends = b"".join(table["text"].to_pylist()), np.cumsum(found["size"].astype(np.int64) + length - 1).tolist()
+        text, ends = b"".join(map(zstandard.decompress, table["text"].to_pylist())), np.cumsum(found["size"].astype(np.int64) + length - 1).tolist()
         numbers: dict[bytes, int] = {}
         which = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in zip([0, *ends], ends)], np.int64)
         docs, keys = np.full(len(numbers), LAST), np.empty(len(numbers), np.uint32)
         np.minimum.at(docs, which, found["doc"])
         keys[which] = found["key"]
         # Equal strings have equal hashes, so a piece that is alone with its hash shares no string with another one.
-        mixed = np.flatnonzero((np.unique(keys, return_counts=True)[1] > 1)[np.unique(keys, return_inverse=True)[1]])
-        texts = list(numbers)
-        least = dict(zip(mixed.tolist(), least_owners([texts[i] for i in mixed], docs[mixed], length)))
+        _, number, count = np.unique(keys, return_inverse=True, return_counts=True)
+        mixed = np.flatnonzero(count[number] > 1)
+        mixed = mixed[np.argsort(keys[mixed], kind="stable")]
+        texts, least = list(numbers), {}
+        sizes = np.cumsum([len(texts[i]) for i in mixed])
+        new = np.flatnonzero(np.diff(keys[mixed].astype(np.int64), prepend=-1))  # pieces of one hash stay together
+        bounds = [*new[np.flatnonzero(np.diff(sizes[new] // SORTED_TOGETHER, prepend=-1))].tolist(), len(mixed)]
+        for part in (mixed[a:b] for a, b in zip(bounds, bounds[1:])):
+            least |= zip(part.tolist(), least_owners([texts[i] for i in part], docs[part], length))
         lowest, highest = docs.copy(), docs.copy()
         for i, owners in least.items():
             lowest[i], highest[i] = owners.min(), owners.max()
@@ -263,12 +279,12 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < ANCHOR:
         raise ValueError(f"strings must have at least {ANCHOR} bytes")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = total // GROUP_BYTES + 1
+    groups, hash_groups = total // GROUP_BYTES + 1, total // HASH_GROUP_BYTES + 1
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     rows = rows.withColumns({"row": F.xxhash64("doc_id", "text"), "doc": F.coalesce("doc_id", F.lit(LAST))})
     texts = rows.withColumn("at", F.pmod("row", F.lit(groups))).groupBy("at")
 
-    places = rows.select("row", "doc", "text").mapInArrow(_send(length, groups), PACKED)
+    places = rows.select("row", "doc", "text").mapInArrow(_send(length, groups, hash_groups), PACKED)
     places = places.groupBy("home", "at").applyInArrow(_find_shared(groups), PACKED)
     found = texts.cogroup(places.groupBy("at")).applyInArrow(_cut_pieces(length, groups), PACKED)
     cuts = found.groupBy("home", "at").applyInArrow(_settle(length, groups), PACKED)

@@ -46,7 +46,8 @@ def plain_removal(docs, length):
 
 @pytest.mark.parametrize("group_bytes", [4_000_000, 3000])
 def test_removal_equals_a_plain_search(rows, monkeypatch, group_bytes):
-    monkeypatch.setattr(repeated_strings, "GROUP_BYTES", group_bytes)
+    for name in ("GROUP_BYTES", "HASH_GROUP_BYTES", "SORTED_TOGETHER"):
+        monkeypatch.setattr(repeated_strings, name, group_bytes)
     monkeypatch.setattr(repeated_strings, "SENT_TOGETHER", 200)
     rng = random.Random(group_bytes)
     passages = ["".join(rng.choice("abcdé .") for _ in range(rng.randrange(30, 160))) for _ in range(8)] + ["-" * 300, "ab" * 90]
