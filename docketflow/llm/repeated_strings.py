@@ -31,8 +31,8 @@ ANCHOR = 20
 # Bytes of text that a group of documents holds on average, and the documents behind the pieces of a group of hashes. The
 # latter is larger, so that a document has several pieces there and is named once.
 GROUP_BYTES, HASH_GROUP_BYTES = 4_000_000, 32_000_000
-# Bytes of pieces whose suffixes are sorted together.
-SORTED_TOGETHER = 8_000_000
+# Bytes of pieces whose suffixes are sorted together: few enough for the processor's cache.
+SORTED_TOGETHER = 1_000_000
 # Pieces that a task gathers before it sends their places.
 SENT_TOGETHER = 1_000_000
 # Documents without an id come after all others.
@@ -228,12 +228,16 @@ def _settle(length: int, groups: int):
         for i, owners in least.items():
             lowest[i], highest[i] = owners.min(), owners.max()
         entire = np.flatnonzero(highest[which] < found["doc"])
-        parts = [_some(found, entire)]
+        owners, starts, ends = [entire], [np.zeros(len(entire), np.int64)], [found["size"][entire]]
         for i in np.flatnonzero((lowest[which] < found["doc"]) & (highest[which] >= found["doc"])):
-            edges = np.flatnonzero(np.diff(least[which[i]] < found["doc"][i], prepend=False, append=False))
-            part = _some(found, np.full(len(edges) // 2, i))
-            parts.append(part | {"first": part["first"] + edges[::2], "size": edges[1::2] - edges[::2]})
-        repeated = {name: np.concatenate([x[name] for x in parts]) for name in PIECE}
+            taken = np.concatenate([[False], least[which[i]] < found["doc"][i], [False]])
+            edges = np.flatnonzero(taken[1:] != taken[:-1])
+            owners.append(np.full(len(edges) // 2, i))
+            starts.append(edges[::2])
+            ends.append(edges[1::2])
+        owners, starts, ends = map(np.concatenate, (owners, starts, ends))
+        repeated = _some(found, owners)
+        repeated |= {"first": repeated["first"] + starts, "size": ends - starts}
         return _packed(repeated, repeated["row"] % groups, True)
 
     return settle

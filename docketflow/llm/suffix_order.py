@@ -60,11 +60,12 @@ def _common(items: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.n
     same = np.zeros(len(a), np.int32)
     live = np.arange(len(a))
     for k in range(limit):
-        live = live[np.maximum(a[live], b[live]) + k < len(items)]
+        if len(live) and max(a.max(), b.max()) + k >= len(items):
+            live = live[np.maximum(a[live], b[live]) + k < len(items)]
         live = live[items[a[live] + k] == items[b[live] + k]]
         if not len(live):
             break
-        same[live] += 1
+        same[live] = k + 1
     return same
 
 
@@ -132,12 +133,14 @@ def sorted_suffixes(items: np.ndarray, limit: int, in_memory: int = IN_MEMORY, m
     """The places of all suffixes in order, and what each has in common with the one before, up to ``limit`` items."""
     if not len(items):
         return np.empty(0, np.int32), np.empty(0, np.int32)
-    values, items = np.unique(items, return_inverse=True)
     # The end counts as an item smaller than all others.
-    items = np.append(items + 1, 0).astype(np.uint8 if len(values) < 255 else np.int32)
-    step = np.sign(np.diff(items.astype(np.int64)))
-    last = np.flatnonzero(step)
-    smaller = np.append(step[last[np.searchsorted(last, np.arange(len(step)))]] > 0, True)  # than the next suffix
+    if items.dtype == np.uint8 and (seen := np.bincount(items, minlength=256) > 0).sum() < 255:
+        items = np.append(np.cumsum(seen).astype(np.uint8)[items], np.uint8(0))
+    else:
+        items = np.append(np.unique(items, return_inverse=True)[1] + 1, 0).astype(np.int32)
+    changes = np.flatnonzero(items[1:] != items[:-1])
+    rises = items[changes + 1] > items[changes]
+    smaller = np.append(np.repeat(rises, np.diff(changes, prepend=-1)), True)  # than the next suffix
     minima = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
 
     # Stretches between minima, both included. Where one begins another, the longer is the smaller.
