@@ -30,7 +30,7 @@ def hearing_date(text: Column) -> Column:
     The month is looked up ignoring case. The date is January 1 of the year plus
     (month - 1) months plus (day - 1) days, so day overflow rolls forward.
     """
-    line = F.regexp_extract(text, r"^([^\n]*)", 1)
+    line = F.regexp_extract(text, r"^([^\n\r\u2028\u2029]*)", 1)
     month_name = F.lower(F.regexp_extract(line, _HEARING_DATE, 1))
     day = F.regexp_extract(line, _HEARING_DATE, 2)
     year = F.regexp_extract(line, _HEARING_DATE, 3)

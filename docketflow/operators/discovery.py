@@ -107,9 +107,9 @@ def listing_page_limits(classified: DataFrame, max_pages: int = MAX_LISTING_PAGE
     failed = F.col("outcome") == "failed"
     with_time = classified.withColumn("snapshot_at", F.min("fetched_at").over(snap))
     in_range = with_time.filter(F.col("page").between(1, max_pages))
-    flagged = in_range.withColumn("failed", failed).withColumn(
-        "stop_here", F.col("failed") & F.coalesce(F.lag("failed").over(w), F.lit(False))
-    )
+    # A page that was never landed lies between two others, so those two don't follow each other.
+    last_failed = F.coalesce(F.lag("failed").over(w) & (F.lag("page").over(w) == F.col("page") - 1), F.lit(False))
+    flagged = in_range.withColumn("failed", failed).withColumn("stop_here", F.col("failed") & last_failed)
     flagged = flagged.withColumn(
         "stopped", F.max(F.col("stop_here").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)) > 0
     )

@@ -21,6 +21,7 @@ from docketflow.operators import discovery as D
 from docketflow.operators import lifecycle as L
 from docketflow.operators import reports as R
 from docketflow.operators import runs as U
+from docketflow.operators import transcripts as X
 from docketflow.plans import steps as S
 from docketflow.session import DEFAULT_AS_OF, prepare
 from docketflow.sources.tables import Tables, read_rows, read_stored, write_rows, write_stored
@@ -138,15 +139,13 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     t_routes, t_claimed = S.transcription_claims(ready, after_down, t.transcripts, as_of)
     t_routes = ph.table("transcribe_routes", lambda: t_routes)
     t_claimed = ph.table("transcribe_claimed", lambda: t_claimed, stored="videos")
-    t_rows, t_done, next_transcripts = S.transcription_results(
-        t_routes, t_claimed, t.transcripts, t.provider_responses, as_of, list(providers)
-    )
+    t_rows, t_done, saved = S.transcription_results(t_routes, t_claimed, t.provider_responses, as_of, list(providers))
     t_rows = ph.table("transcribe_rows", lambda: t_rows)
     t_done = ph.table("transcribed", lambda: t_done, stored="videos")
     final = ph.table(
         "videos", lambda: C.apply_changes(catalog1, C.apply_changes(after_down, t_done)), stored="videos", final=True
     )
-    transcripts_out = ph.table("transcripts", lambda: next_transcripts, stored="transcripts", final=True)
+    transcripts_out = ph.table("transcripts", lambda: X.transcript_upsert(t.transcripts, saved, as_of), stored="transcripts", final=True)
 
     # Counters: discovered rows per lane, processed or failed per queued video.
     failed_video = down_rows.select("id", "state", "source", "outcome", "last_error_after").join(

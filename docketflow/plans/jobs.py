@@ -20,6 +20,7 @@ from docketflow.operators import runs as U
 from docketflow.operators import transcripts as X
 from docketflow.session import DEFAULT_AS_OF, fresh_dir, prepare
 from docketflow.sources import pages as P
+from docketflow.sources.buckets import BucketedTable
 from docketflow.sources.tables import Tables, distinct_videos, read_rows, read_stored, write_rows, write_stored
 
 
@@ -189,13 +190,20 @@ def discover_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEF
     return C.discover_counts(lanes, batch, merge, failed)
 
 
-def transcript_upsert_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The next transcripts table after merging the latest successful provider reply per video."""
+def _stored_transcripts(t: Tables, version: str | None) -> DataFrame | BucketedTable:
+    """The transcripts of a bucketed version that an earlier job wrote, or the plain table."""
+    return BucketedTable.open(t.spark, version, schemas.TRANSCRIPTS) if version else t.transcripts
+
+
+def transcript_upsert_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, version: str | None = None) -> DataFrame:
+    """The next transcripts table after merging the latest successful provider reply per video.
+
+    With `version`, the folder of the version that an earlier job wrote, only buckets with new replies are written.
+    """
     t = _tables(spark, base)
     out = fresh_dir(spark, "transcript-upsert")
     replies = _write_parquet(X.successful_replies(t.provider_responses, t.videos), f"{out}/replies")
-    write_stored(X.transcript_upsert(t.transcripts, replies, as_of), f"{out}/transcripts", "transcripts")
-    return read_stored(spark, f"{out}/transcripts", "transcripts")
+    return X.save_transcripts(_stored_transcripts(t, version), replies, as_of, f"{out}/transcripts").rows()
 
 
 def table_io_job(spark: SparkSession, base: str) -> DataFrame:
@@ -616,22 +624,24 @@ def download_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
 
 
 def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
-                           providers: tuple[str, ...] = ("voxline",)) -> DataFrame:
+                           providers: tuple[str, ...] = ("voxline",), version: str | None = None) -> DataFrame:
+    """Transcription of the queue; `version` names the transcripts that an earlier job wrote."""
     from docketflow.plans import steps as S
 
     t = _tables(spark, base)
+    stored = _stored_transcripts(t, version)
+    transcripts = stored.rows() if version else stored
     out = fresh_dir(spark, "transcription-step")
     queue = _write_parquet(R.work_queue(t.videos).join(
         distinct_videos(t.videos, "s3_key").withColumnRenamed("s3_key", "media_location"), "id"
     ), f"{out}/queue")
-    routes, claimed = S.transcription_claims(queue, t.videos, t.transcripts, as_of)
+    routes, claimed = S.transcription_claims(queue, t.videos, transcripts, as_of)
     routes = _write_parquet(routes, f"{out}/routes")
     claimed = _persist_videos(spark, claimed, f"{out}/claimed")
-    rows, changed, transcripts = S.transcription_results(routes, claimed, t.transcripts, t.provider_responses, as_of,
-                                                         list(providers))
+    rows, changed, saved = S.transcription_results(routes, claimed, t.provider_responses, as_of, list(providers))
     changed = _persist_videos(spark, changed, f"{out}/changed")
     write_stored(C.apply_changes(t.videos, changed), f"{out}/videos", "videos")
-    write_stored(transcripts, f"{out}/transcripts", "transcripts")
+    X.save_transcripts(stored, saved, as_of, f"{out}/transcripts")
     rows = _write_parquet(rows, f"{out}/outcomes")
     _error_logs(rows, F.col("outcome").isin("failed", "permanent_failure") | (F.col("decision") == "reply_failed")).write.parquet(
         f"{out}/logs"
@@ -640,14 +650,15 @@ def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_
 
 
 def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, providers: list[str],
-                  videos: DataFrame | None = None, transcripts: DataFrame | None = None,
+                  videos: DataFrame | None = None, transcripts: DataFrame | BucketedTable | None = None,
                   queue: DataFrame | None = None,
-                  max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame, BucketedTable]:
     """Download then transcription for every queued video; returns (rows, next videos, next transcripts)."""
     from docketflow.plans import steps as S
 
     videos = videos if videos is not None else t.videos
-    transcripts = transcripts if transcripts is not None else t.transcripts
+    stored = transcripts if transcripts is not None else t.transcripts
+    transcripts = stored.rows() if isinstance(stored, BucketedTable) else stored
     queue = queue if queue is not None else _write_parquet(R.work_queue(videos, max_retries=max_retries), f"{out}/queue")
     routes, claimed = S.download_claims(queue, videos, as_of, max_retries)
     routes = _write_parquet(routes, f"{out}/download_routes")
@@ -661,15 +672,14 @@ def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, provider
     t_routes, t_claimed = S.transcription_claims(ready, after_down, transcripts, as_of, max_retries)
     t_routes = _write_parquet(t_routes, f"{out}/transcribe_routes")
     t_claimed = _persist_videos(spark, t_claimed, f"{out}/transcribe_claimed")
-    trans, t_changed, next_transcripts = S.transcription_results(
-        t_routes, t_claimed, transcripts, t.provider_responses, as_of, providers, max_retries
+    trans, t_changed, saved = S.transcription_results(
+        t_routes, t_claimed, t.provider_responses, as_of, providers, max_retries
     )
     t_changed = _persist_videos(spark, t_changed, f"{out}/transcribed")
     changed = C.apply_changes(after_down, t_changed)
     write_stored(C.apply_changes(videos, changed), f"{out}/videos", "videos")
     final = read_stored(spark, f"{out}/videos", "videos")
-    write_stored(next_transcripts, f"{out}/transcripts", "transcripts")
-    next_transcripts = read_stored(spark, f"{out}/transcripts", "transcripts")
+    next_transcripts = X.save_transcripts(stored, saved, as_of, f"{out}/transcripts")
     trans = _write_parquet(trans, f"{out}/transcribe_outcomes")
     after = final.select("id", F.col("status").alias("status_after"), F.col("retry_count").alias("retry_after"))
     failed = F.col("outcome").isin("failed", "permanent_failure") | F.coalesce(
@@ -688,10 +698,11 @@ def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, provider
 
 
 def process_queue_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
-                      providers: tuple[str, ...] = ("voxline",)) -> DataFrame:
+                      providers: tuple[str, ...] = ("voxline",), version: str | None = None) -> DataFrame:
+    """The whole queue; `version` names the transcripts that an earlier job wrote."""
     t = _tables(spark, base)
     out = fresh_dir(spark, "process-queue")
-    rows, _, _ = process_queue(spark, t, out, as_of, list(providers))
+    rows, _, _ = process_queue(spark, t, out, as_of, list(providers), transcripts=_stored_transcripts(t, version))
     rows = _write_parquet(rows, f"{out}/results")
     rows.select(
         F.lit(None).cast("string").alias("run_id"), F.col("counted").alias("kind"), F.lit(1).alias("n"),

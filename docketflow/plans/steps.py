@@ -161,17 +161,19 @@ def latest_replies(responses: DataFrame, providers: list[str]) -> DataFrame:
     ).select("video_id", "r.*")
 
 
-def transcription_results(routes: DataFrame, claimed: DataFrame, transcripts: DataFrame, responses: DataFrame,
-                          as_of: str, providers: list[str],
+def transcription_results(routes: DataFrame, claimed: DataFrame, responses: DataFrame, as_of: str, providers: list[str],
                           max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fold transcripts and provider replies onto the claimed catalog.
 
-    Returns (per-id outcome rows, next catalog, next transcripts).
+    Returns (per-id outcome rows, next catalog, replies to save as transcripts).
     """
     replies = latest_replies(responses, providers).withColumnRenamed("video_id", "id")
-    t = routes.join(replies, "id", "left")
+    t = routes.join(replies, "id", "left").join(claimed.select("id", F.col("status").alias("status_before")), "id", "left")
+    # Without media, only a video that should have some has failed; the others still await their download.
+    has_failed = F.coalesce(F.col("status_before").isin("downloaded", "transcribing"), F.lit(False))
     decision = (
-        F.when(F.col("route") != "transcribe", F.col("route"))
+        F.when((F.col("route") == "error") & ~has_failed, F.lit("not_downloaded"))
+        .when(F.col("route") != "transcribe", F.col("route"))
         .when(F.col("is_error").isNull(), F.lit("no_reply"))
         .when(F.col("is_error"), F.lit("reply_failed"))
         .otherwise(F.lit("saved"))
@@ -193,15 +195,13 @@ def transcription_results(routes: DataFrame, claimed: DataFrame, transcripts: Da
     saved = t.filter(F.col("decision") == "saved").select(
         F.col("id").alias("video_id"), "raw_json", "provider", "text", "language"
     )
-    next_transcripts = X.transcript_upsert(transcripts, saved, as_of)
     after = _after(nxt)
     outcome = (
-        F.when(F.col("decision") == "saved", F.lit("saved"))
-        .when(F.col("decision") == "no_reply", F.lit("no_reply"))
+        F.when(F.col("decision").isin("saved", "no_reply", "not_downloaded"), F.col("decision"))
         .when(F.col("decision") == "reply_failed", F.col("status_after"))
         .otherwise(F.col("route"))
     )
     rows = t.join(after, "id", "left").select(
         "id", "route", outcome.alias("outcome"), "status_after", "retry_after", "last_error_after", "decision"
     )
-    return rows, nxt, next_transcripts
+    return rows, nxt, saved

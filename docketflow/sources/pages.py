@@ -75,6 +75,23 @@ def archive_links(pages: DataFrame, keep_blank: bool = False) -> DataFrame:
     return out
 
 
+# A number outside strings that isn't a key.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9]|\s*:)"
+
+
+def quote_numbers(body: Column) -> Column:
+    """A JSON text whose numbers are strings, so that parsing keeps their spelling (``6474.50``, ``1e3``).
+
+    Escaped backslashes and quotes are set aside first, so a string ends at the next quote. A body with the control
+    characters that mark them, which no valid JSON text holds, stays as it is.
+    """
+    plain = F.replace(F.replace(body, F.lit("\\\\"), F.lit("\x03")), F.lit('\\"'), F.lit("\x02"))
+    marked = F.regexp_replace(plain, f'("[^"]*+")|({_NUMBER})', "$1\x01$2\x01")
+    quoted = F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), F.lit("\x01"), F.lit('"'))
+    restored = F.replace(F.replace(quoted, F.lit("\x02"), F.lit('\\"')), F.lit("\x03"), F.lit("\\\\"))
+    return F.when(body.rlike(r"[\x01-\x03]"), body).otherwise(restored)
+
+
 def listing_pages_classified(pages: DataFrame) -> DataFrame:
     """Listing pages with their outcome: 'failed', 'empty' or 'ok', record count and record array.
 
@@ -82,7 +99,7 @@ def listing_pages_classified(pages: DataFrame) -> DataFrame:
     JSON object. An object without a record array is an empty page. Each body is
     parsed once, into a variant; records stay variants until their fields are read.
     """
-    parsed = pages.withColumn("doc", F.try_parse_json(F.col("body")))
+    parsed = pages.withColumn("doc", F.try_parse_json(quote_numbers(F.col("body"))))
     is_object = F.try_variant_get(F.col("doc"), "$", "map<string,variant>").isNotNull()
     failed = ~is_2xx(F.col("http_status")) | F.col("body").isNull() | ~F.coalesce(is_object, F.lit(False))
     records = F.when(~failed, F.try_variant_get(F.col("doc"), "$.allFiles", "array<variant>"))
@@ -103,7 +120,7 @@ def listing_pages_classified(pages: DataFrame) -> DataFrame:
 def listing_records(classified: DataFrame) -> DataFrame:
     """One row per record of every non-failed listing page, position 1-based in its array.
 
-    Fields are read as JSON text: a missing field or JSON null gives NULL, a number its text.
+    Fields are read as JSON text: a missing field or JSON null gives NULL, a number its text as written.
     """
     exploded = classified.filter(F.col("outcome") != "failed").select(
         "state", "source", "snapshot_id", "page", "fetched_at", F.posexplode("records").alias("pos", "rec")

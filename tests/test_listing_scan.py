@@ -39,21 +39,22 @@ def scan(rows, days=1):
     for sid, pages in snaps.items():
         start = min(p[2] for p in pages.values())
         cutoff = start - dt.timedelta(days=days)
-        prev_failed, stopped, records = False, False, []
+        failed_pages, stopped, records = set(), False, []
         for page in sorted(pages):
             if not 1 <= page <= 20:
                 continue
             state, source, _, status, body = pages[page]
             try:
-                doc = json.loads(body) if body is not None else None
+                doc = json.loads(body, parse_float=str, parse_int=str) if body is not None else None
             except ValueError:
                 doc = None
             failed = status is None or not 200 <= status <= 299 or not isinstance(doc, dict)
-            if failed and prev_failed:
+            if failed and page - 1 in failed_pages:
                 stopped = True
             if stopped:
                 break
-            prev_failed = failed
+            if failed:
+                failed_pages.add(page)
             if failed:
                 continue
             for pos, rec in enumerate(doc.get("allFiles") or [], start=1):
@@ -101,7 +102,7 @@ def test_page_failures_match_loop(spark, data_root, odd_dir, folder):
     snaps = {}
     for state, source, sid, page, status, body in rows:
         try:
-            doc = json.loads(body) if body is not None else None
+            doc = json.loads(body, parse_float=str, parse_int=str) if body is not None else None
         except ValueError:
             doc = None
         failed = status is None or not 200 <= status <= 299 or not isinstance(doc, dict)
@@ -110,12 +111,7 @@ def test_page_failures_match_loop(spark, data_root, odd_dir, folder):
     want = {}
     for sid, info in snaps.items():
         pages = info["pages"]
-        stopped, prev = False, False
-        for p in sorted(p for p in pages if 1 <= p <= 20):
-            if pages[p][0] and prev:
-                stopped = True
-                break
-            prev = pages[p][0]
+        stopped = any(pages[p][0] and p > 1 and p - 1 in pages and pages[p - 1][0] for p in pages if 1 <= p <= 20)
         failed = [p for p, v in pages.items() if v[0]]
         want[sid] = (*info["lane"], len(pages), len(failed), sum(1 for v in pages.values() if v[1]), stopped,
                      min(failed) if failed else None, sorted({pages[p][2] for p in failed}))

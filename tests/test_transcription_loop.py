@@ -58,7 +58,9 @@ def expected(queue, catalog, transcripts, replies, providers=("voxline",)):
         else:
             route = "transcribe"
         outcome = route
-        if route == "error":
+        if route == "error" and status not in ("downloaded", "transcribing"):
+            outcome = "not_downloaded"
+        elif route == "error":
             (status, retry), new_err = fail((status, retry), "Pre-flight Check", None, "Valid presigned S3 URL is required.")
             err = new_err if new_err is not None else err
         elif route == "complete":
