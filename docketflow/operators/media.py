@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions.errors import MIN_MEDIA_BYTES, is_2xx, transfer_message, transfer_verdict
-from docketflow.sources.storage import resolve
+from docketflow.session import qualified
+from docketflow.sources.storage import list_files, resolve
 from docketflow.sources.tables import distinct_videos
 
 REUSABLE_STATUSES = ["downloaded", "transcribing", "completed"]
@@ -196,17 +197,12 @@ def object_inventory(spark: SparkSession, root: str,
                      key_of_path: Callable[[Column], Column] | None = None) -> DataFrame:
     """Non-empty files under `root` at any depth as (key, length); file contents are never read.
 
-    The binaryFile source lists files in parallel and, with only path and length
-    selected, never opens them. `key_of_path` maps a relative path to its key for
-    stores whose layout differs from their keys (identity by default).
+    `key_of_path` maps a relative path to its key for stores whose layout differs from
+    their keys (identity by default).
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "length")
-    prefix = F.regexp_replace(F.lit(root.rstrip("/") + "/"), r"^file:(//)?", "")
-    rel = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    key = F.substring(rel, F.length(prefix) + 1, 1 << 30)
-    if key_of_path is not None:
-        key = key_of_path(key)
-    return files.filter(F.col("length") > 0).select(key.alias("key"), F.col("length").cast("long").alias("length"))
+    path = F.col("path")
+    key = path if key_of_path is None else key_of_path(path)
+    return list_files(spark, root).filter(F.col("length") > 0).select(key.alias("key"), "length")
 
 
 # ---- copying media ---------------------------------------------------------------------------------
@@ -249,6 +245,8 @@ def land_media(claims: DataFrame, root: str, make_opener: Callable[[], Opener],
     replaced; undersized or failed copies (temporary files of this copy) are removed. Callers must write the outcome rows once, since recomputing this plan
     would copy again.
     """
+    root = qualified(claims.sparkSession, root)
+
     def copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opener = make_opener()
         for batch in batches:

@@ -9,8 +9,10 @@ calls and merges are never repeated, and nothing written is replaced.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +26,21 @@ from docketflow.operators import runs as U
 from docketflow.operators import transcripts as X
 from docketflow.plans import steps as S
 from docketflow.session import DEFAULT_AS_OF, prepare
-from docketflow.sources.tables import Tables, read_rows, read_stored, write_rows, write_stored
+from docketflow.sources.tables import Tables, read_rows, read_stored, table_path, write_rows, write_stored
 
 PHASES = [
-    "runs_opened", "recovered", "discovered", "merged", "queue", "download_routes", "download_claimed",
+    "arguments", "runs_opened", "recovered", "discovered", "merged", "slug_rejects", "queue", "download_routes", "download_claimed",
     "download_rows", "downloaded", "transcribe_routes", "transcribe_claimed", "transcribe_rows", "transcribed",
     "videos", "transcripts", "job_runs", "job_logs",
 ]
 
 
+INPUTS = [
+    "videos", "transcripts", "job_runs", "job_logs", "archive_pages", "listing_pages", "source_probes", "transfer_outcomes",
+    "provider_responses",
+]
+
+
 class StopCycle(Exception):
     """Raised when a cycle is asked to stop after a phase."""
 
@@ -86,7 +94,20 @@ class _Phases:
 
 
 def _lanes(t: Tables) -> DataFrame:
-    return t.archive_pages.select("state", "source").unionByName(t.listing_pages.select("state", "source")).distinct()
+    """Every lane that has pages or videos: all that the cycle may process."""
+    lanes = t.archive_pages.select("state", "source").unionByName(t.listing_pages.select("state", "source"))
+    return lanes.unionByName(t.videos.select("state", "source")).distinct()
+
+
+def _inputs(spark: SparkSession, base: str) -> str:
+    """A checksum over the names, sizes and times of the input tables' files."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in sorted(INPUTS):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+        for file in path.getFileSystem(conf).listStatus(path):
+            digest.update(f"{name}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}\n".encode())
+    return digest.hexdigest()
 
 
 def _log_rows(df: DataFrame, run_col: str, level: str, message) -> DataFrame:
@@ -99,7 +120,8 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     """Run (or resume) one cycle; returns the next videos, transcripts, job_runs and job_logs.
 
     `until` names a phase after which the cycle stops (raising StopCycle), leaving its
-    outputs for a later call with the same `out` to resume from.
+    outputs for a later call with the same `out` to resume from. Finished phases belong to the arguments and
+    input files they were made with; a call with others raises a ValueError and needs a new `out`.
     """
     if until is not None and until not in PHASES:
         raise ValueError(f"unknown phase {until!r}; phases are {', '.join(PHASES)}")
@@ -107,6 +129,12 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     t = Tables(spark, base)
     ph = _Phases(spark, out, until)
     lanes = _lanes(t)
+    arguments = {"as_of": as_of, "days": days, "hours": hours, "providers": ",".join(providers), "executor": executor, "inputs": _inputs(spark, base)}
+    arguments = {name: str(value) for name, value in arguments.items()}
+    first = ph.table("arguments", lambda: spark.createDataFrame(list(arguments.items()), "name string, value string").coalesce(1))
+    changed = sorted(r["name"] for r in first.collect() if arguments.get(r["name"]) != r["value"])
+    if changed:
+        raise ValueError(f"{out} holds a cycle with other {', '.join(changed)}; resume it as it was started, or use a new folder")
 
     opened = ph.table("runs_opened", lambda: U.run_open(lanes, as_of, executor))
     lane_runs = opened.select(F.col("id").alias("run_id"), "state", "source")
@@ -120,10 +148,9 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     catalog0 = C.apply_changes(t.videos, reset)
 
     batch = ph.table("discovered", lambda: D.discovered_batch(t.archive_pages, t.listing_pages, days))
-    merged_rows = ph.table(
-        "merged", lambda: C.merge_discovered(catalog0, batch, as_of).outcomes.select(*schemas.VIDEO_COLUMNS),
-        stored="videos",
-    )
+    merge = cache(lambda: C.merge_discovered(catalog0, batch, as_of))
+    merged_rows = ph.table("merged", lambda: merge().outcomes.select(*schemas.VIDEO_COLUMNS), stored="videos")
+    ph.table("slug_rejects", lambda: merge().rejects)
     catalog1 = C.apply_changes(catalog0, merged_rows)
 
     queue = ph.table("queue", lambda: R.work_queue(catalog1))
@@ -139,13 +166,14 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     t_routes, t_claimed = S.transcription_claims(ready, after_down, t.transcripts, as_of)
     t_routes = ph.table("transcribe_routes", lambda: t_routes)
     t_claimed = ph.table("transcribe_claimed", lambda: t_claimed, stored="videos")
-    t_rows, t_done, saved = S.transcription_results(t_routes, t_claimed, t.provider_responses, as_of, list(providers))
-    t_rows = ph.table("transcribe_rows", lambda: t_rows)
-    t_done = ph.table("transcribed", lambda: t_done, stored="videos")
+    # Replies are read at once, so only if one of their phases is still open.
+    transcribed = cache(lambda: S.transcription_results(t_routes, t_claimed, t.provider_responses, as_of, list(providers)))
+    t_rows = ph.table("transcribe_rows", lambda: transcribed()[0])
+    t_done = ph.table("transcribed", lambda: transcribed()[1], stored="videos")
     final = ph.table(
         "videos", lambda: C.apply_changes(catalog1, C.apply_changes(after_down, t_done)), stored="videos", final=True
     )
-    transcripts_out = ph.table("transcripts", lambda: X.transcript_upsert(t.transcripts, saved, as_of), stored="transcripts", final=True)
+    transcripts_out = ph.table("transcripts", lambda: X.transcript_upsert(t.transcripts, transcribed()[2], as_of), stored="transcripts", final=True)
 
     # Counters: discovered rows per lane, processed or failed per queued video.
     failed_video = down_rows.select("id", "state", "source", "outcome", "last_error_after").join(

@@ -7,6 +7,8 @@ and keeps side effects from repeating when Spark recomputes a plan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from docketflow.operators import transcripts as X
 from docketflow.session import DEFAULT_AS_OF, fresh_dir, prepare
 from docketflow.sources import pages as P
 from docketflow.sources.buckets import BucketedTable
+from docketflow.sources.lanes import Lane, check_lanes, with_lanes
+from docketflow.sources.storage import is_written
 from docketflow.sources.tables import Tables, distinct_videos, read_rows, read_stored, write_rows, write_stored
 
 
@@ -145,7 +149,8 @@ def approx_distinct_hearings_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- catalog merges ----------------------------------------------------------------------------------
 
-def _merge(spark: SparkSession, base: str, days: int, as_of: str) -> tuple[Tables, DataFrame, C.MergeResult]:
+def _merge(spark: SparkSession, base: str, days: int, as_of: str, lanes: DataFrame | None = None,
+           adapters: Mapping[Lane, str] | None = None) -> tuple[Tables, DataFrame, C.MergeResult]:
     """Discover once and write the batch; merge it once and write the merge output with its flags.
 
     Rejects and the changed rows are then read from what was written, so the pages are
@@ -153,7 +158,10 @@ def _merge(spark: SparkSession, base: str, days: int, as_of: str) -> tuple[Table
     """
     t = _tables(spark, base)
     out = fresh_dir(spark, "merge")
-    batch = _write_parquet(D.discovered_batch(t.archive_pages, t.listing_pages, days), f"{out}/discovered")
+    batch = with_lanes(spark, D.discovered_batch(t.archive_pages, t.listing_pages, days), adapters or {}, days)
+    if lanes is not None:
+        batch = batch.join(lanes, ["state", "source"], "left_semi").select(*batch.columns)
+    batch = _write_parquet(batch, f"{out}/discovered")
     merge = C.merge_discovered(t.videos, batch, as_of)
     outcomes = _write_parquet(merge.outcomes, f"{out}/merged")
     rejects = _write_parquet(merge.rejects, f"{out}/slug_rejects")
@@ -180,14 +188,23 @@ def rediscovery_changes_job(spark: SparkSession, base: str, days: int = 1, as_of
     return C.rediscovery_changes(merge.outcomes)
 
 
-def discover_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The whole discovery job: merge all lanes' discoveries and count per lane what happened."""
-    t, batch, merge = _merge(spark, base, days, as_of)
+def discover_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF, lanes: Iterable[Lane] | None = None,
+                 adapters: Mapping[Lane, str] | None = None) -> DataFrame:
+    """The whole discovery job: merge all lanes' discoveries and count per lane what happened.
+
+    `adapters` names the registered data source of each lane that has one beside landed pages (see
+    sources/lanes.py). `lanes` limits the job to some lanes; one without pages and source is an error.
+    """
+    t, adapters = _tables(spark, base), adapters or {}
+    known = t.archive_pages.select("state", "source").unionByName(t.listing_pages.select("state", "source")).distinct()
+    chosen = check_lanes(lanes, known, adapters) if lanes is not None else None
+    if adapters:
+        known = known.union(spark.createDataFrame(sorted(adapters), "state string, source string")).distinct()
+    _, batch, merge = _merge(spark, base, days, as_of, chosen, adapters)
     out = fresh_dir(spark, "discover")
     write_stored(merge.catalog, f"{out}/videos", "videos")
     failed = _write_parquet(D.failed_pages(t.archive_pages, t.listing_pages), f"{out}/page_errors")
-    lanes = t.archive_pages.select("state", "source").unionByName(t.listing_pages.select("state", "source")).distinct()
-    return C.discover_counts(lanes, batch, merge, failed)
+    return C.discover_counts(known if chosen is None else chosen, batch, merge, failed)
 
 
 def _stored_transcripts(t: Tables, version: str | None) -> DataFrame | BucketedTable:
@@ -531,11 +548,15 @@ def run_open_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, exe
 def run_log_job(spark: SparkSession, base: str, log_table: str | None = None) -> DataFrame:
     """Append the log lines of known runs, numbered per run, to a log table; returns the appended lines.
 
-    `log_table` is a new table by default. How many lines were kept and dropped is written beside the batch.
+    `log_table` is a new table by default; lines that it already has are not appended again. How many lines
+    were kept and dropped is written beside the batch.
     """
     t = _tables(spark, base)
     out = fresh_dir(spark, "run-log")
-    lines = _write_parquet(U.run_log(t.job_logs, t.job_runs), f"{out}/batch")
+    lines = U.run_log(t.job_logs, t.job_runs)
+    if log_table and is_written(spark, log_table):
+        lines = lines.join(spark.read.parquet(log_table).select("id"), "id", "left_anti").select(*lines.columns)
+    lines = _write_parquet(lines, f"{out}/batch")
     lines.write.mode("append").parquet(log_table or f"{out}/job_logs")
     kept = lines.agg(F.count("*").alias("kept"))
     kept.join(t.job_logs.agg(F.count("*").alias("_all"))).select("kept", (F.col("_all") - F.col("kept")).alias("dropped")).write.parquet(f"{out}/counts")

@@ -52,8 +52,15 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme: a plain path lies on the cluster's default file system, for Spark and for tasks."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toString().rstrip("/")
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, with its scheme.
 
     Outputs that must survive executor loss (claims, copy outcomes, provider
     replies, stream progress) are written below it. Only a local-mode session
@@ -70,7 +77,7 @@ def work_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return qualified(spark, root)
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

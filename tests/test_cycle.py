@@ -29,6 +29,12 @@ def test_resumed_cycle_equals_straight_cycle(spark, data_root, tmp_path):
     assert ids[0] == ids[1]
     opened = straight["job_runs"].filter(F.col("executor") == "worker-spark")
     assert opened.filter(F.col("status") == "running").count() == 0
+    # Every lane with queued videos has a run, also one without pages.
+    queued = R.work_queue(straight["videos"]).select("state", "source").distinct()
+    assert queued.join(opened, ["state", "source"], "left_anti").count() == 0
+    assert (tmp_path / "a" / "slug_rejects").is_dir()
+    with pytest.raises(ValueError, match="days"):
+        ingest_cycle(spark, base, str(tmp_path / "b"), days=3)
 
 
 def test_five_retryable_failures_abandon_a_video(spark):

@@ -1,17 +1,23 @@
 """Cases that once gave wrong results: large rankings, hostile pages, odd dates and shared keys."""
 
 import datetime as dt
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from docketflow.functions.dates import iso_instant
 from docketflow.functions.text import decode_entities
+from docketflow import schemas
+from docketflow.operators import discovery as D
 from docketflow.operators import media, runs
 from docketflow.operators.catalog import constraint_violations, merge_discovered
 from docketflow.operators.ranking import ordered_position
 from docketflow.plans import jobs
+from docketflow.sources import pages as P
+from docketflow.sources.lanes import LaneSource
 from docketflow.sources.pages import archive_links, listing_pages_classified, listing_records
 
 
@@ -122,8 +128,63 @@ def test_media_lands_below_a_uri_and_is_not_copied_twice(spark, tmp_path):
     assert [(r.key, r.length) for r in media.object_inventory(spark, root).collect()] == [("videos/a.mp4", 10)]
 
 
-def test_log_lines_are_appended(spark, odd_dir, tmp_path):
+def test_log_lines_are_appended_once(spark, odd_dir, data_root, tmp_path):
     table = str(tmp_path / "log")
     n = jobs.run_log_job(spark, odd_dir, table).count()
-    jobs.run_log_job(spark, odd_dir, table)
-    assert spark.read.parquet(table).count() == 2 * n > 0
+    assert jobs.run_log_job(spark, odd_dir, table).count() == 0
+    assert spark.read.parquet(table).count() == n > 0
+    more = jobs.run_log_job(spark, f"{data_root}/sf0.01", table).count()
+    assert spark.read.parquet(table).count() == n + more > n
+
+
+def test_inventory_lists_every_level(spark, tmp_path):
+    files = {"a.mp4": 3, "videos/_hidden/.x/b c.mp4": 5, "videos/50%/é.mp4": 7, "videos/empty.mp4": 0}
+    for name, size in files.items():
+        (tmp_path / "store" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "store" / name).write_bytes(b"x" * size)
+    for root in (f"{tmp_path}/store", f"{tmp_path}/store/", f"file://{tmp_path}/store"):
+        assert {r.key: r.length for r in media.object_inventory(spark, root).collect()} == {k: n for k, n in files.items() if n}
+
+
+def test_number_texts_are_kept(spark):
+    body = r'''{"record": 2, "allFiles": [{"_id": 6474.50, "date": 1e3, "user": "a \" 12, \\", "metadata": {"duration": -0.10, "filename": "7"}}, 5]}'''
+    page = ("MI", "senate", 1, 1, None, 200)
+    pages = spark.createDataFrame([(*page, body), (*page[:3], 2, None, 200, '{1: 2}'), (*page[:3], 3, None, 200, '{"a": 01}')], schemas.TABLES["listing_pages"])
+    classified = P.listing_pages_classified(pages)
+    assert {r.page: r.outcome for r in classified.collect()} == {1: "ok", 2: "failed", 3: "failed"}
+    first, second = P.listing_records(classified).orderBy("position").collect()
+    assert (first.record_id, first.date, first.user, first.duration, first.filename) == ("6474.50", "1e3", 'a " 12, \\', "-0.10", "7")
+    assert second.record_id is None
+
+
+def test_pages_follow_each_other_by_number(spark):
+    pages = spark.createDataFrame([("MI", "senate", s, p, None, 500 if p != 5 else 200, "{}") for s, ps in ((1, (2, 4, 5)), (2, (2, 3, 5))) for p in ps],
+                                  schemas.TABLES["listing_pages"])
+    kept = D.listing_page_limits(P.listing_pages_classified(pages)).filter("kept")
+    assert [(r.snapshot_id, r.page) for r in kept.collect()] == [(1, 5)]
+
+
+class Feed(LaneSource):
+    """A made-up feed with one video in each of two parts."""
+
+    @classmethod
+    def name(cls):
+        return "test_feed"
+
+    def parts(self, days):
+        return ["a", "b"]
+
+    def videos(self, part, days):
+        yield {"external_id": f"{part}.mp4", "title": f"Hearing {part} {days}", "hearing_date": dt.datetime(2026, 12, 31), "arrival_at": dt.datetime(2027, 1, 1)}
+
+
+def test_discovery_accepts_an_added_lane(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(Feed)
+    counts = {(r.state, r.source): (r.discovered, r.new_videos) for r in jobs.discover_job(spark, base, adapters={("OH", "house"): "test_feed"}).collect()}
+    assert counts[("OH", "house")] == (2, 2) and len(counts) > 1
+    only = jobs.discover_job(spark, base, lanes=[("OH", "house")], adapters={("OH", "house"): "test_feed"}).collect()
+    assert [(r.state, r.discovered) for r in only] == [("OH", 2)]
+    with pytest.raises(ValueError, match="nowhere"):
+        jobs.discover_job(spark, base, lanes=[("OH", "nowhere")])
