@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.llm.token_counts import VISIBLE
-from docketflow.session import fresh_dir
+from docketflow.session import fresh_dir, qualified
 from docketflow.sources.storage import open_file, open_new, written
 
 NO_ID = np.iinfo(np.int64).min
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     one with a NULL or empty text. Documents without an id come first. Rows that share an id follow
     each other in the order of their text hashes. Other columns are ignored; an empty table gives no shard.
     """
-    folder = folder or fresh_dir(docs.sparkSession, "token-files")
+    folder = qualified(docs.sparkSession, folder) if folder else fresh_dir(docs.sparkSession, "token-files")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a file of fixed size
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

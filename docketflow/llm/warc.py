@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.session import fresh_dir
+from docketflow.session import fresh_dir, qualified
 from docketflow.sources.storage import open_file, open_new, written
 
 # A frame is closed once it holds this many bytes, and a bundle once it has this many compressed ones.
@@ -123,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
     Rows that repeat that id, and rows without an id whose payload no page with an id has, are responses
     too. Other columns are ignored. An empty table gives an empty index and no file.
     """
-    folder = folder or fresh_dir(pages.sparkSession, "archives")
+    folder = qualified(pages.sparkSession, folder) if folder else fresh_dir(pages.sparkSession, "archives")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
