@@ -10,6 +10,7 @@ text inside: forms and layout elements often stand around the whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,6 +41,13 @@ OTHER_TEXTS = frozenset(
     "ad ads adsense advert advertisement adverts advertising comment comments consent cookie cookies disclaimer disqus gdpr modal newsletter notice "
     "notification overlay popup promo promoted promotion recommended related replies reply respond signup sponsor sponsored subscribe".split()
 )
+# Words that say nothing of their own in such a name, as in "comment-list" or "site-footer". A name with any other word, like
+# "related-work", names a part of the article.
+GENERIC = frozenset(
+    "area article articles bar block body bottom box btn button card col column container content count desktop entry feed fixed form global group "
+    "header heading holder id inner item items js left link links list main mobile module more news outer page panel post posts primary right row "
+    "secondary section site slot small stories sub text thread title top unit wrap wrapper".split()
+)
 # What the marks of an element say about it.
 PLAIN, AROUND, OTHER, UNREADABLE = range(4)
 # A start tag on the left ends an open element on the right, unless one of the elements behind it stands between.
@@ -65,13 +73,21 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.open = Counter()  # elements around the place reached, by tag
+
+    def _leave(self, element: Element) -> None:
+        """Ends an element and all that is open in it."""
+        while self.at is not element.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close(self, tags: frozenset[str], within: frozenset[str]) -> None:
         at = self.at
         while at.parent and at.tag not in within:
+            outer = at.parent
             if at.tag in tags:
-                self.at = at.parent
-            at = at.parent
+                self._leave(at)
+            at = outer
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -84,18 +100,21 @@ class _Tree(HTMLParser):
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         at = self.at
         while at.parent and at.tag != tag:
             if at.tag in BLOCKS and tag not in BLOCKS:
                 return  # an inline end tag closes nothing beyond its block
             at = at.parent
         if at.parent:
-            self.at = at.parent
+            self._leave(at)
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
@@ -111,8 +130,12 @@ def _furniture(tag: str, attrs: dict[str, str | None]) -> int:
         return AROUND
     if tag in ("article", "main") or tag in HEADINGS:
         return PLAIN
-    words = {x.lower() for key in ("class", "id") for name in (attrs.get(key) or "").split() for x in _CAMEL.split(name)[:3]}
-    return OTHER if words & OTHER_TEXTS else AROUND if words & LAYOUT else PLAIN
+    found = PLAIN
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        words = {x.lower() for x in _CAMEL.split(name) if x}
+        if words <= OTHER_TEXTS | LAYOUT | GENERIC:
+            found = max(found, OTHER if words & OTHER_TEXTS else AROUND if words & LAYOUT else PLAIN)
+    return found
 
 
 def _walk(top: Element) -> Iterator[Element]:

@@ -29,7 +29,7 @@ MAX_LABELLED = 20_000
 MAX_GOOD_REJECTED = 0.002
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-VERDICT = ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, anomaly double, kept boolean"
+VERDICT = ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean, anomaly double"
 
 
 def repeated_words(found: list[bytes]) -> int:

@@ -17,6 +17,8 @@ from docketflow.sources.storage import written
 
 # Labelled URLs that the trees are fitted on, at most.
 MAX_LABELLED = 50_000
+# Parts of the labelled URLs; each learns with the label statistics of the others.
+FOLDS = 5
 FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "host_parts", "top_rate", "host_rate", "host_seen"]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -69,10 +71,10 @@ class UrlModel:
     def __init__(self, trees: GBTClassificationModel | None, rates: dict[str, DataFrame], prior: float):
         self.trees, self.rates, self.prior = trees, rates, prior
 
-    def _features(self, urls: DataFrame) -> DataFrame:
+    def _features(self, urls: DataFrame, rates: dict[str, DataFrame], *more: str) -> DataFrame:
         rows = _lexical(urls)
-        for key, table in self.rates.items():
-            rows = rows.join(F.broadcast(table), key, "left")  # no more rows than labelled URLs
+        for key, table in rates.items():
+            rows = rows.join(F.broadcast(table), [key, *more], "left")  # no more rows than labelled URLs
         rows = rows.withColumns({
             "top_rate": F.coalesce("top_rate", F.lit(self.prior)), "host_rate": F.coalesce("host_rate", "top_rate", F.lit(self.prior)),
             "host_seen": F.log1p(F.coalesce("host_seen", F.lit(0))),
@@ -84,7 +86,7 @@ class UrlModel:
         if self.trees is None:
             return urls.withColumn("blocked", F.lit(self.prior > 0.5))
         kept = urls.columns
-        return self.trees.transform(self._features(urls)).select(*kept, (F.col("prediction") > 0.5).alias("blocked"))
+        return self.trees.transform(self._features(urls, self.rates)).select(*kept, (F.col("prediction") > 0.5).alias("blocked"))
 
 
 def fit_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED, rounds: int = 20) -> UrlModel:
@@ -100,14 +102,19 @@ def fit_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED, rounds:
     prior = kinds.get(1.0, 0) / max(sum(kinds.values()), 1)
     if len(kinds) < 2:
         return UrlModel(None, {}, prior)
-    ends = _lexical(rows)
-    smooth = (F.sum("label") + 5 * prior) / (F.count("*") + 5)
-    rates = {
-        "top": written(ends.groupBy("top").agg(smooth.alias("top_rate")), "url-rates"),
-        "name": written(ends.groupBy("name").agg(smooth.alias("host_rate"), F.count("*").alias("host_seen")), "url-rates"),
-    }
+    # The trees learn from rates that other URLs give: with its own label in them, a host of one URL would tell them the answer.
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    smooth = lambda total, count: (total + 5 * prior) / (count + 5)
+    rates, others = {}, {}
+    for key, rate, seen in (("top", "top_rate", []), ("name", "host_rate", ["host_seen"])):
+        parts = written(_lexical(rows).groupBy(key, "fold").agg(F.sum("label").alias("total"), F.count("*").alias("count")), "url-rates")
+        whole = parts.groupBy(key).agg(F.sum("total").alias("all"), F.sum("count").alias("n"))
+        counted = [F.col("n").alias(x) for x in seen]
+        rates[key] = written(whole.select(key, smooth(F.col("all"), F.col("n")).alias(rate), *counted), "url-rates")
+        left = parts.join(whole, key).select(key, "fold", (F.col("all") - F.col("total")).alias("all"), (F.col("n") - F.col("count")).alias("n"))
+        others[key] = written(left.where("n > 0").select(key, "fold", smooth(F.col("all"), F.col("n")).alias(rate), *counted), "url-rates")
     model = UrlModel(None, rates, prior)
-    table = written(model._features(rows).select("features", "label"), "url-features")
+    table = written(model._features(rows, others, "fold").select("features", "label"), "url-features")
     model.trees = GBTClassifier(maxIter=rounds, maxDepth=4, stepSize=0.2, seed=3).fit(table)
     return model
 

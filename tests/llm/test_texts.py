@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -143,3 +144,30 @@ def test_url_model_learns_from_different_urls(rows):
     data = [(f"http://host{i}.org/", i % 2 == 0) for i in range(6) for _ in range(20)]
     model = url_filter.fit_url_model(rows("url string, blocked boolean", *data), max_labelled=6, rounds=1)
     assert model.trees is not None and model.prior == 0.5
+
+
+def test_url_trees_learn_more_than_their_own_hosts(rows):
+    rng = random.Random(9)
+    def url(i, bad):  # made-up spam: its parameters give it away in 90% of cases
+        marked = bad if rng.random() < 0.9 else not bad
+        return f"http://host{i}.org/a{'?a=1&b=2&c=3' if marked else ''}"
+    data = [(url(i, i % 3 == 0), i % 3 == 0) for i in range(2000)]
+    model = url_filter.fit_url_model(rows("url string, blocked boolean", *data[:1500]), rounds=5)
+    new = rows("url string, _label boolean", *data[1500:]).withColumns({"host": url_filter.url_host("url"), "path": url_filter.url_path("url")})
+    assert np.mean([r.blocked == r._label for r in model.blocks(new).collect()]) > 0.85
+
+
+def test_sections_stay_whatever_they_are_about():
+    text = "The first words of a long enough paragraph, with commas, and more."
+    parts = ["<section id='related-work'>", "<section id=search-algorithm>", "<div class='social-history'>", "<div class='page has-sidebar'>"]
+    kept = [f"{text} {i}" for i in range(len(parts))]
+    gone = "".join(f"<div class='{x}'><p>{text} gone</p></div>" for x in ("comment-list", "cookie-notice", "related-articles", "newsletterSignup", "ad"))
+    page = "<article><h1>Title</h1>" + "".join(f"{a}<p>{b}</p></{a[1:].split()[0]}>" for a, b in zip(parts, kept)) + gone + "</article>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", *kept])
+
+
+def test_broken_pages_take_linear_time():
+    start = time.process_time()
+    text = html_text.main_text("<div>" * 50_000 + "<p>words, and more words" + "</section>" * 100_000 + " end")
+    assert text == "words, and more words end"
+    assert time.process_time() - start < 20
