@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from docketflow import schemas
 from docketflow.functions.ids import stable_id
 from docketflow.session import work_root
+from docketflow.sources.buckets import BUCKETS, BucketedTable
 from docketflow.sources.tables import distinct_videos
 
 NATURAL_KEY = ["state", "source", "external_id"]
@@ -162,8 +163,7 @@ def merge_keys(videos: DataFrame, keys: DataFrame, as_of: str) -> MergeResult:
         *[F.lit(None).cast("string").alias(f"old_{c}") for c in UPDATABLE],
     )
     outcomes = updated.unionByName(inserted)
-    next_catalog = apply_changes(videos, outcomes)
-    return MergeResult(next_catalog, rejects, outcomes)
+    return MergeResult(apply_changes(videos, outcomes), rejects, outcomes)
 
 
 def merge_from(base: DataFrame, outcomes: DataFrame, rejects: DataFrame) -> MergeResult:
@@ -210,16 +210,26 @@ def discover_counts(
     )
 
 
-def apply_changes(base: DataFrame, changed: DataFrame) -> DataFrame:
+def apply_changes(base: DataFrame, changed: DataFrame, copies: bool = True) -> DataFrame:
     """The catalog with `changed` rows (matched on id) replacing their base rows.
 
     Phases that touch few rows carry only those rows; the full catalog is rebuilt once,
-    with an anti-join whose small side adaptive execution broadcasts after measuring it.
+    with an anti-join whose small side adaptive execution broadcasts after measuring it. A base without
+    `copies` is not shuffled to remove them.
     """
     cols = schemas.VIDEO_COLUMNS
-    return distinct_videos(base).join(changed.select("id"), "id", "left_anti").select(*cols).unionByName(
-        changed.select(*cols)
-    )
+    kept = (distinct_videos(base) if copies else base).join(changed.select("id"), "id", "left_anti")
+    return kept.select(*cols).unionByName(changed.select(*cols))
+
+
+def store_catalog(videos: DataFrame, folder: str, buckets: int = BUCKETS) -> BucketedTable:
+    """The first version of a catalog bucketed by id, without copies."""
+    return BucketedTable.create(distinct_videos(videos).select(*schemas.VIDEO_COLUMNS), "id", folder, buckets)
+
+
+def next_catalog(catalog: BucketedTable, changed: DataFrame, folder: str) -> BucketedTable:
+    """The next version after `apply_changes`: only buckets with changed rows are read and written."""
+    return catalog.updated(changed, lambda rows, new: apply_changes(rows, new, copies=False), folder)
 
 
 def video_lookup(videos: DataFrame, ids: DataFrame) -> DataFrame:

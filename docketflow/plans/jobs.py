@@ -149,8 +149,13 @@ def approx_distinct_hearings_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- catalog merges ----------------------------------------------------------------------------------
 
+def _stored_catalog(spark: SparkSession, version: str | None) -> BucketedTable | None:
+    """The bucketed catalog that an earlier job wrote, if one is named."""
+    return BucketedTable.open(spark, version, schemas.VIDEOS) if version else None
+
+
 def _merge(spark: SparkSession, base: str, days: int, as_of: str, lanes: DataFrame | None = None,
-           adapters: Mapping[Lane, str] | None = None) -> tuple[Tables, DataFrame, C.MergeResult]:
+           adapters: Mapping[Lane, str] | None = None, videos: DataFrame | None = None) -> tuple[Tables, DataFrame, C.MergeResult]:
     """Discover once and write the batch; merge it once and write the merge output with its flags.
 
     Rejects and the changed rows are then read from what was written, so the pages are
@@ -162,16 +167,23 @@ def _merge(spark: SparkSession, base: str, days: int, as_of: str, lanes: DataFra
     if lanes is not None:
         batch = batch.join(lanes, ["state", "source"], "left_semi").select(*batch.columns)
     batch = _write_parquet(batch, f"{out}/discovered")
-    merge = C.merge_discovered(t.videos, batch, as_of)
+    videos = videos if videos is not None else t.videos
+    merge = C.merge_discovered(videos, batch, as_of)
     outcomes = _write_parquet(merge.outcomes, f"{out}/merged")
     rejects = _write_parquet(merge.rejects, f"{out}/slug_rejects")
-    return t, batch, C.merge_from(t.videos, outcomes, rejects)
+    return t, batch, C.merge_from(videos, outcomes, rejects)
 
 
-def video_upsert_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The next catalog after merging all discoveries; slug rejects are written alongside."""
-    _, _, merge = _merge(spark, base, days, as_of)
+def video_upsert_job(spark: SparkSession, base: str, days: int = 1, as_of: str = DEFAULT_AS_OF, catalog: str | None = None) -> DataFrame:
+    """The next catalog after merging all discoveries; slug rejects are written alongside.
+
+    With `catalog`, the folder of the bucketed version that an earlier job wrote, only buckets with changes are written.
+    """
+    stored = _stored_catalog(prepare(spark), catalog)
+    _, _, merge = _merge(spark, base, days, as_of, videos=stored and stored.rows())
     out = fresh_dir(spark, "video-upsert")
+    if stored:
+        return C.next_catalog(stored, merge.outcomes, f"{out}/videos").rows()
     write_stored(merge.catalog, f"{out}/videos", "videos")
     return read_stored(spark, f"{out}/videos", "videos")
 
@@ -671,13 +683,14 @@ def transcription_step_job(spark: SparkSession, base: str, as_of: str = DEFAULT_
 
 
 def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, providers: list[str],
-                  videos: DataFrame | None = None, transcripts: DataFrame | BucketedTable | None = None,
+                  videos: DataFrame | BucketedTable | None = None, transcripts: DataFrame | BucketedTable | None = None,
                   queue: DataFrame | None = None,
                   max_retries: int = schemas.DEFAULT_MAX_RETRIES) -> tuple[DataFrame, DataFrame, BucketedTable]:
     """Download then transcription for every queued video; returns (rows, next videos, next transcripts)."""
     from docketflow.plans import steps as S
 
-    videos = videos if videos is not None else t.videos
+    catalog = videos if isinstance(videos, BucketedTable) else None
+    videos = catalog.rows() if catalog else videos if videos is not None else t.videos
     stored = transcripts if transcripts is not None else t.transcripts
     transcripts = stored.rows() if isinstance(stored, BucketedTable) else stored
     queue = queue if queue is not None else _write_parquet(R.work_queue(videos, max_retries=max_retries), f"{out}/queue")
@@ -698,8 +711,11 @@ def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, provider
     )
     t_changed = _persist_videos(spark, t_changed, f"{out}/transcribed")
     changed = C.apply_changes(after_down, t_changed)
-    write_stored(C.apply_changes(videos, changed), f"{out}/videos", "videos")
-    final = read_stored(spark, f"{out}/videos", "videos")
+    if catalog:
+        final = C.next_catalog(catalog, changed, f"{out}/videos").rows()
+    else:
+        write_stored(C.apply_changes(videos, changed), f"{out}/videos", "videos")
+        final = read_stored(spark, f"{out}/videos", "videos")
     next_transcripts = X.save_transcripts(stored, saved, as_of, f"{out}/transcripts")
     trans = _write_parquet(trans, f"{out}/transcribe_outcomes")
     after = final.select("id", F.col("status").alias("status_after"), F.col("retry_count").alias("retry_after"))
@@ -719,11 +735,11 @@ def process_queue(spark: SparkSession, t: Tables, out: str, as_of: str, provider
 
 
 def process_queue_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
-                      providers: tuple[str, ...] = ("voxline",), version: str | None = None) -> DataFrame:
-    """The whole queue; `version` names the transcripts that an earlier job wrote."""
+                      providers: tuple[str, ...] = ("voxline",), version: str | None = None, catalog: str | None = None) -> DataFrame:
+    """The whole queue; `version` and `catalog` name the bucketed transcripts and catalog that earlier jobs wrote."""
     t = _tables(spark, base)
     out = fresh_dir(spark, "process-queue")
-    rows, _, _ = process_queue(spark, t, out, as_of, list(providers), transcripts=_stored_transcripts(t, version))
+    rows, _, _ = process_queue(spark, t, out, as_of, list(providers), _stored_catalog(spark, catalog), _stored_transcripts(t, version))
     rows = _write_parquet(rows, f"{out}/results")
     rows.select(
         F.lit(None).cast("string").alias("run_id"), F.col("counted").alias("kind"), F.lit(1).alias("n"),
