@@ -200,6 +200,35 @@ def discovered_batch(archive_pages: DataFrame, listing_pages: DataFrame, days: i
     return house.select(*cols).unionByName(senate.select(*cols))
 
 
+def source_yield(archive_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Per lane and page kind: what the loaded snapshots found, and for how many the lane has yielded nothing usable.
+
+    A hearing is usable if it has a date. The order of a lane's snapshots is only needed for its last two and its last
+    good one, which are aggregates; so no lane is sorted in one task.
+    """
+    lane, snapshot = ["state", "source", "kind"], ["state", "source", "snapshot_id"]
+    pages = archive_pages.filter(P.archive_page_ok(archive_pages)).groupBy(*snapshot).agg(F.min("fetched_at").alias("at"))
+    classified = P.listing_pages_classified(listing_pages)
+    listings = classified.groupBy(*snapshot).agg(F.min("fetched_at").alias("at"), F.count_if(F.col("outcome") != "failed").alias("_ok"))
+    found = []
+    for kind, loaded, videos in (
+        ("archive", pages, house_videos(P.archive_links(archive_pages))),
+        ("listing", listings.filter("_ok > 0").drop("_ok"), senate_videos(P.listing_records(classified))),
+    ):
+        hearings = videos.groupBy(*snapshot, "external_id").agg(F.count("hearing_date").alias("dated"))
+        counts = hearings.groupBy(*snapshot).agg(F.count("*").alias("found"), F.count_if(F.col("dated") > 0).alias("usable"))
+        found.append(loaded.join(counts, snapshot, "left").fillna(0, ["found", "usable"]).withColumn("kind", F.lit(kind)))
+    snapshots = found[0].unionByName(found[1]).withColumn("order", F.struct("at", "snapshot_id"))
+    lanes = snapshots.groupBy(*lane).agg(F.max("order").alias("last"), F.max(F.when(F.col("usable") > 0, F.col("order"))).alias("good"))
+    last, before = F.col("order") == F.col("last"), F.col("order") < F.col("last")
+    return snapshots.join(lanes, lane).groupBy(*lane).agg(
+        F.count("*").alias("snapshots"), F.max("at").alias("latest_at"),
+        *[F.max(F.when(last, F.col(c))).alias(f"latest_{c}") for c in ("found", "usable")],
+        F.max_by("usable", F.when(before, F.col("order"))).alias("previous_usable"),
+        F.count_if(F.col("good").isNull() | (F.col("order") > F.col("good"))).alias("barren"),
+    ).withColumn("broken", (F.col("barren") > 0) & (F.col("barren") < F.col("snapshots")))
+
+
 def listing_page_errors(listing_pages: DataFrame) -> DataFrame:
     """One error row per failed listing page, with its lane."""
     return (

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow import schemas
-from docketflow.operators import publishing, upkeep
+from docketflow.operators import discovery, feed, publishing, upkeep
 from docketflow.operators.catalog import apply_changes
 from docketflow.session import DEFAULT_AS_OF, fresh_dir, prepare
 from docketflow.sources.storage import written
-from docketflow.sources.tables import Tables, write_stored
+from docketflow.sources.tables import Tables, read_stored, write_stored
 
 
 def _tables(spark: SparkSession, base: str) -> Tables:
@@ -27,6 +27,27 @@ def catalog_repair_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
     )
 
 
+def catalog_sync_job(spark: SparkSession, base: str) -> DataFrame:
+    """Writes and returns the catalog as its change feed left it."""
+    t = _tables(spark, base)
+    changed = written(feed.catalog_sync(t.videos, t.status_changes), "synced-rows")
+    out = fresh_dir(spark, "catalog-sync")
+    write_stored(apply_changes(t.videos, changed), out, "videos")
+    return read_stored(spark, out, "videos")
+
+
+def stage_durations_job(spark: SparkSession, base: str, hours: int = schemas.DEFAULT_STUCK_HOURS) -> DataFrame:
+    """How long videos stay in each status, per lane."""
+    t = _tables(spark, base)
+    return feed.stage_durations(t.status_changes, t.videos, hours)
+
+
+def source_yield_job(spark: SparkSession, base: str) -> DataFrame:
+    """Which lanes' pages still load but no longer give hearings."""
+    t = _tables(spark, base)
+    return discovery.source_yield(t.archive_pages, t.listing_pages)
+
+
 def orphaned_media_job(spark: SparkSession, base: str) -> DataFrame:
     """Stored objects that nothing in the catalog leads to, and their size."""
     t = _tables(spark, base)

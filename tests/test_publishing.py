@@ -8,10 +8,11 @@ import pytest
 
 from docketflow.operators.publishing import transcript_index
 from docketflow.operators.upkeep import catalog_repair
-from docketflow.plans import upkeep_jobs
+from docketflow.plans import jobs, upkeep_jobs
 from docketflow.plans.scheduled import scheduled_runs_job
 from docketflow.session import DEFAULT_AS_OF
-from docketflow.sources.tables import Tables
+from docketflow.sources.pages import listing_pages_classified
+from docketflow.sources.tables import Tables, read_table
 
 
 def plain_index(hearings):
@@ -59,3 +60,32 @@ def test_scheduled_runs_close_every_lane(spark, data_root, folder):
 def test_a_named_lane_without_pages_fails_alone(spark, data_root):
     rows = scheduled_runs_job(spark, f"{data_root}/sf0.001", [("ZZ", "nowhere"), ("ZZ", "nowhere")]).collect()
     assert [(r.state, r.status, r.queued, r.error_summary) for r in rows] == [("ZZ", "failed", 0, "no landed page")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_source_yield_equals_a_plain_count(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    loaded = {}
+    for r in read_table(spark, base, "archive_pages").collect():
+        if r.http_status is not None and 200 <= r.http_status <= 299 and r.html:
+            loaded[r.state, r.source, "archive", r.snapshot_id] = r.fetched_at
+    times = {}
+    pages = listing_pages_classified(read_table(spark, base, "listing_pages"))
+    for r in pages.select("state", "source", "snapshot_id", "fetched_at", "outcome").collect():
+        times.setdefault((r.state, r.source, "listing", r.snapshot_id), []).append((r.fetched_at, r.outcome != "failed"))
+    loaded |= {k: min(at for at, _ in v) for k, v in times.items() if any(ok for _, ok in v)}
+    found = {}
+    for kind, job in (("archive", jobs.house_videos_job), ("listing", jobs.senate_videos_job)):
+        for r in job(spark, base).collect():
+            dates = found.setdefault((kind, r.snapshot_id), {})
+            dates[r.external_id] = dates.get(r.external_id) or r.hearing_date
+    lanes = {}
+    for (state, source, kind, snapshot), at in loaded.items():
+        dates = found.get((kind, snapshot), {})
+        lanes.setdefault((state, source, kind), []).append((at, snapshot, len(dates), sum(d is not None for d in dates.values())))
+    want = set()
+    for lane, rows in lanes.items():
+        rows.sort()
+        barren = next((i for i, r in enumerate(reversed(rows)) if r[3]), len(rows))
+        want.add((*lane, len(rows), rows[-1][0], *rows[-1][2:], rows[-2][3] if len(rows) > 1 else None, barren, 0 < barren < len(rows)))
+    assert {tuple(r) for r in upkeep_jobs.source_yield_job(spark, base).collect()} == want
