@@ -61,21 +61,26 @@ def source_url() -> Column:
     return F.coalesce(F.when(F.col("original_video_url") != "", F.col("original_video_url")), F.col("video_page_url"))
 
 
+def with_reachability(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """Adds each row's source `url` and what its latest probe found: status_code, error and `reachable` (NULL: never probed)."""
+    probed = latest_probes(probes).withColumn("_probed", F.lit(True))
+    reachable = F.when(F.col("_probed").isNotNull(), is_2xx(F.col("status_code")))
+    return rows.withColumn("url", source_url()).join(probed, "url", "left").withColumn("reachable", reachable).drop("_probed")
+
+
 def source_preflight(claims: DataFrame, videos: DataFrame, probes: DataFrame) -> DataFrame:
     """Reachability of each claimed video's source from its latest probe; unreachable gives an error text."""
     cat = distinct_videos(videos, "slug", "original_video_url", "video_page_url")
-    rows = claims.select("id").join(cat, "id").withColumn("url", source_url())
-    j = rows.join(latest_probes(probes).withColumn("_probed", F.lit(True)), "url", "left")
-    reachable = F.when(F.col("_probed").isNotNull(), is_2xx(F.col("status_code")))
+    j = with_reachability(claims.select("id").join(cat, "id"), probes)
     why = F.coalesce(
         F.col("error"), F.concat(F.lit("Pre-flight check failed: Source returned "),
                                  F.coalesce(F.col("status_code").cast("string"), F.lit("null")))
     )
     error = F.when(
-        reachable == F.lit(False),
+        F.col("reachable") == F.lit(False),
         F.concat(F.lit("["), F.coalesce(F.col("slug"), F.lit("")), F.lit("] Pre-flight check failed. URL unreachable: "), why),
     )
-    return j.select("id", "url", reachable.alias("reachable"), "status_code", error.alias("error"))
+    return j.select("id", "url", "reachable", "status_code", error.alias("error"))
 
 
 def object_key(state: Column, source: Column, slug: Column, hearing_date: Column) -> Column:
