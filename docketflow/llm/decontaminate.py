@@ -40,13 +40,21 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     """Items that documents contain: (doc_id, item_id, n_shingles, n_found, containment), one row a pair.
 
     Takes doc_id and text of ``docs``, item_id and text of ``items``, and ignores other columns. A document contains an item
-    if it holds at least ``percent`` % of the item's distinct shingles. Items with fewer words
-    than a shingle match only documents that are the same short text. NULL and empty texts match
+    if it holds at least ``percent`` % of the item's distinct shingles. An item with fewer words
+    than a shingle is one shingle of its own length, and found wherever a document has these words in a row. NULL and empty texts match
     nothing, and rows with a NULL id are not reported. Rows that share an id count as one: the best match is reported.
     """
     sets = with_words(items.where("item_id IS NOT NULL").select("item_id", "text"), "text")
-    sets = sets.select("item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), width))).alias("item"))
+    sets = sets.select(
+        "item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), width))).alias("item"),
+        F.least(F.size("text"), F.lit(width)).alias("width"),
+    )
     sets = written(sets.where("size(item) > 0"), "items")
+    widths = {width} | {x.width for x in sets.select("width").distinct().collect()}  # 1 to ``width``
+
+    def held_hashes(words: Column) -> Column:
+        hashes = [shingle_hashes(words, w) for w in sorted(widths)]
+        return F.concat(*hashes) if len(hashes) > 1 else hashes[0]
 
     # Partitions by size: up to 8, 16, 32 ... shingles.
     bound = F.pow(2.0, F.greatest(F.ceil(F.log2(F.size("item"))), F.lit(3)))
@@ -54,11 +62,11 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     sketch = written(sets.select("item_id", F.explode(F.slice("item", F.lit(1), length)).alias("hash")), "item-sketches")
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    held = with_words(texts, "text").select("doc_id", F.explode(shingle_hashes(F.col("text"), width)).alias("hash"))
+    held = with_words(texts, "text").select("doc_id", F.explode(held_hashes(F.col("text"))).alias("hash"))
     candidates = written(held.join(broadcast_if_few(sketch, BROADCAST_ROWS), "hash").select("doc_id", "item_id").distinct(), "candidates")
 
     chosen = with_words(texts.join(broadcast_if_few(candidates, BROADCAST_ROWS), "doc_id"), "text")
-    chosen = chosen.select("doc_id", "item_id", shingle_hashes(F.col("text"), width).alias("found")).join(sets, "item_id")
+    chosen = chosen.select("doc_id", "item_id", held_hashes(F.col("text")).alias("found")).join(sets, "item_id")
     counted = chosen.select("doc_id", "item_id", F.size("item").alias("n_shingles"), F.size(F.array_intersect("item", "found")).alias("n_found"))
     best = counted.where(F.col("n_found") * 100 >= F.col("n_shingles") * percent).groupBy("doc_id", "item_id").agg(
         F.max(F.struct(F.col("n_found") / F.col("n_shingles"), "n_shingles", "n_found")).alias("x")
@@ -67,7 +75,12 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
 
 
 def without_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that contain none of the items, all columns kept. Rows without an id stay."""
-    found = contained_items(docs, items, width, percent).select(F.col("doc_id").alias("__id")).distinct()
-    found = broadcast_if_few(written(found, "contaminated"), BROADCAST_ROWS)
-    return docs.join(found, F.col("doc_id") == F.col("__id"), "left_anti")
+    """The rows of ``docs`` that contain none of the items, all columns kept.
+
+    Rows without an id are searched under a key made from their text. Very short items, such as the single word "yes",
+    stand in many clean texts: leave them out of ``items`` if that is not wanted.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    found = contained_items(docs.select(key.alias("doc_id"), "text"), items, width, percent).select(F.col("doc_id").alias("__id"))
+    found = broadcast_if_few(written(found.distinct(), "contaminated"), BROADCAST_ROWS)
+    return docs.join(found, key == F.col("__id"), "left_anti")

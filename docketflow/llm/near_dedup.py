@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.llm.components import connected_components
@@ -236,17 +236,25 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _working_id() -> Column:
+    """The id as a long; a row that has words but no id gets one from its text, far above ids in use."""
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), from_text))
+
+
 def without_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near-duplicates, all columns kept.
 
-    Of rows that repeat both an id and its text one stays. Rows without an id are all kept.
+    Of rows that repeat both an id and its text one stays. Rows without an id are compared like all others, and
+    make way for a near-duplicate that has one; without words they are all kept.
     """
-    groups = written(duplicate_groups(docs, width, percent), "duplicate-groups")
+    key = _working_id()
+    groups = written(duplicate_groups(docs.select(key.alias("doc_id"), "text"), width, percent), "duplicate-groups")
     removed = written(groups.where("NOT kept").select(F.col("doc_id").alias("__id")).distinct(), "removed")
-    rows = docs.join(broadcast_if_few(removed, BROADCAST_ROWS), F.col("doc_id") == F.col("__id"), "left_anti")
+    rows = docs.join(broadcast_if_few(removed, BROADCAST_ROWS), key == F.col("__id"), "left_anti")
     repeated = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     repeated = written(repeated.select(F.col("doc_id").alias("__id")), "repeated-ids")
     if repeated.isEmpty():
         return rows
-    once = rows.join(repeated, F.col("doc_id") == F.col("__id"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return rows.join(repeated, F.col("doc_id") == F.col("__id"), "left_anti").unionByName(once)
+    once = rows.join(repeated, key == F.col("__id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows.join(repeated, key == F.col("__id"), "left_anti").unionByName(once)

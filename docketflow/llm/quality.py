@@ -160,10 +160,14 @@ def calibrate(forest: Forest, rows: np.ndarray, good: np.ndarray) -> None:
 
 
 def fit_forest(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Forest:
-    """Fits the forest and its threshold on at most ``max_labelled`` documents with a known quality (0 or 1)."""
+    """Fits the forest and its threshold on at most ``max_labelled`` documents with a known quality (0 or 1).
+
+    An id with several labels counts as bad if one of them says so, and one with several texts gives the least of them.
+    """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     @F.pandas_udf("array<double>")
     def ratios(texts: pd.Series) -> pd.Series:

@@ -22,16 +22,48 @@ from docketflow.sources.storage import written
 
 # Terms that name groups of people; those of one line can stand in for each other.
 IDENTITY_TERMS = (
+    ("woman", "man"),
     ("women", "men"),
     ("female", "male"),
+    ("females", "males"),
     ("black", "white", "asian", "latino", "arab"),
     ("gay", "lesbian", "bisexual", "straight", "transgender"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
+    ("jew", "muslim", "christian", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("african", "american", "european", "mexican", "chinese", "indian"),
+    ("africans", "americans", "europeans", "mexicans", "indians"),
     ("old", "young"),
     ("blind", "deaf", "disabled"),
+    ("immigrant", "refugee", "native"),
     ("immigrants", "refugees", "natives"),
+    # French
+    ("femme", "homme"),
+    ("femmes", "hommes"),
+    ("noir", "blanc", "asiatique", "arabe"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("juif", "musulman", "chrétien"),
+    ("juifs", "musulmans", "chrétiens"),
+    ("immigré", "réfugié", "étranger"),
+    ("immigrés", "réfugiés", "étrangers"),
+    # German
+    ("frau", "mann"),
+    ("frauen", "männer"),
+    ("schwarzer", "weißer", "asiate", "araber"),
+    ("schwarze", "weiße", "asiaten", "araber"),
+    ("jude", "muslim", "christ"),
+    ("juden", "muslime", "christen"),
+    ("einwanderer", "flüchtling", "ausländer"),
+    ("einwanderer", "flüchtlinge", "ausländer"),
+    # Spanish
+    ("mujer", "hombre"),
+    ("mujeres", "hombres"),
+    ("negro", "blanco", "asiático", "árabe"),
+    ("negros", "blancos", "asiáticos", "árabes"),
+    ("judío", "musulmán", "cristiano"),
+    ("judíos", "musulmanes", "cristianos"),
+    ("inmigrante", "refugiado", "extranjero"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 # Labelled documents that the model is fitted on, at most, and features that it may use.
 MAX_LABELLED = 20_000
@@ -143,21 +175,22 @@ def fit_weights(held: list, toxic: np.ndarray, chosen: list[str], named: Counter
     return ToxicityModel(float(w[-1]), {f: float(x) for f, x in zip(chosen, w) if abs(x) > 1e-3})
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, groups=IDENTITY_TERMS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, groups=IDENTITY_TERMS, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Fits the classifier on the texts of at most ``max_labelled`` documents that ``labels`` marks as toxic (1) or not (0).
 
-    Only texts are inputs. Rows without an id or a label are ignored; an id with several labels
-    counts as toxic if one of them says so. Without labels of both kinds every text scores 0.
+    The model uses the ``max_features`` word features that tell most about the labels, at most. Only texts are inputs. Rows without an id or a label are ignored; an id with several labels
+    counts as toxic if one of them says so, and an id with several texts gives the least of them. Without labels of both kinds every text scores 0.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = written(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "labelled-texts")
     sizes = {x.toxic: x["count"] for x in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
     counts = sample.mapInPandas(_count_features, "feature string, toxic long, other long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    names = _choose(counts, sizes[1], sizes[0], MAX_FEATURES)
+    names = _choose(counts, sizes[1], sizes[0], max_features)
     terms = frozenset(t for group in groups for t in group)
     rows = sample.mapInPandas(_examples(names, terms), "doc_id long, toxic int, held array<int>, named array<string>").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")

@@ -89,7 +89,17 @@ def test_one_document_of_each_group_stays(rows):
     )
     kept = without_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.kept for r in kept.collect()) == [1, 3, 4, 5, 6, 7]
+    assert sorted(r.kept for r in kept.collect()) == [1, 3, 4, 6, 7]
+
+
+def test_rows_without_an_id_are_compared_and_searched(rows):
+    text, item = "a b c d e f g h", "one two three four five six"
+    docs = rows(
+        "doc_id long, text string, n int",
+        (None, text, 1), (None, text, 1), (None, text.upper(), 1), (None, f"x {item} y", 2), (4, f"so {item} then", 3), (None, None, 4), (None, None, 5), (None, "", 6),
+    )
+    assert sorted(r.n for r in without_duplicates(docs).collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r.n for r in without_items(docs, rows("item_id long, text string", (1, item))).collect()) == [1, 1, 1, 4, 5, 6]
 
 
 def test_empty_tables(rows, spark):
@@ -117,13 +127,13 @@ def test_contained_items_equal_brute_force(rows):
         for _ in range(i % 7):
             item[rng.randrange(len(item))] = "changed"
         docs.append((i, " ".join([*text, *item[: len(item) - i % 4], *words(5)])))
-    items = [(i, " ".join(x)) for i, x in items] + [(7, "two words"), (8, None), (9, ""), (None, "a b c d e f")]
-    docs += [(100, "Two  WORDS"), (101, "two words more"), (102, None), (103, ""), (None, items[0][1])]
+    items = [(i, " ".join(x)) for i, x in items] + [(7, "two words"), (6, "words"), (8, None), (9, ""), (None, "a b c d e f")]
+    docs += [(100, "Two  WORDS"), (101, "so two words more"), (104, "two swords"), (102, None), (103, ""), (None, items[0][1])]
     found = contained_items(rows("doc_id long, text string", *docs), rows("item_id long, text string", *items))
     want = set()
     for d, text in docs:
         for i, item in items:
-            a, b = shingle_set(text, 5), shingle_set(item, 5)
+            a, b = shingle_set(text, min(5, len((item or "").split()) or 5)), shingle_set(item, 5)
             if None not in (d, i) and b and 100 * len(a & b) >= 80 * len(b):
                 want.add((d, i, len(b), len(a & b)))
     assert {(r.doc_id, r.item_id, r.n_shingles, r.n_found) for r in found.collect()} == want and len(want) > 20
