@@ -46,10 +46,13 @@ def find_runs(texts: list[np.ndarray]) -> list[np.ndarray]:
     items = np.concatenate(joined).astype(np.int64) if joined else np.empty(0, np.int64)
     starts = np.cumsum([0, *(len(x) + 1 for x in texts)])
     places, periods = _candidates(items, max(map(len, texts), default=0))
+    # Texts may share words, so the four places can lie in different texts.
+    owner = np.searchsorted(starts, places, "right") - 1
+    inside = places + (LEAST_PERIODS - 1) * periods < starts[owner + 1]
+    places, periods, owner = places[inside], periods[inside], owner[inside]
     rows = np.empty((0, 3), np.int64)
     if len(places):
         # Only texts with candidates are sorted.
-        owner = np.searchsorted(starts, places, "right") - 1
         busy = np.unique(owner)
         lengths = np.diff(starts)[busy]
         moved = np.cumsum([0, *lengths[:-1]])

@@ -64,6 +64,19 @@ def test_runs_equal_a_plain_search():
         assert [[tuple(r) for r in x.tolist()] for x in found] == [plain_runs(x) for x in texts]
 
 
+def test_runs_of_texts_that_share_words():
+    """The word 0 stands at four multiples of 100 of the joined texts, each in another text."""
+    fresh = iter(range(1, 10_000))
+    texts = [[next(fresh) for _ in range(n)] + [0] for n in (100, 98, 98, 98)]
+    texts[-1] += [next(fresh) for _ in range(400)]
+    assert [x.tolist() for x in find_runs([np.array(x, np.int64) for x in texts])] == [[]] * 4
+    rng = random.Random(8)
+    for _ in range(200):
+        texts = [[0 if rng.random() < 0.5 else rng.randrange(1000) for _ in range(rng.randrange(150))] for _ in range(8)]
+        found = find_runs([np.array(x, np.int64) for x in texts])
+        assert [[tuple(r) for r in x.tolist()] for x in found] == [plain_runs(x) for x in texts]
+
+
 def test_runs_of_odd_rows(rows):
     docs = rows("doc_id long, text string, runs string", (1, None, ""), (2, "", ""), (3, " \n", ""), (4, "x a b\n" + "a b " * 5 + "é", "clash"),
                 (4, "x a b\n" + "a b " * 5 + "é", "clash"), (None, "a a a a a", ""), (6, "a " * 30_000, ""))
