@@ -66,8 +66,11 @@ def _after(catalog: DataFrame) -> DataFrame:
 
 
 def queued_rows(queue: DataFrame, videos: DataFrame) -> DataFrame:
-    """The catalog rows of the queued videos: the only rows a step can change."""
-    return distinct_videos(videos.join(queue.select("id").distinct(), "id", "left_semi"))
+    """The catalog rows of the queued videos, written: the only rows a step can change.
+
+    Routes and claims both read them, so the catalog before a step is put together once.
+    """
+    return written(distinct_videos(videos.join(queue.select("id").distinct(), "id", "left_semi")), "queued-rows")
 
 
 def download_claims(queue: DataFrame, videos: DataFrame, as_of: str,
@@ -110,6 +113,8 @@ def download_results(routes: DataFrame, claimed: DataFrame, probes: DataFrame, o
             .otherwise(F.lit("no_transfer")),
         )
     )
+    # Probes and transfers are judged once: requests and outcome rows all come from what is written here.
+    d = written(d, "download-decisions")
     landed = d.filter(F.col("decision").isin("stored", "copied")).withColumn(
         "_key", F.when(F.col("decision") == "stored", F.col("key")).otherwise(F.col("t_key"))
     )
