@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from docketflow.operators import runs as U
 from docketflow.operators import transcripts as X
 from docketflow.plans import steps as S
 from docketflow.session import DEFAULT_AS_OF, prepare
+from docketflow.sources.storage import written
 from docketflow.sources.tables import Tables, read_rows, read_stored, table_path, write_rows, write_stored
 
 PHASES = [
@@ -154,19 +155,19 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
     catalog1 = C.apply_changes(catalog0, merged_rows)
 
     queue = ph.table("queue", lambda: R.work_queue(catalog1))
-    routes, claimed = S.download_claims(queue, catalog1, as_of)
-    routes = ph.table("download_routes", lambda: routes)
-    claimed = ph.table("download_claimed", lambda: claimed, stored="videos")
-    down_rows, after_down = S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of)
-    down_rows = ph.table("download_rows", lambda: down_rows)
-    after_down = ph.table("downloaded", lambda: after_down, stored="videos")
+    # Steps write what their outputs share, so each runs only if one of its phases is still open.
+    claims = cache(lambda: S.download_claims(queue, catalog1, as_of))
+    routes = ph.table("download_routes", lambda: claims()[0])
+    claimed = ph.table("download_claimed", lambda: claims()[1], stored="videos")
+    downloads = cache(lambda: S.download_results(routes, claimed, t.source_probes, t.transfer_outcomes, as_of))
+    down_rows = ph.table("download_rows", lambda: downloads()[0])
+    after_down = ph.table("downloaded", lambda: downloads()[1], stored="videos")
     ready = down_rows.filter(F.col("outcome").isin("downloaded", "reused")).select(
         "id", F.col("s3_key_after").alias("media_location")
     )
-    t_routes, t_claimed = S.transcription_claims(ready, after_down, t.transcripts, as_of)
-    t_routes = ph.table("transcribe_routes", lambda: t_routes)
-    t_claimed = ph.table("transcribe_claimed", lambda: t_claimed, stored="videos")
-    # Replies are read at once, so only if one of their phases is still open.
+    t_claims = cache(lambda: S.transcription_claims(ready, after_down, t.transcripts, as_of))
+    t_routes = ph.table("transcribe_routes", lambda: t_claims()[0])
+    t_claimed = ph.table("transcribe_claimed", lambda: t_claims()[1], stored="videos")
     transcribed = cache(lambda: S.transcription_results(t_routes, t_claimed, t.provider_responses, as_of, list(providers)))
     t_rows = ph.table("transcribe_rows", lambda: transcribed()[0])
     t_done = ph.table("transcribed", lambda: transcribed()[1], stored="videos")
@@ -227,20 +228,22 @@ def ingest_cycle(spark: SparkSession, base: str, out: str, as_of: str = DEFAULT_
         _log_rows(crashed, "run_id", "ERROR",
                   F.format_string("CRITICAL JOB FAILURE: all %d pages of the lane failed", F.col("pages"))),
     ]
-    new_logs = log_parts[0]
-    for p in log_parts[1:]:
-        new_logs = new_logs.unionByName(p)
-    new_logs = new_logs.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz"))
+
+    @cache
+    def new_logs() -> DataFrame:
+        """The cycle's log lines, written: closing the runs and appending the lines both read them."""
+        lines = reduce(DataFrame.unionByName, log_parts)
+        return written(lines.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz")), "cycle-logs")
 
     def close_runs() -> DataFrame:
-        closed, crash_logs = U.run_finalize(opened, counter_events, new_logs.withColumn("id", F.lit(0).cast("long")), as_of)
+        closed, _ = U.run_finalize(opened, counter_events, new_logs().withColumn("id", F.lit(0).cast("long")), as_of)
         return t.job_runs.unionByName(closed)
 
     runs_out = ph.table("job_runs", close_runs, stored="job_runs", final=True)
 
     def append_logs() -> DataFrame:
-        _, crash_logs = U.run_finalize(opened, counter_events, new_logs.withColumn("id", F.lit(0).cast("long")), as_of)
-        fresh = new_logs.unionByName(crash_logs.select("run_id", "level", "message", "created_at"))
+        _, crash_logs = U.run_finalize(opened, counter_events, new_logs().withColumn("id", F.lit(0).cast("long")), as_of)
+        fresh = new_logs().unionByName(crash_logs.select("run_id", "level", "message", "created_at"))
         start = t.job_logs.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         fresh = fresh.withColumn("id", start + 1 + F.monotonically_increasing_id())
         return t.job_logs.unionByName(fresh.select(*schemas.JOB_LOG_COLUMNS))

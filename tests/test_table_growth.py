@@ -2,6 +2,7 @@
 
 from docketflow import schemas
 from docketflow.plans import steps as S
+from docketflow.sources import pages as P
 
 
 def _videos(spark, *ids):
@@ -10,6 +11,19 @@ def _videos(spark, *ids):
     return spark.createDataFrame(rows, schemas.VIDEOS)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pages_are_parsed_by_many_tasks(spark):
+    """A small file of pages is one input partition, but holds work for many tasks."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    archive = spark.createDataFrame([], schemas.TABLES["archive_pages"]).coalesce(1)
+    listing = spark.createDataFrame([], schemas.TABLES["listing_pages"]).coalesce(1)
+    for parsed in (P.archive_links(archive).select("position"), P.listing_pages_classified(listing).select("outcome")):
+        assert "RepartitionByExpression [snapshot_id" in _plan(parsed) and f"], {tasks}" in _plan(parsed)
+
+
 def test_claims_put_the_catalog_together_once(spark):
     videos = _videos(spark, "a", "b")
     routes, claimed = S.download_claims(videos.select("id", "state", "source").filter("id = 'a'"), videos, "2027-01-01 00:00:00")
