@@ -1,6 +1,7 @@
 """Steps whose cost must not grow faster than their tables: what they share is written once, and pages are spread over tasks."""
 
 from docketflow import schemas
+from docketflow.operators import catalog as C
 from docketflow.plans import steps as S
 from docketflow.sources import pages as P
 
@@ -15,6 +16,13 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_checked_catalog_removes_copies_once(spark):
+    good, bad = C.validated_load(_videos(spark, "a", "a", "b", ""))
+    assert "Aggregate" not in _plan(good) + _plan(bad)
+    assert sorted(r.id for r in good.collect()) == ["a", "b"]
+    assert [(r.id, r.broken_rules) for r in bad.collect()] == [("", ["external_id_missing", "slug_missing"])]
+
+
 def test_pages_are_parsed_by_many_tasks(spark):
     """A small file of pages is one input partition, but holds work for many tasks."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
